@@ -6,6 +6,7 @@ from gurney.functions.text import (
     parse_day,
     parse_count,
     parse_number,
+    whole_number,
     normalise_status,
     status_from_classes,
 )

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space that bulletins put around names and numbers: ASCII white space
-# and the no-break space (U+00A0).
-_EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
+# (space, tab, line feed, vertical tab, form feed, carriage return) and the
+# no-break space (U+00A0).
+EDGE_SPACE = " \t\n\u000b\f\r\u00a0"
 
 
 def _col(c) -> Column:
@@ -16,7 +17,7 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove surrounding white space, including no-break spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def clean_text(c) -> Column:
@@ -27,19 +28,26 @@ def clean_text(c) -> Column:
 
 def parse_day(c) -> Column:
     """Day-first ``D/M/YYYY`` text to DATE; zero padding optional, bad text NULL."""
-    return F.try_to_date(_col(c), F.lit("d/M/yyyy"))
+    return F.try_to_date(_col(c), "d/M/yyyy")
 
 
 def parse_number(c) -> Column:
     """Stripped text read as a double; unparseable text and NaN become NULL."""
-    v = strip_space(c).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    return F.nanvl(strip_space(c).try_cast("double"), F.lit(None).cast("double"))
+
+
+def whole_number(v) -> Column:
+    """A double that is a whole number, as BIGINT; NaN, infinities and fractions give NULL.
+
+    NaN compares above every number in Spark, so the magnitude test also rejects it.
+    """
+    v = _col(v)
+    return F.when((F.abs(v) < 9.0e18) & (v == F.rint(v)), v.cast("bigint"))
 
 
 def parse_count(c) -> Column:
     """A whole number as BIGINT ('9.0' gives 9); anything else NULL; negatives kept."""
-    v = parse_number(c)
-    return F.when((F.abs(v) < 9.0e18) & (v == F.rint(v)), v.cast("bigint"))
+    return whole_number(strip_space(c).try_cast("double"))
 
 
 def normalise_status(c) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gurney.functions import normalise_status, parse_count, parse_day, strip_space
+from gurney.functions import parse_day, strip_space, whole_number
 from gurney.session import small
 
 #: Raw column name -> canonical measure name, for the seven counts.
@@ -33,19 +33,22 @@ def type_records(raw: DataFrame) -> DataFrame:
     """Raw text records to typed ones: trimmed names, parsed dates and counts.
 
     Rows whose report date does not parse are dropped; counts that are not whole
-    numbers become NULL; negative counts are kept.
+    numbers become NULL; negative counts are kept. The work is staged so each
+    cell is trimmed and parsed once: Catalyst does not merge projections that
+    would repeat a non-trivial expression.
     """
-    cols = [
+    texts = raw.select(
         strip_space("hospital").alias("hospital"),
         parse_day("report_date").alias("date"),
-    ]
-    cols += [parse_count(raw_name).alias(name) for raw_name, name in COUNT_COLUMNS.items()]
-    cols += [
-        normalise_status("total_color").alias("total_status"),
-        normalise_status("delayed_color").alias("delayed_status"),
+        *[strip_space(raw_name).try_cast("double").alias(name) for raw_name, name in COUNT_COLUMNS.items()],
+        F.lower(strip_space("total_color")).alias("total_status"),
+        F.lower(strip_space("delayed_color")).alias("delayed_status"),
         F.col("scraped_at"),
-    ]
-    return raw.select(*cols).where(F.col("date").isNotNull()).select(*_TYPED_COLUMNS)
+    ).where(F.col("date").isNotNull())
+    return texts.select(
+        "hospital", "date",
+        *[whole_number(name).alias(name) if name in COUNTS else F.col(name) for name in _TYPED_COLUMNS[2:]],
+    )
 
 
 def drop_subtotals(df: DataFrame, col: str = "hospital", rule: str = "suffix") -> DataFrame:
