@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gurney.functions import normal_quantile
+from gurney.session import ship_package
 
 
 def qq_normal(df: DataFrame, by: str, value: str) -> DataFrame:
@@ -83,4 +84,5 @@ def lowess(df: DataFrame, by: str, key: str, x: str, y: str) -> DataFrame:
             "smoothed": lowess_fit(xs, ys),
         })
 
+    ship_package(df.sparkSession)
     return pts.groupBy(by).applyInPandas(fit, schema)

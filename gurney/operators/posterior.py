@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gurney.session import ship_package
+
 #: Probabilities of the posterior summary's quantile columns.
 SUMMARY_PROBS = {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}
 
@@ -155,6 +157,7 @@ def spectrum_at_zero(n: pd.Series, acov: pd.Series) -> pd.Series:
 
 def mc_standard_error(draws: DataFrame, min_draws: int = 3) -> DataFrame:
     """Time-series SE of each node's mean: chains' AR spectra at zero, averaged, over total draws."""
+    ship_package(draws.sparkSession)
     by = ["run_id", "node", "chain"]
     longest = draws.groupBy(*by).count().agg(F.max("count")).first()[0] or 1
     max_lag = min(int(math.floor(10 * math.log10(max(longest, 1)))), max(longest - 1, 0))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gurney.operators.posterior import durbin_levinson, lagged_autocovariances
+from gurney.session import ship_package
 
 Z95 = 1.96
 
@@ -42,6 +43,7 @@ def autocorrelation(df: DataFrame, by: str, order: str, value: str, nlags: int)
     is Bartlett's 1.96·sqrt((1 + 2·Σ_{j<k} acf[j]²) / n) and the PACF band
     1.96 / sqrt(n). Constant series are left out.
     """
+    ship_package(df.sparkSession)
     series = varying_series(df, by, value)
     acov = lagged_autocovariances(series, [by], order, value, nlags)
     acf = acov.select(by, "n", F.transform("acov", lambda s: s / F.col("acov")[0]).alias("acf"))
@@ -83,6 +85,7 @@ def periodogram(df: DataFrame, by: str, order: str, value: str, fs: float = 1.0)
         freq = k * fs / n
         return pd.DataFrame({by: pdf[by].iloc[0], "k": k.astype("int32"), "frequency": freq, "period": 1 / freq, "density": dens})
 
+    ship_package(df.sparkSession)
     return df.select(by, order, value).groupBy(by).applyInPandas(spectrum, schema)
 
 

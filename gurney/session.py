@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,3 +69,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python (Arrow-batched UDFs, ``mapInPandas``,
+    ``applyInPandas``) pickle functions that refer to this package. The package
+    is zipped once per application into the shared folder and registered with
+    ``addPyFile``, which distributes it with each task.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "gurney-package") + ".zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    local = target if "://" not in target else os.path.join(tempfile.mkdtemp(prefix="gurney-zip-"), "gurney.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
