@@ -54,14 +54,31 @@ def rows_of(records, digits: int = 9):
     return sorted((tuple(_norm(v, digits) for v in r) for r in records), key=repr)
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
-    """Spark rows equal the SQL rows as multisets, doubles to ``digits`` significant digits."""
+    """Spark rows equal the SQL rows as multisets; doubles agree to about ``digits`` digits.
+
+    Rows are sorted on a coarse rounding of every value, then compared pairwise
+    with a relative tolerance, so a value near a rounding boundary cannot break
+    the match.
+    """
     cols = spark_df.columns
-    got = rows_of([tuple(r) for r in spark_df.collect()], digits)
     res = con.sql(sql)
     assert [c.lower() for c in res.columns] == [c.lower() for c in cols], (res.columns, cols)
-    want = rows_of(res.fetchall(), digits)
+    got = [tuple(_norm(v, 15) for v in r) for r in spark_df.collect()]
+    want = [tuple(_norm(v, 15) for v in r) for r in res.fetchall()]
     assert len(got) == len(want), (len(got), len(want))
+    coarse = lambda row: repr(tuple(_norm(v, 5) for v in row))
+    got.sort(key=coarse)
+    want.sort(key=coarse)
+    rel = 10.0 ** (1 - digits)
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w, rel), (g, w)
     return len(got)
