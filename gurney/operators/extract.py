@@ -346,3 +346,18 @@ def span_grid(cell_rows: DataFrame) -> DataFrame:
     return cell_rows.select("page_id", "table_no", "row_no", "cell_no", "text", "colspan", "rowspan").groupBy(
         "page_id", "table_no"
     ).applyInPandas(layout, schema)
+
+
+def drop_empty(grid: DataFrame, blank_values=()) -> DataFrame:
+    """Grid cleanup per table: blank out listed texts (and ''), then drop columns and
+    rows that hold no text at all.
+
+    Column and row emptiness are window counts over each table's cells, so a
+    page is never gathered in one place.
+    """
+    text = F.when(F.col("text").isin(*blank_values) | (F.col("text") == ""), F.lit(None)).otherwise(F.col("text"))
+    g = grid.withColumn("text", text)
+    col_w = Window.partitionBy("page_id", "table_no", "col_no")
+    g = g.withColumn("_col_n", F.count("text").over(col_w)).where(F.col("_col_n") > 0).drop("_col_n")
+    row_w = Window.partitionBy("page_id", "table_no", "row_no")
+    return g.withColumn("_row_n", F.count("text").over(row_w)).where(F.col("_row_n") > 0).drop("_row_n")

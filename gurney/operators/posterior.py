@@ -21,8 +21,9 @@ from gurney.session import ship_package
 #: Probabilities of the posterior summary's quantile columns.
 SUMMARY_PROBS = {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}
 
-#: percentile_approx accuracy; its rank error is at most n / accuracy.
-APPROX_ACCURACY = 10_000
+#: percentile_approx accuracy; its rank error is at most n / accuracy, half of
+#: the 0.001·n that approximate summaries promise.
+APPROX_ACCURACY = 2_000
 
 
 def parse_node(node) -> list[Column]:
@@ -41,28 +42,83 @@ def pick_run(draws: DataFrame, run_id: int | None) -> DataFrame:
     return draws.join(F.broadcast(first), "run_id", "left_semi")
 
 
+def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool = False,
+                    counts: DataFrame | None = None) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at 0-based position (n - 1)·p.
+
+    Sort-based and single-pass: one window ranks each group's values (it
+    streams each group in sorted order and spills, rather than holding the
+    values in a hash map); only the order statistics around each position
+    survive the filter. NULL values are ignored: they sort last and are not
+    counted, and a group of only NULLs keeps a row with NULL quantiles.
+
+    When the caller knows each group's non-NULL count, ``counts`` (``by``,
+    ``n``) is joined in and every window frame is a running one; otherwise the
+    count (and mean) use a whole-group frame, which buffers each group.
+    Returns ``by``, ``n``, optionally ``mean``, and one column per probability.
+    """
+    by = list(by)
+    vals = df.select(*by, F.col(value).alias("_v"))
+    w = Window.partitionBy(*by).orderBy(F.col("_v").asc_nulls_last())
+    if counts is None:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        n_col = F.count("_v").over(whole)
+        mean_col = F.avg("_v").over(whole)
+    else:
+        from gurney.session import small
+
+        vals = vals.join(small(counts.select(*by, "n")), by, "left")
+        n_col = F.coalesce(F.col("n"), F.lit(0))
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        mean_col = F.avg("_v").over(running)
+    ranked = vals.select(
+        *by, "_v", F.row_number().over(w).alias("_r"), n_col.alias("n"),
+        *([mean_col.alias("_m")] if with_mean else []),
+    )
+    cols, keep = [], (F.col("_r") == 1) | (F.col("_r") == F.col("n"))
+    for name, p in probs.items():
+        h = (F.col("n") - 1) * float(p)
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        keep = keep | (F.col("_r") == lo) | (F.col("_r") == hi)
+        cols += [
+            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_{name}_lo"),
+            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_{name}_hi"),
+            F.first(h - F.floor(h)).alias(f"_{name}_f"),
+        ]
+    if with_mean:
+        cols.append(F.max(F.when(F.col("_r") == F.col("n"), F.col("_m"))).alias("mean"))
+    picked = ranked.where(keep).groupBy(*by, "n").agg(*cols)
+    out = [
+        (F.col(f"_{k}_lo") + F.col(f"_{k}_f") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k) for k in probs
+    ]
+    return picked.select(*by, "n", *(["mean"] if with_mean else []), *out)
+
+
 def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False) -> DataFrame:
     """Pooled count, mean, sd, naive SE and quantiles per group.
 
-    Exact quantiles interpolate linearly at position (n - 1) * p, which is
-    Spark's ``percentile``; it keeps each group's values, so for very long runs
-    ``approx=True`` uses ``percentile_approx`` with a bounded sketch instead.
+    Exact quantiles interpolate linearly at position (n - 1)·p and are found
+    by ranking (``exact_quantiles``); ``approx=True`` uses ``percentile_approx``
+    with a bounded sketch (rank error at most n / APPROX_ACCURACY) for very
+    long runs.
     """
     names, ps = list(probs), [float(p) for p in probs.values()]
-    if approx:
-        qs = F.percentile_approx(value, ps, APPROX_ACCURACY)
-    else:
-        qs = F.percentile(value, F.array(*[F.lit(p) for p in ps]))
-    out = draws.groupBy(*by).agg(
+    moments = draws.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("sd"),
-        qs.alias("_q"),
+        *([F.percentile_approx(value, ps, APPROX_ACCURACY).alias("_q")] if approx else []),
     )
-    return out.select(
+    if approx:
+        qcols = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(names)]
+        base = moments
+    else:
+        base = moments.join(exact_quantiles(draws, by, value, probs).drop("n"), list(by), "left")
+        qcols = [F.col(name) for name in names]
+    return base.select(
         *by, "n", "mean", "sd",
         (F.col("sd") / F.sqrt(F.col("n").cast("double"))).alias("naive_se"),
-        *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(names)],
+        *qcols,
     )
 
 

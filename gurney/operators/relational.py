@@ -1,0 +1,80 @@
+"""Small relational building blocks: projection, header promotion, name patterns,
+per-capita rates, unions, per-series heads and stamps.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def conform(df: DataFrame, keep=None, rename: dict | None = None, drop=(), numeric_only: bool = False) -> DataFrame:
+    """Select, drop and rename columns; optionally keep only numeric ones."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    if numeric_only:
+        out = out.select(*[f.name for f in out.schema.fields if isinstance(f.dataType, T.NumericType)])
+    return out
+
+
+def promote_header(df: DataFrame, order: str) -> DataFrame:
+    """Use the first row (by ``order``) as column names and drop it.
+
+    Only that one row is brought to the driver; the rest stays distributed.
+    """
+    cols = [c for c in df.columns if c != order]
+    first = df.orderBy(order).select(*cols).first()
+    names = [str(v) if v is not None else f"column_{i}" for i, v in enumerate(first)]
+    lowest = df.agg(F.min(order)).first()[0]
+    return df.where(F.col(order) != F.lit(lowest)).select(*[F.col(c).alias(n) for c, n in zip(cols, names)])
+
+
+def match_names(df: DataFrame, col: str, patterns=("%Total%", "%HSE%"), negate: bool = False) -> DataFrame:
+    """Rows whose name matches any LIKE pattern, ignoring ASCII case; with ``negate``,
+    non-empty names that match none of them."""
+    hit = reduce(lambda a, b: a | b, [F.col(col).ilike(p) for p in patterns])
+    if negate:
+        return df.where(F.col(col).isNotNull() & (F.col(col) != "") & ~hit)
+    return df.where(hit)
+
+
+def per_capita(value, population, per: float = 10000.0):
+    """``value / population * per``; a zero or missing population gives NULL."""
+    v = F.col(value) if isinstance(value, str) else value
+    p = F.col(population) if isinstance(population, str) else population
+    return F.try_divide(v * F.lit(per), p)
+
+
+def concat(frames) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; absent columns are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def first_rows(df: DataFrame, n: int, order, by=None) -> DataFrame:
+    """The first ``n`` rows by ``order``, overall (a top-n) or within each ``by`` group."""
+    order = [order] if isinstance(order, str) else list(order)
+    if by is None:
+        return df.orderBy(*order).limit(n)
+    by = [by] if isinstance(by, str) else list(by)
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def stamp(df: DataFrame, run_time: dt.datetime, report_date: dt.date | None = None) -> DataFrame:
+    """Add the ingest time (and, when given, the report date) as literal columns."""
+    out = df.withColumn("ingested_at", F.lit(run_time).cast("timestamp_ntz"))
+    if report_date is not None:
+        out = out.withColumn("report_date", F.lit(report_date).cast("date"))
+    return out
+
+
+def between_dates(df: DataFrame, col: str, start, end) -> DataFrame:
+    """Rows from ``start`` to ``end``, both included."""
+    return df.where(F.col(col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))

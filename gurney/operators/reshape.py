@@ -64,3 +64,9 @@ def weekly_panel(weekly: DataFrame, series: str = "region", week: str = "week_en
         value,
         (F.count(value).over(by_series) == F.count(F.lit(1)).over(by_series)).alias("complete"),
     )
+
+
+def transpose_panel(df: DataFrame, key: str, name: str = "column") -> DataFrame:
+    """Series-by-period becomes period-by-series: unpivot every column, then pivot by ``key``."""
+    long = to_long(df, [key], name, "value")
+    return to_wide(long, name, key, "value")

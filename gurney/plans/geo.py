@@ -97,3 +97,29 @@ SELECT s.feature_name, m.region, m.alpha,
        CASE WHEN rng.hi > rng.lo THEN (m.alpha - rng.lo) / (rng.hi - rng.lo) END AS scaled,
        CASE WHEN m.alpha IS NOT NULL THEN s.feature_name || ': ' || printf('%.2f', round_even(m.alpha, 2)) END AS label
 FROM region_shapes s LEFT JOIN m USING (feature_name) CROSS JOIN rng"""
+
+
+def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names the region-to-map crosswalk cannot match, from either side.
+
+    ``feature_without_region``: a map shape no region maps to (it stays grey);
+    ``region_without_feature``: a region whose map name has no shape (its value
+    never reaches the map).
+    """
+    shapes = read_table(spark, data_dir, "region_shapes").select(F.col("feature_name").alias("name"))
+    maps = read_table(spark, data_dir, "map_regions").select("region", F.col("map_name").alias("name"))
+    lonely_features = shapes.join(maps, "name", "left_anti").select(
+        "name", F.lit(None).cast("string").alias("region"), F.lit("feature_without_region").alias("side")
+    )
+    lonely_regions = maps.join(shapes, "name", "left_anti").select(
+        "name", "region", F.lit("region_without_feature").alias("side")
+    )
+    return lonely_features.unionByName(lonely_regions)
+
+
+UNMATCHED_MAP_NAMES_SQL = """
+SELECT feature_name AS name, NULL::VARCHAR AS region, 'feature_without_region' AS side FROM region_shapes
+WHERE feature_name NOT IN (SELECT map_name FROM map_regions WHERE map_name IS NOT NULL)
+UNION ALL
+SELECT map_name, region, 'region_without_feature' FROM map_regions
+WHERE map_name NOT IN (SELECT feature_name FROM region_shapes)"""

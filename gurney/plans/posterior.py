@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gurney.functions import round_half_even
+from gurney.functions import harmonic_cos, harmonic_sin, round_half_even
 from gurney.operators import diagnostics, model, posterior
 from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, model_input_panel
 from gurney.sources.tables import read_table
@@ -148,40 +148,76 @@ def residual_lowess(spark: SparkSession, data_dir: str, run_id: int | None = Non
     return diagnostics.lowess(res, "region", "t", "fitted", "std_residual")
 
 
-def _band_values(spark: SparkSession, data_dir: str, run_id) -> DataFrame:
-    """mu and fullmod per draw, region and week: the draw table joined to the panel by region."""
+def _band_inputs(spark: SparkSession, data_dir: str, run_id):
+    """Per-draw parameters and the panel side (each week's harmonics and previous value)."""
     d = posterior.pick_run(draws(spark, data_dir), run_id).select(
         "chain", "iteration", "node", "value", *posterior.parse_node("node")
     )
     per_draw = model.draw_parameters(d, region_index(spark, data_dir))
-    panel = model.with_previous(model_input_panel(spark, data_dir)).select("region", "t", "y_prev")
     t = F.col("t")
-    mu = model.seasonal_mean("alpha", "beta", "gamma", t)
-    mu_prev = model.seasonal_mean("alpha", "beta", "gamma", t - 1)
+    panel = model.with_previous(model_input_panel(spark, data_dir)).select(
+        "region", "t", "y_prev",
+        harmonic_cos(t).alias("c1"), harmonic_sin(t).alias("s1"),
+        harmonic_cos(t - 1).alias("c0"), harmonic_sin(t - 1).alias("s0"),
+    )
+    return per_draw, panel
+
+
+def _band_values(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
+    """mu and fullmod per draw, region and week: the draw table joined to the panel by region.
+
+    The panel side carries each week's harmonics, so the per-row work on the
+    draws × weeks product is a few multiply-adds.
+    """
+    mu = F.col("alpha") + F.col("beta") * F.col("c1") + F.col("gamma") * F.col("s1")
+    mu_prev = F.col("alpha") + F.col("beta") * F.col("c0") + F.col("gamma") * F.col("s0")
     return per_draw.join(F.broadcast(panel), "region").select(
-        "region", "t", mu.alias("mu"), model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), t).alias("fullmod")
+        "region", "t", mu.alias("mu"), model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), F.col("t")).alias("fullmod")
     )
 
 
-def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
-    vals = _band_values(spark, data_dir, run_id)
-    aggs = []
-    for target in ("mu", "fullmod"):
-        if approx:
-            q = F.percentile_approx(target, [0.025, 0.975], posterior.APPROX_ACCURACY)
-        else:
-            q = F.percentile(target, F.array(F.lit(0.025), F.lit(0.975)))
-        aggs += [F.avg(target).alias(f"{target}_mean"), q.alias(f"{target}_q")]
-    wide = vals.groupBy("region", "t").agg(*aggs)
-    stacked = wide.select(
-        "region", "t",
-        F.explode(F.array(*[
-            F.struct(F.lit(tg).alias("target"), F.col(f"{tg}_mean").alias("mean"),
-                     F.col(f"{tg}_q")[0].cast("double").alias("q025"), F.col(f"{tg}_q")[1].cast("double").alias("q975"))
-            for tg in ("mu", "fullmod")
-        ])).alias("b"),
+def _band_counts(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
+    """Non-NULL values per region, week and target, from the draw table alone.
+
+    mu is present for every draw with its three coefficients; fullmod also
+    needs phi and, after the first week, the previous week's observation.
+    """
+    per_region = per_draw.groupBy("region").agg(
+        F.count_if(F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull()).alias("n_mu"),
+        F.count_if(
+            F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull() & F.col("phi").isNotNull()
+        ).alias("n_full"),
     )
-    return stacked.select("region", F.col("t").cast("int").alias("t"), "b.*")
+    rows = panel.select("region", F.col("t").cast("int").alias("t"), "y_prev").join(per_region, "region")
+    n_full = F.when(F.col("t") == 1, F.col("n_mu")).when(F.col("y_prev").isNull(), F.lit(0)).otherwise(F.col("n_full"))
+    return rows.select(
+        "region", "t",
+        F.explode(F.array(
+            F.struct(F.lit("mu").alias("target"), F.col("n_mu").alias("n")),
+            F.struct(F.lit("fullmod").alias("target"), n_full.alias("n")),
+        )).alias("_c"),
+    ).select("region", "t", "_c.target", F.col("_c.n").cast("long").alias("n"))
+
+
+def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
+    per_draw, panel = _band_inputs(spark, data_dir, run_id)
+    vals = _band_values(per_draw, panel)
+    stacked = vals.select(
+        "region", F.col("t").cast("int").alias("t"),
+        F.explode(F.array(
+            F.struct(F.lit("mu").alias("target"), F.col("mu").alias("v")),
+            F.struct(F.lit("fullmod").alias("target"), F.col("fullmod").alias("v")),
+        )).alias("_s"),
+    ).select("region", "t", "_s.target", "_s.v")
+    by = ["region", "t", "target"]
+    probs = {"q025": 0.025, "q975": 0.975}
+    if approx:
+        out = stacked.groupBy(*by).agg(
+            F.avg("v").alias("mean"), F.percentile_approx("v", list(probs.values()), posterior.APPROX_ACCURACY).alias("_q")
+        )
+        return out.select(*by, "mean", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
+    qs = posterior.exact_quantiles(stacked, by, "v", probs, with_mean=True, counts=_band_counts(per_draw, panel))
+    return qs.select(*by, "mean", "q025", "q975")
 
 
 def credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:

@@ -95,3 +95,56 @@ def read_csv(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV files."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def report_calendar(spark: SparkSession, ranges, url_template: str | None = None) -> DataFrame:
+    """One row per report day of each (start, end) range, both ends included.
+
+    With ``url_template`` (a ``{date}`` placeholder filled with the day as
+    DD/MM/YYYY, URL-encoded) each day also gets the address its report is
+    published at.
+    """
+    from pyspark.sql import functions as F
+
+    days = None
+    for start, end in ranges:
+        part = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end))))).alias("date"))
+        days = part if days is None else days.unionByName(part)
+    days = days.distinct()
+    if url_template is None:
+        return days
+    pre, _, post = url_template.partition("{date}")
+    url = F.concat(F.lit(pre), F.url_encode(F.date_format("date", "dd/MM/yyyy")), F.lit(post))
+    return days.withColumn("url", url)
+
+
+GEOJSON_SCHEMA = T.StructType([
+    T.StructField("crs", T.StructType([T.StructField("properties", T.StructType([T.StructField("name", T.StringType())]))])),
+    T.StructField("features", T.ArrayType(T.StructType([
+        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("geometry", T.StructType([
+            T.StructField("type", T.StringType()),
+            T.StructField("coordinates", T.StringType()),
+        ])),
+    ]))),
+])
+
+
+def read_geojson(spark: SparkSession, paths, name_property: str) -> DataFrame:
+    """GeoJSON feature collections to region_shapes rows, with an explicit schema.
+
+    One row per feature: its ``name_property`` as ``feature_name``, the
+    collection's CRS name (NULL when absent), the geometry type, and the
+    geometry's coordinates kept as JSON text (their nesting depends on the
+    type) to be parsed per type.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.schema(GEOJSON_SCHEMA).option("multiLine", True).json(paths)
+    feats = raw.select(F.col("crs.properties.name").alias("crs"), F.explode("features").alias("f"))
+    return feats.select(
+        F.col("f.properties")[name_property].alias("feature_name"),
+        "crs",
+        F.col("f.geometry.type").alias("geometry_type"),
+        F.col("f.geometry.coordinates").alias("coordinates"),
+    )
