@@ -28,12 +28,14 @@ def to_long(wide: DataFrame, ids, name: str = "column", value: str = "value") ->
 def complete_panel(df: DataFrame, series: str, date: str, value: str = "value") -> DataFrame:
     """Every seen date for every seen series, NULL where a series has no row.
 
-    Both sides of the product are distinct key sets (series and calendar days),
-    so its size is the panel's, not a product of data rows.
+    The set of series is gathered into one row (it is a dimension: regions,
+    not data rows), attached to each distinct date and exploded, so the grid
+    is built without a join between the two key sets.
     """
-    keys = df.select(series).distinct()
-    dates = df.select(date).distinct()
-    grid = keys.crossJoin(dates)
+    names = df.agg(F.sort_array(F.collect_set(series)).alias("_series"))
+    grid = df.select(date).distinct().join(F.broadcast(names), how="cross").select(
+        date, F.explode("_series").alias(series)
+    )
     return grid.join(df.select(series, date, value), [series, date], "left")
 
 
@@ -43,13 +45,8 @@ def weekly_panel(weekly: DataFrame, series: str = "region", week: str = "week_en
     The span is the earliest and latest week over all series; each series gets
     one row per week in it. Work is per series and bounded by the calendar.
     """
-    per_series = weekly.groupBy(series).agg(F.min(week).alias("_lo"), F.max(week).alias("_hi"))
-    span = Window.partitionBy()
-    per_series = per_series.select(
-        series,
-        F.min("_lo").over(span).alias("first_week"),
-        F.max("_hi").over(span).alias("last_week"),
-    )
+    span = weekly.agg(F.min(week).alias("first_week"), F.max(week).alias("last_week"))
+    per_series = weekly.select(series).distinct().join(F.broadcast(span), how="cross")
     grid = per_series.select(
         series,
         "first_week",

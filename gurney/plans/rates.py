@@ -24,6 +24,19 @@ def weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.weekly_rollup(daily_rates(spark, data_dir)).select("region", "week_end", "value", "n_days")
 
 
+def write_daily_tables(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the long daily panel (partitioned by year) and the wide date-by-region table."""
+    daily = daily_rates(spark, data_dir)
+    daily.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(f"{path}/long")
+    reshape.to_wide(daily, "date", "region", "value").write.mode("overwrite").parquet(f"{path}/wide")
+
+
+def write_weekly_tables(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the long weekly table and the region-by-week export (headed CSV)."""
+    weekly_rates(spark, data_dir).write.mode("overwrite").parquet(f"{path}/long")
+    weekly_wide(weekly_rates(spark, data_dir)).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/wide")
+
+
 def weekly_rates_dated_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rates using the region each hospital belonged to on each day."""
     raw = read_table(spark, data_dir, "trolley_counts")

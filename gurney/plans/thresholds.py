@@ -52,6 +52,10 @@ def exact_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.exact_boundaries(trans)
 
 
+def write_exact_boundaries(spark: SparkSession, data_dir: str, path: str) -> None:
+    exact_boundaries(spark, data_dir).write.mode("overwrite").parquet(path)
+
+
 def threshold_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hospitals share each inferred amber and each red threshold."""
     return thresholds.threshold_counts(hospital_thresholds(spark, data_dir))
