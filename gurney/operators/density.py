@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gurney.session import spread
+
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
@@ -43,7 +45,7 @@ def kde(df: DataFrame, by: str, value: str, points: int, pad: str = "range", com
     else:
         start = F.col("lo") - 3 * F.col("bw")
         stop = F.col("hi") + 3 * F.col("bw")
-    grid = stats.select(
+    grid = spread(stats, by).select(
         by, "n", "bw", *(["_total"] if common_norm else []),
         start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"),
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),

@@ -53,7 +53,8 @@ def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool
     counted, and a group of only NULLs keeps a row with NULL quantiles.
 
     When the caller knows each group's non-NULL count, ``counts`` (``by``,
-    ``n``) is joined in and every window frame is a running one; otherwise the
+    ``n``; the caller marks it for broadcast when it is a bounded dimension)
+    is joined in and every window frame is a running one; otherwise the
     count (and mean) use a whole-group frame, which buffers each group.
     Returns ``by``, ``n``, optionally ``mean``, and one column per probability.
     """
@@ -65,9 +66,7 @@ def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool
         n_col = F.count("_v").over(whole)
         mean_col = F.avg("_v").over(whole)
     else:
-        from gurney.session import small
-
-        vals = vals.join(small(counts.select(*by, "n")), by, "left")
+        vals = vals.join(counts.select(*by, "n"), by, "left")
         n_col = F.coalesce(F.col("n"), F.lit(0))
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         mean_col = F.avg("_v").over(running)

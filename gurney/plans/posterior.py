@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gurney.functions import harmonic_cos, harmonic_sin, round_half_even
 from gurney.operators import diagnostics, model, posterior
 from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, model_input_panel
+from gurney.session import spread
 from gurney.sources.tables import read_table
 
 FAMILIES = ("alpha", "beta", "gamma", "tau", "phi")
@@ -109,6 +110,7 @@ def seasonal_mean_curve(spark: SparkSession, data_dir: str, run_id: int | None =
         F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull()
     )
     panel = model_input_panel(spark, data_dir)
+    # One parameter row per region.
     return panel.join(F.broadcast(params), "region").select(
         "region", "t", "week_end", model.seasonal_mean("alpha", "beta", "gamma", "t").alias("mu")
     )
@@ -121,6 +123,7 @@ def ar1_residual_diagnostics(spark: SparkSession, data_dir: str, run_id: int | N
     t = F.col("t")
     mu = model.seasonal_mean("alpha", "beta", "gamma", t)
     mu_prev = model.seasonal_mean("alpha", "beta", "gamma", t - 1)
+    # One parameter row per region.
     rows = panel.join(F.broadcast(params), "region").select(
         "region", "t", F.col("value").alias("observed"),
         model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), t).alias("fitted"),
@@ -167,57 +170,74 @@ def _band_values(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
     """mu and fullmod per draw, region and week: the draw table joined to the panel by region.
 
     The panel side carries each week's harmonics, so the per-row work on the
-    draws × weeks product is a few multiply-adds.
+    draws × weeks product is a few multiply-adds. Rows keep the region's
+    number (``idx``) for compact grouping keys.
     """
     mu = F.col("alpha") + F.col("beta") * F.col("c1") + F.col("gamma") * F.col("s1")
     mu_prev = F.col("alpha") + F.col("beta") * F.col("c0") + F.col("gamma") * F.col("s0")
-    return per_draw.join(F.broadcast(panel), "region").select(
-        "region", "t", mu.alias("mu"), model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), F.col("t")).alias("fullmod")
+    # The panel has one row per region and week (regions × calendar weeks).
+    return spread(per_draw, "chain", "iteration").join(F.broadcast(panel), "region").select(
+        "idx", "region", "t", mu.alias("mu"),
+        model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), F.col("t")).alias("fullmod"),
     )
 
 
+#: Targets of the bands, coded 0 and 1 inside the composite group key.
+TARGETS = ("mu", "fullmod")
+
+
+def _group_key(idx, t, code) -> F.Column:
+    """One BIGINT per (region number, week, target), so the ranking sort compares numbers."""
+    return (idx.cast("bigint") * 1_000_000 + t.cast("bigint")) * 2 + code
+
+
 def _band_counts(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
-    """Non-NULL values per region, week and target, from the draw table alone.
+    """Non-NULL values per group key, from the draw table alone.
 
     mu is present for every draw with its three coefficients; fullmod also
     needs phi and, after the first week, the previous week's observation.
     """
-    per_region = per_draw.groupBy("region").agg(
-        F.count_if(F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull()).alias("n_mu"),
-        F.count_if(
-            F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull() & F.col("phi").isNotNull()
-        ).alias("n_full"),
+    coef = F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull()
+    per_region = per_draw.groupBy("idx", "region").agg(
+        F.count_if(coef).alias("n_mu"), F.count_if(coef & F.col("phi").isNotNull()).alias("n_full"),
     )
     rows = panel.select("region", F.col("t").cast("int").alias("t"), "y_prev").join(per_region, "region")
     n_full = F.when(F.col("t") == 1, F.col("n_mu")).when(F.col("y_prev").isNull(), F.lit(0)).otherwise(F.col("n_full"))
     return rows.select(
-        "region", "t",
+        "idx", "region", "t",
         F.explode(F.array(
-            F.struct(F.lit("mu").alias("target"), F.col("n_mu").alias("n")),
-            F.struct(F.lit("fullmod").alias("target"), n_full.alias("n")),
+            F.struct(F.lit(0).alias("code"), F.col("n_mu").alias("n")),
+            F.struct(F.lit(1).alias("code"), n_full.alias("n")),
         )).alias("_c"),
-    ).select("region", "t", "_c.target", F.col("_c.n").cast("long").alias("n"))
+    ).select(
+        _group_key(F.col("idx"), F.col("t"), F.col("_c.code")).alias("_g"), "region", "t",
+        F.when(F.col("_c.code") == 0, TARGETS[0]).otherwise(TARGETS[1]).alias("target"),
+        F.col("_c.n").cast("long").alias("n"),
+    )
 
 
 def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
     per_draw, panel = _band_inputs(spark, data_dir, run_id)
     vals = _band_values(per_draw, panel)
     stacked = vals.select(
-        "region", F.col("t").cast("int").alias("t"),
+        "idx", "region", F.col("t").cast("int").alias("t"),
         F.explode(F.array(
-            F.struct(F.lit("mu").alias("target"), F.col("mu").alias("v")),
-            F.struct(F.lit("fullmod").alias("target"), F.col("fullmod").alias("v")),
+            F.struct(F.lit(0).alias("code"), F.col("mu").alias("v")),
+            F.struct(F.lit(1).alias("code"), F.col("fullmod").alias("v")),
         )).alias("_s"),
-    ).select("region", "t", "_s.target", "_s.v")
-    by = ["region", "t", "target"]
+    ).select(_group_key(F.col("idx"), F.col("t"), F.col("_s.code")).alias("_g"), F.col("_s.v").alias("v"))
     probs = {"q025": 0.025, "q975": 0.975}
+    # One row per region, panel week and target: bounded by the region
+    # dimension and the calendar, not by the number of draws or observations.
+    counts = F.broadcast(_band_counts(per_draw, panel))
+    names = counts.select("_g", "region", "t", "target")
     if approx:
-        out = stacked.groupBy(*by).agg(
+        out = stacked.groupBy("_g").agg(
             F.avg("v").alias("mean"), F.percentile_approx("v", list(probs.values()), posterior.APPROX_ACCURACY).alias("_q")
-        )
-        return out.select(*by, "mean", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
-    qs = posterior.exact_quantiles(stacked, by, "v", probs, with_mean=True, counts=_band_counts(per_draw, panel))
-    return qs.select(*by, "mean", "q025", "q975")
+        ).select("_g", "mean", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
+    else:
+        out = posterior.exact_quantiles(stacked, ["_g"], "v", probs, with_mean=True, counts=counts.select("_g", "n"))
+    return out.join(names, "_g").select("region", "t", "target", "mean", "q025", "q975")
 
 
 def credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:

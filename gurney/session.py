@@ -99,3 +99,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(local)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame, *cols) -> DataFrame:
+    """Hash-partition a small frame into the session's shuffle partitions before it is expanded.
+
+    Adaptive execution sizes partitions by their input, so a small frame that a
+    join or explode is about to multiply (draws × weeks, series × grid points)
+    would otherwise be expanded by a single task. An explicit partition count
+    is kept as given. The key is a hash of the columns rather than the columns
+    themselves: a repartition on exactly the keys an upstream shuffle already
+    used would be planned away as redundant before adaptive execution shrinks
+    that upstream shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if not cols:
+        return df.repartition(n)
+    return df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))

@@ -108,6 +108,7 @@ def merge_batch(batch: DataFrame, path: str, schema, key_cols=None) -> tuple[int
     if before:
         stored = spark.read.parquet(path).select(*cols, "batch_date")
         days = fresh.select("batch_date").distinct()
+        # The batch's distinct scrape days: bounded by the calendar.
         stored = stored.join(F.broadcast(days), "batch_date", "left_semi")
         cond = [fresh[c].eqNullSafe(stored[c]) for c in cols + ["batch_date"]]
         fresh = fresh.join(stored, cond, "left_anti")
