@@ -216,8 +216,13 @@ def _band_counts(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
-    per_draw, panel = _band_inputs(spark, data_dir, run_id)
+#: Draw count from which the sketch's rank error (n / accuracy, plus up to two
+#: ranks between a sample value and an interpolated position) fits within
+#: 0.001·n; smaller groups get exact quantiles.
+SKETCH_MIN_DRAWS = math.ceil(2 / (0.001 - 1 / posterior.APPROX_ACCURACY))
+
+
+def _band_stats(per_draw: DataFrame, panel: DataFrame, approx: bool) -> DataFrame:
     vals = _band_values(per_draw, panel)
     stacked = vals.select(
         "idx", "region", F.col("t").cast("int").alias("t"),
@@ -240,6 +245,20 @@ def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFram
     return out.join(names, "_g").select("region", "t", "target", "mean", "q025", "q975")
 
 
+def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
+    per_draw, panel = _band_inputs(spark, data_dir, run_id)
+    if not approx:
+        return _band_stats(per_draw, panel, approx=False)
+    # Regions with enough draws use the sketch; the rest are ranked exactly.
+    # The split is made on the draw table, before draws are crossed with weeks.
+    sizes = per_draw.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") >= SKETCH_MIN_DRAWS).select("region")
+    # One row per region.
+    big = per_draw.join(F.broadcast(large), "region", "left_semi")
+    rest = per_draw.join(F.broadcast(large), "region", "left_anti")
+    return _band_stats(big, panel, approx=True).unionByName(_band_stats(rest, panel, approx=False))
+
+
 def credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Posterior mean and exact 95% band of mu and fullmod per region and week, evaluated per draw."""
     return _bands(spark, data_dir, run_id, approx=False)

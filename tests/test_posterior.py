@@ -147,3 +147,38 @@ def test_durbin_levinson_matches_toeplitz_solve():
         assert np.allclose(coefs[p], a)
         assert pacf[p] == pytest.approx(a[-1])
         assert var[p] == pytest.approx(gamma[0] - a @ gamma[1 : p + 1])
+
+
+def test_approx_bands_within_rank_error_of_exact(spark, small_dir):
+    per_draw, panel = posterior._band_inputs(spark, small_dir, None)
+    vals = posterior._band_values(per_draw, panel).collect()
+    groups = {}
+    for r in vals:
+        for target in ("mu", "fullmod"):
+            v = getattr(r, target)
+            if v is not None:
+                groups.setdefault((r.region, r.t, target), []).append(v)
+    approx = {(r.region, r.t, r.target): r for r in posterior.approx_credible_bands(spark, small_dir).collect()}
+    exact = {(r.region, r.t, r.target): r for r in posterior.credible_bands(spark, small_dir).collect()}
+    assert set(approx) == set(exact)
+    for key, vs in groups.items():
+        vs = np.sort(np.array(vs))
+        a = approx[key]
+        assert a.mean == pytest.approx(exact[key].mean, rel=1e-9)
+        for p, q in ((0.025, a.q025), (0.975, a.q975)):
+            lo = np.quantile(vs, max(p - 0.001, 0.0))
+            hi = np.quantile(vs, min(p + 0.001, 1.0))
+            assert lo - 1e-12 <= q <= hi + 1e-12, (key, p, q, lo, hi)
+
+
+def test_sketch_meets_interpolated_bound_from_threshold(spark):
+    rng = np.random.default_rng(4)
+    n = posterior.SKETCH_MIN_DRAWS
+    groups = {g: rng.standard_t(3, size=n) * (g + 1) for g in range(4)}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.q for r in df.groupBy("g").agg(F.percentile_approx("v", [0.025, 0.975], post_ops.APPROX_ACCURACY).alias("q")).collect()}
+    for g, vs in groups.items():
+        for k, p in enumerate((0.025, 0.975)):
+            lo, hi = np.quantile(vs, p - 0.001), np.quantile(vs, p + 0.001)
+            assert lo <= got[g][k] <= hi
