@@ -117,6 +117,31 @@ def clean_observations(raw: DataFrame, site_regions: DataFrame) -> DataFrame:
     return assign_region(resolved, site_regions).select(*OBSERVATION_COLUMNS)
 
 
+def clean_totals(raw: DataFrame, site_regions: DataFrame) -> DataFrame:
+    """``(hospital, date, region, total)`` of the cleaned table, reading only what that needs.
+
+    The winning row's total does not depend on how other columns break ties,
+    so only the name, day, total and scrape time are scanned and typed.
+    """
+    typed = drop_subtotals(type_records(raw)).select("hospital", "date", "total", "scraped_at")
+    resolved = latest_per_key(typed).select("hospital", "date", "total")
+    return assign_region(resolved, site_regions).select("hospital", "date", "region", "total")
+
+
+def resolved_statuses(raw: DataFrame, keep_subtotals: bool = False) -> DataFrame:
+    """``(hospital, date, total, total_status)`` of the resolved rows, reading only what that needs.
+
+    The winner is chosen by scrape time, total, then ED, ward and status, the
+    same leading order as the full row, so its status is the one the full
+    cleaning keeps.
+    """
+    typed = type_records(raw)
+    if not keep_subtotals:
+        typed = drop_subtotals(typed)
+    narrow = typed.select("hospital", "date", "ed", "ward", "total", "total_status", "scraped_at")
+    return latest_per_key(narrow).select("hospital", "date", "total", "total_status")
+
+
 def typed_with_subtotals(raw: DataFrame) -> DataFrame:
     """Typed and deduplicated like the cleaned table, but keeping summary rows."""
     return latest_per_key(type_records(raw))

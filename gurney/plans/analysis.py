@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.operators import density, timeseries
-from gurney.plans.observations import TYPED_RECORDS_SQL, observations
+from gurney.plans.observations import TYPED_RECORDS_SQL, totals
 from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, daily_rates, model_input_panel
 
 
@@ -34,7 +34,7 @@ def daily_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of daily totals of each active hospital on 1,000 points."""
-    obs = observations(spark, data_dir).where(F.col("total").isNotNull())
+    obs = totals(spark, data_dir).where(F.col("total").isNotNull())
     active = obs.groupBy("hospital").agg(F.sum("total").alias("_s")).where(F.col("_s") > 1).select("hospital")
     vals = obs.join(active, "hospital", "left_semi").select("hospital", "total")
     return density.kde(vals, "hospital", "total", 1000, pad="range")

@@ -17,6 +17,13 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_observations(raw, regions)
 
 
+def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital, day, current region and total of the cleaned table (a narrower scan)."""
+    raw = read_table(spark, data_dir, "trolley_counts")
+    regions = read_table(spark, data_dir, "site_regions")
+    return cleaning.clean_totals(raw, regions)
+
+
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, deduplicated row per hospital and report day with its current region."""
     return observations(spark, data_dir)
@@ -79,7 +86,7 @@ def name_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals with no current region, whose rows regional roll-ups lose."""
-    obs = observations(spark, data_dir)
+    obs = totals(spark, data_dir)
     return (
         obs.where(F.col("region").isNull())
         .groupBy("hospital")
@@ -94,8 +101,8 @@ def unmapped_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_total_sites(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` hospitals with the smallest all-time totals (a top-k report)."""
-    totals = rollups.entity_totals(observations(spark, data_dir))
-    top = totals.orderBy(F.col("total_sum").asc(), F.col("hospital").asc()).limit(k)
+    sums = rollups.entity_totals(totals(spark, data_dir))
+    top = sums.orderBy(F.col("total_sum").asc(), F.col("hospital").asc()).limit(k)
     # The ranked frame holds at most k rows, so one window partition is fine.
     from pyspark.sql import Window
 
@@ -105,14 +112,14 @@ def lowest_total_sites(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 def missing_total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, report days without a total, largest first."""
-    return rollups.missing_counts(observations(spark, data_dir)).orderBy(
+    return rollups.missing_counts(totals(spark, data_dir)).orderBy(
         F.col("n_missing").desc(), F.col("hospital")
     )
 
 
 def hospital_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hospital daily totals with region, weekday and an activity flag."""
-    obs = observations(spark, data_dir)
+    obs = totals(spark, data_dir)
     active = (
         obs.groupBy("hospital")
         .agg((F.coalesce(F.sum("total"), F.lit(0)) > 1).alias("active"))
@@ -124,7 +131,7 @@ def hospital_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital and status colour: days, days with a total, and the total's range."""
-    obs = observations(spark, data_dir)
+    obs = cleaning.resolved_statuses(read_table(spark, data_dir, "trolley_counts"))
     return (
         obs.where(F.col("total_status").isNotNull())
         .groupBy("hospital", F.col("total_status").alias("status"))

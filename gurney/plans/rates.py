@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from gurney.functions import round_half_even
 from gurney.operators import cleaning, reshape, rollups
-from gurney.plans.observations import TYPED_RECORDS_SQL, observations
+from gurney.plans.observations import TYPED_RECORDS_SQL, totals
 from gurney.session import small
 from gurney.sources.tables import read_table
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trolley rate per 10,000 persons per region (the long daily panel)."""
-    obs = observations(spark, data_dir)
+    obs = totals(spark, data_dir)
     pop = read_table(spark, data_dir, "catchment_population")
     return rollups.daily_rollup(obs, pop)
 
@@ -42,7 +42,8 @@ def weekly_rates_dated_map(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "trolley_counts")
     sites = read_table(spark, data_dir, "site_regions")
     pop = read_table(spark, data_dir, "catchment_population")
-    resolved = cleaning.latest_per_key(cleaning.drop_subtotals(cleaning.type_records(raw)))
+    typed = cleaning.drop_subtotals(cleaning.type_records(raw)).select("hospital", "date", "total", "scraped_at")
+    resolved = cleaning.latest_per_key(typed)
     dated = cleaning.assign_region_at(resolved, sites)
     daily = rollups.daily_rollup(dated, pop)
     return rollups.weekly_rollup(daily).select("region", "week_end", "value", "n_days")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.operators import cleaning, thresholds
-from gurney.plans.observations import TYPED_RECORDS_SQL, observations
+from gurney.plans.observations import TYPED_RECORDS_SQL
 from gurney.sources.tables import read_table
 
 THRESHOLD_COLUMNS = [
@@ -23,7 +23,8 @@ def thresholds_from_observations(obs: DataFrame) -> DataFrame:
 
 def hospital_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's amber and red thresholds inferred from observed totals and colours."""
-    return thresholds_from_observations(observations(spark, data_dir))
+    raw = read_table(spark, data_dir, "trolley_counts")
+    return thresholds_from_observations(cleaning.resolved_statuses(raw))
 
 
 def write_thresholds(df: DataFrame, path: str) -> None:
@@ -33,7 +34,7 @@ def write_thresholds(df: DataFrame, path: str) -> None:
 def coloured_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a status colour, typed and resolved per hospital-day, subtotals kept."""
     raw = read_table(spark, data_dir, "trolley_counts").where(F.col("total_color").isNotNull())
-    return cleaning.latest_per_key(cleaning.type_records(raw)).where(
+    return cleaning.resolved_statuses(raw, keep_subtotals=True).where(
         F.col("total_status").isNotNull() & F.col("total").isNotNull()
     )
 
