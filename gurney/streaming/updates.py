@@ -43,13 +43,21 @@ def _month(date_col: str = "date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
-def read_store(spark: SparkSession, log_path: str) -> DataFrame:
-    """Resolved store rows: one per hospital and date (no region)."""
+def read_store(spark: SparkSession, log_path: str, months=None, exclude_batch: int | None = None) -> DataFrame:
+    """Resolved store rows: one per hospital and date (no region).
+
+    ``months`` limits the read to those month partitions of the log (partition
+    pruning); ``exclude_batch`` leaves one micro-batch's rows out.
+    """
     if not store.exists(spark, log_path):
         schema = cleaning.type_records(spark.createDataFrame([], RAW_COUNTS_SCHEMA)).schema
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path).select(*RESOLVED_COLUMNS)
-    return cleaning.latest_per_key(log).select(*RESOLVED_COLUMNS)
+    log = spark.read.parquet(log_path)
+    if months is not None:
+        log = log.where(F.col("month").isin(*months))
+    if exclude_batch is not None:
+        log = log.where(F.col("batch_id") != exclude_batch)
+    return cleaning.latest_per_key(log.select(*RESOLVED_COLUMNS)).select(*RESOLVED_COLUMNS)
 
 
 def _log_rows(spark: SparkSession, log_path: str, months, exclude_batch: int) -> DataFrame | None:
@@ -95,9 +103,9 @@ class ObservationUpdater:
         )
         report.write.mode("overwrite").parquet(f"{self.out_dir}/report/batch_id={batch_id}")
         if self.rates:
-            self._refresh_rates(spark, typed)
+            self._refresh_rates(spark, months)
         if self.thresholds:
-            self._refresh_thresholds(spark, typed)
+            self._refresh_thresholds(spark, typed, months, batch_id)
         typed.unpersist()
 
     def _rows_before(self, spark: SparkSession, batch_id: int) -> int:
@@ -107,27 +115,85 @@ class ObservationUpdater:
         prev = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max_by("rows_after", "batch_id")).first()[0]
         return int(prev or 0)
 
-    def _refresh_rates(self, spark: SparkSession, typed: DataFrame) -> None:
-        """Recompute the daily rates of the dates this batch touched, in their month partitions."""
-        months = [r[0] for r in typed.select("month").distinct().collect()]
-        resolved = read_store(spark, self.log_path).withColumn("month", _month()).where(F.col("month").isin(*months))
+    def _refresh_rates(self, spark: SparkSession, months) -> None:
+        """Recompute the daily rates of the months this batch touched, reading only those months."""
+        resolved = read_store(spark, self.log_path, months)
         obs = cleaning.assign_region(resolved, self.site_regions)
         daily = rollups.daily_rollup(obs, self.population).withColumn("month", _month())
         daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
             f"{self.out_dir}/daily_rates"
         )
 
-    def _refresh_thresholds(self, spark: SparkSession, typed: DataFrame) -> None:
-        """Recompute thresholds of the hospitals this batch touched; keep the others."""
-        path = f"{self.out_dir}/thresholds"
-        hospitals = typed.select("hospital").distinct()
-        resolved = read_store(spark, self.log_path).join(hospitals, "hospital", "left_semi")
-        fresh = thresholds_from_observations(resolved)
-        cur = store.current(spark, path)
-        if cur is not None:
-            kept = spark.read.parquet(cur).join(hospitals, "hospital", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.write_next(fresh, path)
+    def _refresh_thresholds(self, spark: SparkSession, typed: DataFrame, months, batch_id: int) -> None:
+        """Update per-hospital colour histograms by this batch's changes, then its hospitals' thresholds.
+
+        The histogram counts resolved hospital-days per (hospital, status,
+        total). A batch removes the previous winner of each hospital-day it
+        touches and adds the new one, so the work depends on the batch, not on
+        the store's history. State is versioned by micro-batch: a replay starts
+        again from the previous batch's state and overwrites its own.
+        """
+        keys = typed.select("hospital", "date")
+        before = read_store(spark, self.log_path, months, exclude_batch=batch_id).join(keys, ["hospital", "date"], "left_semi")
+        after = cleaning.latest_per_key(
+            before.unionByName(typed.select(*RESOLVED_COLUMNS))
+        ).select(*RESOLVED_COLUMNS)
+        delta = (
+            before.select("hospital", "total_status", "total", F.lit(-1).alias("c"))
+            .unionByName(after.select("hospital", "total_status", "total", F.lit(1).alias("c")))
+            .where(F.col("total").isNotNull())
+        )
+        hist_path = f"{self.out_dir}/histogram"
+        prev = self._state_before(spark, hist_path, batch_id)
+        base = spark.read.parquet(prev) if prev else spark.createDataFrame([], HISTOGRAM_SCHEMA)
+        hist = base.select("hospital", "total_status", "total", "c").unionByName(delta).groupBy(
+            "hospital", "total_status", "total"
+        ).agg(F.sum("c").alias("c")).where(F.col("c") != 0)
+        hist.write.mode("overwrite").parquet(f"{hist_path}/batch_id={batch_id}")
+        hist = spark.read.parquet(f"{hist_path}/batch_id={batch_id}")
+        touched = typed.select("hospital").distinct()
+        fresh = thresholds_from_histogram(hist.join(touched, "hospital", "left_semi"))
+        th_path = f"{self.out_dir}/thresholds"
+        prev_th = self._state_before(spark, th_path, batch_id)
+        if prev_th:
+            fresh = spark.read.parquet(prev_th).join(touched, "hospital", "left_anti").unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(f"{th_path}/batch_id={batch_id}")
+
+    @staticmethod
+    def _state_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
+        """The state folder of the latest micro-batch before ``batch_id``, if any."""
+        fs, p = store._fs(spark, path)
+        if not fs.exists(p):
+            return None
+        ids = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                k = int(name[len("batch_id="):])
+                if k < batch_id:
+                    ids.append(k)
+        return f"{path}/batch_id={max(ids)}" if ids else None
+
+
+HISTOGRAM_SCHEMA = "hospital string, total_status string, total long, c long"
+
+
+def thresholds_from_histogram(hist: DataFrame) -> DataFrame:
+    """Colour ranges and thresholds from (hospital, status, total, count) rows."""
+    from gurney.operators import thresholds as th
+    from gurney.plans.thresholds import THRESHOLD_COLUMNS
+
+    v = F.col("total").cast("double")
+    aggs = []
+    for c in th.COLOURS:
+        hit = F.col("total_status") == c
+        aggs += [
+            F.min(F.when(hit, v)).alias(f"{c}_min"),
+            F.max(F.when(hit, v)).alias(f"{c}_max"),
+            F.coalesce(F.sum(F.when(hit, F.col("c"))), F.lit(0)).cast("bigint").alias(f"{c}_count"),
+        ]
+    ranges = hist.groupBy("hospital").agg(*aggs)
+    return th.infer_thresholds(ranges).select(*THRESHOLD_COLUMNS)
 
 
 def run_observation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -187,7 +253,7 @@ def streaming_daily_rates(spark: SparkSession, data_dir: str, out_dir: str | Non
 def streaming_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hospital thresholds maintained per micro-batch for the hospitals it touches."""
     out = run_observation_stream(spark, data_dir, out_dir, thresholds=True)
-    cur = store.current(spark, f"{out}/thresholds")
+    cur = ObservationUpdater._state_before(spark, f"{out}/thresholds", 1 << 62)
     if cur is None:
         return thresholds_from_observations(spark.createDataFrame([], "hospital string, total long, total_status string"))
     return spark.read.parquet(cur)
