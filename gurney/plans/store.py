@@ -2,7 +2,7 @@
 staged deduplication and half-year chunks.
 
 Each job writes under a fresh folder of the cluster's shared folder
-(``spark.checkpoint.dir``) and reports from what it wrote. The batch loops of
+(``spark.checkpoint.dir``) and reports per batch from the rows it wrote. The batch loops of
 the scraper become single partitioned writes: batches are the ``batch_date``
 partitions of one job, which gives the same store as applying them in order.
 """
@@ -18,6 +18,18 @@ from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
 
 
+#: Files per batch day in a store write: a busy day is split over this many
+#: tasks instead of landing in one.
+FILES_PER_DAY = 4
+
+
+def _write_by_day(df: DataFrame, path: str) -> None:
+    """Append rows partitioned by ``batch_date``, each day spread over a few tasks and files."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    salt = F.pmod(F.xxhash64("hospital", "scraped_at", "report_date"), F.lit(FILES_PER_DAY))
+    df.repartition(n, "batch_date", salt).write.mode("append").partitionBy("batch_date").parquet(path)
+
+
 def _running(report: DataFrame) -> DataFrame:
     # One row per batch day: the running total is over a calendar-bounded frame.
     w = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -30,19 +42,17 @@ def counted_append(spark: SparkSession, data_dir: str, store_path: str | None =
     """Append scrape batches (by scrape date) to a store; rows before, added and after each."""
     path = store_path or scratch_path(spark, "observation-store")
     raw = store.with_batch_date(read_table(spark, data_dir, "trolley_counts"))
-    raw.write.mode("append").partitionBy("batch_date").parquet(path)
-    written = spark.read.parquet(path)
-    added = written.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
+    _write_by_day(raw, path)
+    added = raw.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
     return _running(added).select("batch_date", "rows_before", "rows_added", "rows_after")
 
 
 def append_without_duplicates(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge scrape batches so no fully identical row is stored twice; rows added and after each."""
     path = store_path or scratch_path(spark, "distinct-store")
-    raw = read_table(spark, data_dir, "trolley_counts")
-    store.with_batch_date(raw.distinct()).write.mode("append").partitionBy("batch_date").parquet(path)
-    written = spark.read.parquet(path)
-    added = written.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
+    fresh = store.with_batch_date(read_table(spark, data_dir, "trolley_counts").distinct())
+    _write_by_day(fresh, path)
+    added = fresh.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
     return _running(added).select("batch_date", "rows_added", "rows_after")
 
 
