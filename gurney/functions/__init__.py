@@ -9,6 +9,7 @@ from gurney.functions.text import (
     whole_number,
     normalise_status,
     status_from_classes,
+    region_label,
 )
 from gurney.functions.dates import week_ending_sunday, weekday_index, week_date
 from gurney.functions.numeric import round_half_even, harmonic_cos, harmonic_sin, normal_quantile

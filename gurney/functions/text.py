@@ -71,3 +71,18 @@ def status_from_classes(classes) -> Column:
 
     matched = F.filter(F.transform(_col(classes), one), lambda s: s.isNotNull())
     return F.coalesce(F.get(matched, 0), F.lit("none"))
+
+
+def region_label(name, value, digits: int = 1, dashboard: bool = False) -> Column:
+    """``name: value`` with the value rounded half to even and printed with ``digits`` decimals.
+
+    The dashboard form writes ' and ' as ' & '. No value gives no label.
+    """
+    from gurney.functions.numeric import round_half_even
+
+    n = _col(name)
+    if dashboard:
+        n = F.replace(n, F.lit(" and "), F.lit(" & "))
+    v = _col(value)
+    text = F.concat(n, F.lit(": "), F.format_string(f"%.{digits}f", round_half_even(v, digits)))
+    return F.when(v.isNotNull(), text)

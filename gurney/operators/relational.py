@@ -78,3 +78,66 @@ def stamp(df: DataFrame, run_time: dt.datetime, report_date: dt.date | None = No
 def between_dates(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows from ``start`` to ``end``, both included."""
     return df.where(F.col(col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def missing(df: DataFrame, cols, keep: bool = False) -> DataFrame:
+    """Rows with a missing value in any of ``cols`` (``keep=True``), or rows with none missing."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    return df.where(any_null) if keep else df.where(~any_null)
+
+
+def select_keys(df: DataFrame, col: str, value=None, pattern: str | None = None) -> DataFrame:
+    """Rows of one key (``value``) or of keys matching a regular expression (``pattern``)."""
+    if pattern is not None:
+        return df.where(F.col(col).rlike(pattern))
+    return df.where(F.col(col) == F.lit(value))
+
+
+def ordered(df: DataFrame, keys, descending=()) -> DataFrame:
+    """Sort by ``keys`` with missing values last; list keys to sort descending in ``descending``."""
+    cols = [F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*cols)
+
+
+def table_counts(df: DataFrame, key: str) -> DataFrame:
+    """One row: rows, distinct rows (all columns, NULLs equal) and distinct keys."""
+    rows = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("n_keys"))
+    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    return rows.join(distinct_rows, how="cross").select("n_rows", "n_distinct_rows", "n_keys")
+
+
+def minmax_scale(df: DataFrame, value: str, out: str = "scaled") -> DataFrame:
+    """``(v - min) / (max - min)`` over the non-NULL values; NULL when all values are equal."""
+    rng = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    # The range is a one-row aggregate.
+    return df.join(F.broadcast(rng), how="cross").withColumn(out, scaled).drop("_lo", "_hi")
+
+
+def crosswalk(df: DataFrame, mapping: DataFrame, key: str = "region", mapped: str = "map_name", reverse: bool = False) -> DataFrame:
+    """Region name to map name (or back, with ``reverse``) by exact match; unmatched rows keep NULL."""
+    src, dst = (mapped, key) if reverse else (key, mapped)
+    pairs = mapping.select(F.col(src).alias("_src"), F.col(dst).alias(dst if dst not in df.columns else f"{dst}_mapped"))
+    return df.join(pairs, df[src] == pairs["_src"], "left").drop("_src")
+
+
+def unmapped(df: DataFrame, mapping: DataFrame, key: str, strict: bool = False) -> DataFrame:
+    """Keys of ``df`` with no row in ``mapping``; with ``strict`` the result fails when any exist."""
+    lonely = df.select(key).distinct().join(mapping.select(key).distinct(), key, "left_anti")
+    if not strict:
+        return lonely
+    n = lonely.agg(F.count(F.lit(1)).alias("_n"))
+    guard = F.when(F.col("_n") > 0, F.raise_error(F.lit(f"keys of {key} without a mapping")))
+    return lonely.join(F.broadcast(n), how="cross").select(F.coalesce(guard.cast("string"), F.col(key)).alias(key))
+
+
+def keep_active(df: DataFrame, by: str, value: str, above: float = 1.0) -> DataFrame:
+    """Rows of entities whose all-time sum of ``value`` is strictly above ``above``."""
+    active = df.groupBy(by).agg(F.sum(value).alias("_s")).where(F.col("_s") > above).select(by)
+    return df.join(active, by, "left_semi")
+
+
+def attach_anchors(df: DataFrame, anchors: DataFrame, key: str = "region", lat: str = "label_lat", lon: str = "label_lon") -> DataFrame:
+    """Add label coordinates; rows without both coordinates are dropped."""
+    a = anchors.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
+    return df.join(a, key, "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gurney.functions import round_half_even
+from gurney.functions import region_label
 from gurney.operators import geo
 from gurney.plans.posterior import PARAMETER_TABLES_SQL, parameter_tables
 from gurney.operators.posterior import pick_run
@@ -50,10 +50,7 @@ def alpha_map_layer(spark: SparkSession, data_dir: str, run_id: int | None = Non
     rng = mapped.agg(F.min("alpha").alias("_lo"), F.max("alpha").alias("_hi"))
     layer = layer.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(unmapped))
     scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("alpha") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    label = F.when(
-        F.col("alpha").isNotNull(),
-        F.concat(F.col("feature_name"), F.lit(": "), F.format_string("%.2f", round_half_even("alpha", 2))),
-    )
+    label = region_label("feature_name", "alpha", 2)
     guard = F.when(F.col("_unmapped") > 0, F.raise_error(F.lit("a region with alpha has no map name")))
     return layer.select(
         F.coalesce(guard.cast("string"), F.col("feature_name")).alias("feature_name"),

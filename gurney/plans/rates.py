@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gurney.functions import round_half_even
+from gurney.functions import region_label, round_half_even
 from gurney.operators import cleaning, reshape, rollups
 from gurney.plans.observations import TYPED_RECORDS_SQL, totals
 from gurney.session import small
@@ -93,11 +93,7 @@ def dashboard_region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     means = weekly.groupBy("region").agg(round_half_even(F.avg("value"), 2).alias("mean_rate"))
     anchored = maps.where(F.col("label_lat").isNotNull() & F.col("label_lon").isNotNull())
     joined = means.join(small(anchored), "region", "inner")
-    label = F.concat(
-        F.replace(F.col("region"), F.lit(" and "), F.lit(" & ")),
-        F.lit(": "),
-        F.format_string("%.1f", round_half_even("mean_rate", 1)),
-    )
+    label = region_label("region", "mean_rate", 1, dashboard=True)
     return joined.select("region", "map_name", "label_lat", "label_lon", "mean_rate", label.alias("label"))
 
 

@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from gurney.operators import extract, geo, relational, reshape
 from gurney.sources.tables import read_geojson, report_calendar
 
@@ -77,3 +79,41 @@ def test_per_capita_guards_zero(spark):
     df = spark.createDataFrame([(5, 0), (5, 10000)], "v long, p long")
     got = [r[0] for r in df.select(relational.per_capita("v", "p")).collect()]
     assert got == [None, 5.0]
+
+
+def test_filters_sort_counts_and_scaling(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0), ("c", 3.0)], "k string, v double")
+    assert relational.missing(df, ["v"]).count() == 3 and relational.missing(df, ["v"], keep=True).count() == 1
+    assert relational.select_keys(df, "k", pattern="^[ab]$").count() == 2
+    assert [r.k for r in relational.ordered(df, ["v"], descending=["v"]).collect()][-1] == "b"
+    counts = relational.table_counts(df, "k").first()
+    assert (counts.n_rows, counts.n_distinct_rows, counts.n_keys) == (4, 3, 3)
+    scaled = {r.k: r.scaled for r in relational.minmax_scale(df, "v").collect()}
+    assert scaled == {"a": 0.0, "b": None, "c": 1.0}
+
+
+def test_crosswalk_unmapped_active_and_anchors(spark):
+    regions = spark.createDataFrame([("North and Lakes", 1.0), ("Mid West", 2.0), ("Nowhere", 3.0)], "region string, v double")
+    maps = spark.createDataFrame([("North and Lakes", "North & Lakes", 1.0, 2.0), ("Mid West", "Midwest", None, None)],
+                                 "region string, map_name string, label_lat double, label_lon double")
+    fwd = {r.region: r.map_name for r in relational.crosswalk(regions, maps).collect()}
+    assert fwd == {"North and Lakes": "North & Lakes", "Mid West": "Midwest", "Nowhere": None}
+    shapes = spark.createDataFrame([("Midwest",), ("Isles",)], "map_name string")
+    back = {r.map_name: r.region for r in relational.crosswalk(shapes, maps, reverse=True).collect()}
+    assert back == {"Midwest": "Mid West", "Isles": None}
+    assert [r.region for r in relational.unmapped(regions, maps, "region").collect()] == ["Nowhere"]
+    with pytest.raises(Exception):
+        relational.unmapped(regions, maps, "region", strict=True).collect()
+    assert [r.region for r in relational.attach_anchors(regions, maps).collect()] == ["North and Lakes"]
+    obs = spark.createDataFrame([("A", 1), ("A", 0), ("B", 1), ("B", 1)], "h string, t long")
+    assert {r.h for r in relational.keep_active(obs, "h", "t").collect()} == {"B"}
+
+
+def test_region_label_rounds_half_even(spark):
+    from gurney.functions import region_label
+
+    df = spark.createDataFrame([("North and Lakes", 0.25), ("South", None), ("West", 1.015)], "r string, v double")
+    got = [r[0] for r in df.select(region_label("r", "v", 1, dashboard=True)).collect()]
+    assert got == ["North & Lakes: 0.2", None, "West: 1.0"]
+    got2 = [r[0] for r in df.select(region_label("r", "v", 2)).collect()]
+    assert got2[2] == "West: 1.01"
