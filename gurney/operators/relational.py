@@ -36,7 +36,11 @@ def promote_header(df: DataFrame, order: str) -> DataFrame:
     return df.where(F.col(order) != F.lit(lowest)).select(*[F.col(c).alias(n) for c, n in zip(cols, names)])
 
 
-def match_names(df: DataFrame, col: str, patterns=("%Total%", "%HSE%"), negate: bool = False) -> DataFrame:
+#: Name patterns of summary rows: subtotals and section (area) labels.
+SUMMARY_PATTERNS = ("%Total%", "Area %")
+
+
+def match_names(df: DataFrame, col: str, patterns=SUMMARY_PATTERNS, negate: bool = False) -> DataFrame:
     """Rows whose name matches any LIKE pattern, ignoring ASCII case; with ``negate``,
     non-empty names that match none of them."""
     hit = reduce(lambda a, b: a | b, [F.col(col).ilike(p) for p in patterns])

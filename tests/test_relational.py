@@ -46,8 +46,8 @@ def test_promote_header_and_match_names(spark):
     df = spark.createDataFrame([(0, "Region", "Population"), (1, "North", "10"), (2, "South", "20")], "r int, a string, b string")
     out = relational.promote_header(df, "r")
     assert out.columns == ["Region", "Population"] and out.count() == 2
-    names = spark.createDataFrame([("National Total",), ("hse north",), ("Alpha",), ("",), (None,)], "h string")
-    assert sorted(r.h for r in relational.match_names(names, "h").collect()) == ["National Total", "hse north"]
+    names = spark.createDataFrame([("National Total",), ("area north",), ("Alpha",), ("",), (None,)], "h string")
+    assert sorted(r.h for r in relational.match_names(names, "h").collect()) == ["National Total", "area north"]
     assert [r.h for r in relational.match_names(names, "h", negate=True).collect()] == ["Alpha"]
 
 
