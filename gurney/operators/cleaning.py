@@ -91,7 +91,7 @@ def current_regions(site_regions: DataFrame) -> DataFrame:
 def assign_region(df: DataFrame, site_regions: DataFrame, entity: str = "hospital") -> DataFrame:
     """Left-join each row's current region by exact name; unknown names get NULL."""
     regions = current_regions(site_regions).withColumnRenamed("site", entity)
-    return df.join(small(regions), entity, "left")
+    return df.join(small(regions, bound_by=site_regions), entity, "left")
 
 
 def assign_region_at(df: DataFrame, site_regions: DataFrame, entity: str = "hospital", date: str = "date") -> DataFrame:
@@ -106,7 +106,7 @@ def assign_region_at(df: DataFrame, site_regions: DataFrame, entity: str = "hosp
         & (F.col("valid_from") <= F.col(date))
         & (F.col("valid_to").isNull() | (F.col(date) < F.col("valid_to")))
     )
-    joined = df.drop("region").join(small(dims), cond, "inner")
+    joined = df.drop("region").join(small(dims, bound_by=site_regions), cond, "inner")
     return joined.drop("_site", "valid_from", "valid_to")
 
 

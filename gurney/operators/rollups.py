@@ -28,7 +28,7 @@ def daily_rollup(obs: DataFrame, population: DataFrame, value: str = "total", pe
     )
     pops = population_lookup(population)
     return (
-        sums.join(small(pops), "region", "left")
+        sums.join(small(pops, bound_by=population), "region", "left")
         .select("region", "date", (F.try_divide(F.col("_sum") * F.lit(per), F.col("population"))).alias("value"))
     )
 

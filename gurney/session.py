@@ -54,13 +54,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows). Above
-    the bound the frame is returned unmarked and Spark joins it by shuffle.
+    The check is a bounded count (it stops after ``max_rows + 1`` rows). When
+    ``df`` is derived from a table with at least as many rows (a lookup built
+    by grouping a dimension table), ``bound_by`` is counted instead, which is
+    a plain scan rather than the derivation. Above the bound the frame is
+    returned unmarked and Spark joins it by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound_by is None else bound_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
