@@ -93,11 +93,71 @@ def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool
     return picked.select(*by, "n", *(["mean"] if with_mean else []), *out)
 
 
-def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False) -> DataFrame:
+def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Exact quantiles (linear interpolation at (n - 1)·p) that never rank a whole large group.
+
+    One pipeline for all probabilities, safe when a group holds most of the rows:
+      1. per group, a count and a mergeable sketch (both partially aggregated)
+         give, for each probability, values at p ± 2/accuracy. For groups of
+         at least ``2·accuracy`` values these bracket the target position with
+         a margin of at least two ranks beyond the sketch's rank error
+         (n / accuracy); smaller groups get an unbounded bracket;
+      2. a map-side combined count of the values below each bracket, and a
+         ranking window over only the values inside a bracket (about
+         4/accuracy of a large group), give the order statistics around each
+         position.
+    A bracket that misses its position raises an error rather than return a
+    wrong value. NULL values are ignored. Returns ``by``, ``n`` and one column
+    per probability.
+    """
+    by = list(by)
+    names = list(probs)
+    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    widened = []
+    for p in probs.values():
+        widened += [max(float(p) - 2.0 / accuracy, 0.0), min(float(p) + 2.0 / accuracy, 1.0)]
+    stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", widened, accuracy).alias("_b"))
+    big = F.col("n") >= 2 * accuracy
+    inf = float("inf")
+    bounds = stats.select(
+        *by, "n",
+        F.array(*[F.when(big, F.col("_b")[2 * i]).otherwise(F.lit(-inf)) for i in range(len(names))]).alias("_lo"),
+        F.array(*[F.when(big, F.col("_b")[2 * i + 1]).otherwise(F.lit(inf)) for i in range(len(names))]).alias("_hi"),
+    )
+    tagged = vals.join(bounds, by)
+    below = tagged.groupBy(*by).agg(
+        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(len(names))]
+    )
+    idx = F.array(*[F.lit(i) for i in range(len(names))])
+    hits = F.filter(idx, lambda i: (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]))
+    inside = tagged.select(*by, "n", "_v", F.explode(hits).alias("_k"))
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "_k").orderBy("_v"))).join(below, by)
+    p_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs.values()]), F.col("_k") + 1)
+    below_of = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(names))]), F.col("_k") + 1)
+    h = (F.col("n") - 1) * p_of
+    k_lo = F.floor(h) + 1 - below_of
+    k_hi = F.ceil(h) + 1 - below_of
+    got = ranked.groupBy(*by, "_k").agg(
+        F.max(F.when(F.col("_r") == k_lo, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_r") == k_hi, F.col("_v"))).alias("_c"),
+        F.first(h - F.floor(h)).alias("_f"),
+    )
+    missed = F.col("_a").isNull() | F.col("_c").isNull()
+    q = F.when(missed, F.raise_error(F.lit("quantile bracket missed its position")).cast("double")).otherwise(
+        F.col("_a") + F.col("_f") * (F.col("_c") - F.col("_a"))
+    )
+    wide = got.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, q)).alias(name) for i, name in enumerate(names)])
+    return stats.select(*by, "n").join(wide, by, "left").select(*by, "n", *names)
+
+
+def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False,
+              bounded_groups: bool = False) -> DataFrame:
     """Pooled count, mean, sd, naive SE and quantiles per group.
 
     Exact quantiles interpolate linearly at position (n - 1)·p and are found
-    by ranking (``exact_quantiles``); ``approx=True`` uses ``percentile_approx``
+    without ranking whole large groups (``bracketed_quantiles``), or by one
+    ranking pass when every group is known to be small (``bounded_groups``,
+    e.g. draws generated in a fixed number); ``approx=True`` uses ``percentile_approx``
     with a bounded sketch (rank error at most n / APPROX_ACCURACY) for very
     long runs.
     """
@@ -112,7 +172,8 @@ def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", pro
         qcols = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(names)]
         base = moments
     else:
-        base = moments.join(exact_quantiles(draws, by, value, probs).drop("n"), list(by), "left")
+        exact = exact_quantiles if bounded_groups else bracketed_quantiles
+        base = moments.join(exact(draws, by, value, probs).drop("n"), list(by), "left")
         qcols = [F.col(name) for name in names]
     return base.select(
         *by, "n", "mean", "sd",

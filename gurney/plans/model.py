@@ -44,7 +44,8 @@ def seasonal_ar1_fit(spark: SparkSession, data_dir: str, chains: int = CHAINS,
                      draws_per_chain: int = DRAWS_PER_CHAIN, seed: int = SEED) -> DataFrame:
     """Posterior mean and 95% interval of alpha, beta, gamma, tau per region and of the shared phi."""
     draws = posterior_draw_table(spark, data_dir, chains, draws_per_chain, seed)
-    summ = posterior.summarize(draws, by=("node",), probs={"q025": 0.025, "q975": 0.975})
+    # Each node has chains × draws_per_chain values: a bounded group.
+    summ = posterior.summarize(draws, by=("node",), probs={"q025": 0.025, "q975": 0.975}, bounded_groups=True)
     parsed = summ.select("node", *posterior.parse_node("node"), "mean", "q025", "q975")
     names = region_index(spark, data_dir)
     out = parsed.join(F.broadcast(names), "idx", "left")

@@ -77,7 +77,7 @@ def fitted(spark):
     panel = spark.createDataFrame(rows, "series string, t int, value double")
     index = spark.createDataFrame([(n, i + 1) for i, n in enumerate(sorted(data))], "series string, idx int")
     draws = seasonal_ar1.fit_panel(panel, index, chains=2, per_chain=4000, seed=5)
-    summ = {r.node: r for r in posterior.summarize(draws, by=("node",)).collect()}
+    summ = {r.node: r for r in posterior.summarize(draws, by=("node",), bounded_groups=True).collect()}
     return data, summ
 
 

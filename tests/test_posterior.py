@@ -182,3 +182,17 @@ def test_sketch_meets_interpolated_bound_from_threshold(spark):
         for k, p in enumerate((0.025, 0.975)):
             lo, hi = np.quantile(vs, p - 0.001), np.quantile(vs, p + 0.001)
             assert lo <= got[g][k] <= hi
+
+
+def test_bracketed_quantiles_equal_exact_with_a_hot_group(spark):
+    rng = np.random.default_rng(9)
+    groups = {"hot": rng.standard_t(4, size=30000), "mid": rng.normal(size=4100), "tiny": rng.normal(size=7), "one": np.array([2.5])}
+    groups["hot"][:500] = 1.0  # many ties inside the hot group
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"q025": 0.025, "q5": 0.5, "q975": 0.975}
+    got = {r.g: r for r in post_ops.bracketed_quantiles(df, ["g"], "v", probs, accuracy=1000).collect()}
+    for g, vs in groups.items():
+        assert got[g].n == len(vs)
+        for name, p in probs.items():
+            assert getattr(got[g], name) == pytest.approx(float(np.quantile(vs, p)), rel=1e-12, abs=1e-12)
