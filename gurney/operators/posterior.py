@@ -208,19 +208,64 @@ def gelman_rubin(draws: DataFrame) -> DataFrame:
     )
 
 
-def lagged_autocovariances(df: DataFrame, by, order: str, value: str, max_lag: int) -> DataFrame:
+#: Rows per block when long series are split for lag computations.
+LAG_BLOCK_ROWS = 1 << 16
+
+
+def _ordinal(col: str, dtype) -> F.Column:
+    """An order column as a long (days since the epoch for dates)."""
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(col)).cast("long")
+    return F.col(col).cast("long")
+
+
+def series_positions(df: DataFrame, by, order: str, block_rows: int = LAG_BLOCK_ROWS) -> DataFrame:
+    """Adds ``_pos``, each row's 1-based position in its series by ``order`` (unique within a series).
+
+    Rows are bucketed by ranges of the order value (at most ``block_rows``
+    values each), numbered within their bucket by a window, and offset by the
+    running count of earlier buckets (a window over the few buckets of a
+    series), so no series is sorted whole by one task.
+    """
+    by = list(by)
+    o = _ordinal(order, df.schema[order].dataType)
+    keyed = df.withColumn("_o", o).withColumn("_bucket", F.floor(F.col("_o") / block_rows))
+    counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per (series, bucket): the bucket range is bounded by the order span.
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*by, "_bucket").orderBy("_o")
+    ranked = keyed.withColumn("_rn", F.row_number().over(within))
+    return ranked.join(offsets, [*by, "_bucket"]).withColumn("_pos", F.col("_offset") + F.col("_rn")).drop(
+        "_bucket", "_offset", "_rn", "_o"
+    )
+
+
+def lagged_autocovariances(df: DataFrame, by, order: str, value: str, max_lag: int,
+                           block_rows: int = LAG_BLOCK_ROWS) -> DataFrame:
     """Per group: n, the mean and sums Σ d[t]·d[t-k] for k = 0..max_lag, d centred on the group mean.
 
-    The mean is aggregated first and joined back (one row per group), then one
-    window of ``max_lag`` lags streams each group in order and one aggregation
-    sums the products. Returns ``by``, ``n``, ``mean`` and ``acov`` (array).
+    The mean is aggregated first and joined back (one row per group). Each
+    series is then cut into blocks of ``block_rows`` consecutive positions;
+    every block also receives the last ``max_lag`` rows of the block before it
+    as context, so one lag window per block sees every pair it needs, and long
+    series are spread over many tasks. Returns ``by``, ``n``, ``mean`` and
+    ``acov`` (array, index k).
     """
     by = list(by)
+    block_rows = max(block_rows, max_lag + 1)
     means = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
     centred = df.join(means, by).withColumn("_d", F.col(value) - F.col("mean"))
-    w = Window.partitionBy(*by).orderBy(order)
+    pos = series_positions(centred.select(*by, order, "n", "mean", "_d"), by, order, block_rows)
+    pos = pos.withColumn("_block", F.floor((F.col("_pos") - 1) / block_rows))
+    own = pos.select(*by, "n", "mean", "_d", "_pos", "_block", F.lit(False).alias("_ctx"))
+    context = pos.where((F.col("_pos") - 1) % block_rows >= block_rows - max_lag).select(
+        *by, "n", "mean", "_d", "_pos", (F.col("_block") + 1).alias("_block"), F.lit(True).alias("_ctx")
+    )
+    rows = own.unionByName(context)
+    w = Window.partitionBy(*by, "_block").orderBy("_pos")
     lags = [F.lag("_d", k).over(w).alias(f"_l{k}") for k in range(1, max_lag + 1)]
-    wide = centred.select(*by, "n", "mean", "_d", *lags)
+    wide = rows.select(*by, "n", "mean", "_d", "_ctx", *lags).where(~F.col("_ctx"))
     sums = [F.sum(F.col("_d") * F.col("_d")).alias("_s0")]
     sums += [F.coalesce(F.sum(F.col("_d") * F.col(f"_l{k}")), F.lit(0.0)).alias(f"_s{k}") for k in range(1, max_lag + 1)]
     out = wide.groupBy(*by, "n", "mean").agg(*sums)

@@ -196,3 +196,21 @@ def test_bracketed_quantiles_equal_exact_with_a_hot_group(spark):
         assert got[g].n == len(vs)
         for name, p in probs.items():
             assert getattr(got[g], name) == pytest.approx(float(np.quantile(vs, p)), rel=1e-12, abs=1e-12)
+
+
+def test_blocked_lags_equal_direct_sums(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    series = {}
+    for g in range(3):
+        its = np.sort(rng.choice(np.arange(1, 5000), size=300 + 100 * g, replace=False))  # gaps in iteration numbers
+        vals = rng.normal(size=len(its)).cumsum()
+        series[g] = vals
+        rows += [(g, int(i), float(v)) for i, v in zip(its, vals)]
+    df = spark.createDataFrame(rows, "g int, it int, v double")
+    got = {r.g: r for r in post_ops.lagged_autocovariances(df, ["g"], "it", "v", 7, block_rows=16).collect()}
+    for g, vals in series.items():
+        d = vals - vals.mean()
+        want = [float(np.dot(d[k:], d[: len(d) - k])) for k in range(8)]
+        assert got[g].n == len(vals)
+        assert np.allclose(got[g].acov, want, rtol=1e-9, atol=1e-9)
