@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.operators import extract
+from gurney.session import cut_lineage
 from gurney.sources.tables import read_table
 
 
@@ -16,8 +17,14 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str):
+    """Pages and their parsed table elements.
+
+    Several branches of a job read the elements (tables, rows, cells), and
+    Spark would run the Python parse once per branch; the elements are
+    therefore written once to the shared checkpoint folder and read from there.
+    """
     p = pages(spark, data_dir)
-    elements = extract.page_elements(p)
+    elements = cut_lineage(extract.page_elements(p))
     return p, elements
 
 
