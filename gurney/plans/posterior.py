@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gurney.functions import harmonic_cos, harmonic_sin, round_half_even
 from gurney.operators import diagnostics, model, posterior
 from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, model_input_panel
-from gurney.session import spread
+from gurney.session import cut_lineage, spread
 from gurney.sources.tables import read_table
 
 FAMILIES = ("alpha", "beta", "gamma", "tau", "phi")
@@ -116,10 +116,11 @@ def seasonal_mean_curve(spark: SparkSession, data_dir: str, run_id: int | None =
     )
 
 
-def ar1_residual_diagnostics(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+def ar1_residual_diagnostics(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                             base: DataFrame | None = None) -> DataFrame:
     """One-step fitted values from posterior means, residuals and standardised residuals."""
     params = mean_parameters(spark, data_dir, run_id)
-    panel = model.with_previous(model_input_panel(spark, data_dir))
+    panel = model.with_previous(base if base is not None else model_input_panel(spark, data_dir))
     t = F.col("t")
     mu = model.seasonal_mean("alpha", "beta", "gamma", t)
     mu_prev = model.seasonal_mean("alpha", "beta", "gamma", t - 1)
@@ -134,8 +135,9 @@ def ar1_residual_diagnostics(spark: SparkSession, data_dir: str, run_id: int | N
 
 def first_year_residuals(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Standardised residuals of each region's first 52 weeks, with the week's end date."""
-    res = ar1_residual_diagnostics(spark, data_dir, run_id).where(F.col("t").between(1, 52))
-    weeks = model_input_panel(spark, data_dir).select("region", "t", "week_end")
+    panel = _panel_once(spark, data_dir)
+    res = ar1_residual_diagnostics(spark, data_dir, run_id, panel).where(F.col("t").between(1, 52))
+    weeks = panel.select("region", "t", "week_end")
     return res.join(weeks, ["region", "t"]).select("region", "t", "week_end", "std_residual")
 
 
@@ -151,14 +153,24 @@ def residual_lowess(spark: SparkSession, data_dir: str, run_id: int | None = Non
     return diagnostics.lowess(res, "region", "t", "fitted", "std_residual")
 
 
-def _band_inputs(spark: SparkSession, data_dir: str, run_id):
+def _panel_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model panel, materialised once in the shared folder.
+
+    It is small (regions × weeks) but sits on the whole cleaning pipeline, and
+    band jobs read it from several branches.
+    """
+    return cut_lineage(model_input_panel(spark, data_dir))
+
+
+def _band_inputs(spark: SparkSession, data_dir: str, run_id, base: DataFrame | None = None):
     """Per-draw parameters and the panel side (each week's harmonics and previous value)."""
     d = posterior.pick_run(draws(spark, data_dir), run_id).select(
         "chain", "iteration", "node", "value", *posterior.parse_node("node")
     )
     per_draw = model.draw_parameters(d, region_index(spark, data_dir))
     t = F.col("t")
-    panel = model.with_previous(model_input_panel(spark, data_dir)).select(
+    base = base if base is not None else _panel_once(spark, data_dir)
+    panel = model.with_previous(base).select(
         "region", "t", "y_prev",
         harmonic_cos(t).alias("c1"), harmonic_sin(t).alias("s1"),
         harmonic_cos(t - 1).alias("c0"), harmonic_sin(t - 1).alias("s0"),
@@ -245,8 +257,8 @@ def _band_stats(per_draw: DataFrame, panel: DataFrame, approx: bool) -> DataFram
     return out.join(names, "_g").select("region", "t", "target", "mean", "q025", "q975")
 
 
-def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool) -> DataFrame:
-    per_draw, panel = _band_inputs(spark, data_dir, run_id)
+def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool, base: DataFrame | None = None) -> DataFrame:
+    per_draw, panel = _band_inputs(spark, data_dir, run_id, base)
     if not approx:
         return _band_stats(per_draw, panel, approx=False)
     # Regions with enough draws use the sketch; the rest are ranked exactly.
@@ -278,13 +290,13 @@ def write_band_tables(bands: DataFrame, path: str) -> None:
 
 def observed_vs_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Observed weekly rates beside the model's mean and 95% bands; flags weeks outside the band."""
-    bands = credible_bands(spark, data_dir, run_id)
+    panel = _panel_once(spark, data_dir)
+    bands = _bands(spark, data_dir, run_id, approx=False, base=panel)
     cols = []
     for tg in ("mu", "fullmod"):
         for stat in ("mean", "q025", "q975"):
             cols.append(F.first(F.when(F.col("target") == tg, F.col(stat)), ignorenulls=True).alias(f"{tg}_{stat}"))
     wide = bands.groupBy("region", "t").agg(*cols)
-    panel = model_input_panel(spark, data_dir)
     joined = panel.join(wide, ["region", "t"], "left")
     obs = F.col("value")
     outside = F.when(obs.isNull() | F.col("fullmod_q025").isNull() | F.col("fullmod_q975").isNull(), F.lit(None)).otherwise(
