@@ -25,6 +25,10 @@ from gurney.sources.tables import PAGES_SCHEMA, RAW_COUNTS_SCHEMA, read_table, t
 
 RESOLVED_COLUMNS = [c for c in cleaning.OBSERVATION_COLUMNS if c != "region"]
 
+#: Files per month partition of one micro-batch's log: a busy month is split
+#: over this many tasks instead of one, and a task does not open every month.
+LOG_FILES_PER_MONTH = 4
+
 RECORD_SCHEMA = (
     "page_id long, report_date date, record_no int, hospital string, ed string, ward string, total string, "
     "total_status string, surge string, delayed string, delayed_status string, over_24h string, over_24h_75plus string"
@@ -92,8 +96,11 @@ class ObservationUpdater:
         else:
             added = keys.count()
         before = self._rows_before(spark, batch_id)
+        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        salt = F.pmod(F.xxhash64("hospital", "date"), F.lit(LOG_FILES_PER_MONTH))
         (
             typed.withColumn("batch_id", F.lit(batch_id))
+            .repartition(n, "month", salt)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id").parquet(self.log_path)
         )
