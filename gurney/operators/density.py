@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gurney.session import spread
+from gurney.session import cut_lineage, spread
 
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
@@ -28,13 +28,19 @@ def kde(df: DataFrame, by: str, value: str, points: int, pad: str = "range", com
     with fewer than two distinct values are left out.
     """
     vals = df.where(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("v"))
-    stats = vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("v").alias("s"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.count_distinct("v").alias("k"),
+    # The only pass over the values: counts per distinct value, materialised
+    # once; every statistic below is computed from them.
+    counts = cut_lineage(vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c")))
+    first = counts.groupBy(by).agg(
+        F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("_mean"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("k"),
     )
+    spread_sq = counts.join(first.select(by, "_mean"), by).groupBy(by).agg(
+        F.sum(F.col("c") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss")
+    )
+    stats = first.join(spread_sq, by).withColumn(
+        "s", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    ).drop("_mean", "_ss")
     if common_norm:
         total = stats.agg(F.sum("n").alias("_total"))
         stats = stats.crossJoin(F.broadcast(total))
@@ -50,7 +56,6 @@ def kde(df: DataFrame, by: str, value: str, points: int, pad: str = "range", com
         start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"),
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
     ).withColumn("x", F.col("_start") + F.col("point") * F.col("_step"))
-    counts = vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c"))
     z = (F.col("x") - F.col("v")) / F.col("bw")
     kern = F.col("c") * F.exp(-0.5 * z * z)
     summed = grid.join(counts, by).groupBy(by, "point", "x", "n", "bw", *(["_total"] if common_norm else [])).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gurney.operators import density, timeseries
@@ -35,9 +35,9 @@ def daily_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of daily totals of each active hospital on 1,000 points."""
     obs = totals(spark, data_dir).where(F.col("total").isNotNull())
-    active = obs.groupBy("hospital").agg(F.sum("total").alias("_s")).where(F.col("_s") > 1).select("hospital")
-    vals = obs.join(active, "hospital", "left_semi").select("hospital", "total")
-    return density.kde(vals, "hospital", "total", 1000, pad="range")
+    # One row per hospital-day: a hospital's window is bounded by the calendar.
+    vals = obs.select("hospital", "total", F.sum("total").over(Window.partitionBy("hospital")).alias("_s"))
+    return density.kde(vals.where(F.col("_s") > 1).select("hospital", "total"), "hospital", "total", 1000, pad="range")
 
 
 def regional_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gurney.functions import parse_day, strip_space, weekday_index
@@ -120,12 +120,10 @@ def missing_total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hospital daily totals with region, weekday and an activity flag."""
     obs = totals(spark, data_dir)
-    active = (
-        obs.groupBy("hospital")
-        .agg((F.coalesce(F.sum("total"), F.lit(0)) > 1).alias("active"))
-    )
-    return obs.join(active, "hospital").select(
-        "hospital", "date", "region", "total", weekday_index("date").alias("weekday"), "active"
+    # One row per hospital-day: a hospital's window is bounded by the calendar.
+    active = F.coalesce(F.sum("total").over(Window.partitionBy("hospital")), F.lit(0)) > 1
+    return obs.select(
+        "hospital", "date", "region", "total", weekday_index("date").alias("weekday"), active.alias("active")
     )
 
 

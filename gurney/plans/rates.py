@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gurney.functions import region_label, round_half_even
 from gurney.operators import cleaning, reshape, rollups
 from gurney.plans.observations import TYPED_RECORDS_SQL, totals
-from gurney.session import small
+from gurney.session import cut_lineage, small
 from gurney.sources.tables import read_table
 
 
@@ -56,12 +56,15 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seen date for every seen region, NULL where a region reported nothing."""
-    return reshape.complete_panel(daily_rates(spark, data_dir), "region", "date").select("region", "date", "value")
+    # One row per region-day, read by three branches: materialised once.
+    daily = cut_lineage(daily_rates(spark, data_dir))
+    return reshape.complete_panel(daily, "region", "date").select("region", "date", "value")
 
 
 def model_input_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete region-by-week panel with a 1-based week index and completeness flag."""
-    return reshape.weekly_panel(weekly_rates(spark, data_dir))
+    # One row per region-week, read by three branches: materialised once.
+    return reshape.weekly_panel(cut_lineage(weekly_rates(spark, data_dir)))
 
 
 def weekly_wide(weekly: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def write_weekly_wide(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def weekly_panel_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the wide export back to long form, keeping empty cells."""
-    wide = weekly_wide(weekly_rates(spark, data_dir))
+    wide = weekly_wide(cut_lineage(weekly_rates(spark, data_dir)))
     long = reshape.to_long(wide, ["region"], "week", "value")
     return long.select("region", F.to_date("week").alias("week_end"), "value")
 
