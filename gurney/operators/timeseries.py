@@ -7,7 +7,6 @@ vectors (and, for the spectrum, one series at a time) reach Python.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gurney.operators import density, timeseries
 from gurney.plans.observations import TYPED_RECORDS_SQL, totals
-from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, daily_rates, model_input_panel
+from gurney.plans.rates import RATES_SQL, daily_rates, model_input_panel
 
 
 def weekly_autocorrelation(spark: SparkSession, data_dir: str, nlags: int = 24) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gurney.functions import harmonic_cos, harmonic_sin, round_half_even
 from gurney.operators import diagnostics, model, posterior
-from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, RATES_SQL, model_input_panel
+from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, model_input_panel
 from gurney.session import cut_lineage, spread
 from gurney.sources.tables import read_table
 

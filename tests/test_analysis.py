@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gurney.operators import timeseries
 from gurney.plans import analysis, rates

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from gurney.plans import pages as jobs
-from tests.test_pages import RECORDS, _render, page, record_row, section
+from tests.test_pages import RECORDS, _render, page, section
 
 
 @pytest.fixture(scope="module")
