@@ -33,20 +33,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a fresh folder is
-    made and registered as the checkpoint folder; on a cluster the setting is
+    The setting is static, so it is read, never set. When it is absent and
+    Spark runs in local mode, a fresh folder is made and registered with the
+    SparkContext as its checkpoint folder; on a cluster the setting is
     required, because a machine-local folder would not survive an executor loss.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(str(path))
         return str(path).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="gurney-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="gurney-"))
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
