@@ -222,9 +222,10 @@ def width_records(cell_rows: DataFrame, widths=("10", "30", "50"), min_kept: int
     )
     rec = rows.where(qualifies).select("page_id", "table_no", "row_no", first["text"].alias("hospital"), kept.alias("k"))
     rec = rec.where(F.size("k") >= min_kept)
-    out = [F.col("k")[i]["text"].alias(name) for i, name in enumerate(["ed", "ward", "total", "surge", "delayed"])]
+    # ``get`` gives NULL past the end: a row may keep as few as three cells.
+    out = [F.get(F.col("k"), i)["text"].alias(name) for i, name in enumerate(["ed", "ward", "total", "surge", "delayed"])]
     stat = {
-        name: F.when(F.size("k") > i, status_from_classes(F.col("k")[i]["classes"])).alias(f"{name}_status")
+        name: F.when(F.size("k") > i, status_from_classes(F.get(F.col("k"), i)["classes"])).alias(f"{name}_status")
         for i, name in [(2, "total"), (3, "surge"), (4, "delayed")]
     }
     return rec.select(

@@ -58,7 +58,7 @@ def vertices(features: DataFrame) -> DataFrame:
     pts = rings.select("feature_name", "polygon_no", "ring_no", F.posexplode("pts").alias("vertex_no", "pt"))
     return pts.select(
         "feature_name", "polygon_no", "ring_no", "vertex_no",
-        F.col("pt")[0].alias("lon"), F.col("pt")[1].alias("lat"),
+        F.get(F.col("pt"), 0).alias("lon"), F.get(F.col("pt"), 1).alias("lat"),
     )
 
 

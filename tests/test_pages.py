@@ -152,3 +152,13 @@ def test_plain_parser_needs_all_eleven_cells(spark):
     mains = extract.main_tables(pages, elements)
     recs = extract.offset_records(extract.main_table_cells(extract.cells(elements), mains), colours=False).collect()
     assert [r.hospital for r in recs] == ["Alpha Hospital"]
+
+
+def test_width_records_with_three_kept_cells(spark):
+    row = ('<tr><td colspan="8">Alpha Hospital</td><td></td><td width="10">1</td><td width="10">2</td>'
+           '<td width="30" class="red">3</td><td></td><td></td></tr>')
+    pages = _pages_df(spark, [(1, dt.date(2024, 1, 1), page([section("North"), row]))])
+    recs = extract.width_records(extract.cells(extract.page_elements(pages))).collect()
+    assert [(r.ed, r.ward, r.total, r.total_status, r.surge, r.surge_status, r.delayed) for r in recs] == [
+        ("1", "2", "3", "red", None, None, None)
+    ]
