@@ -47,7 +47,8 @@ def alpha_map_layer(spark: SparkSession, data_dir: str, run_id: int | None = Non
     mapped = alpha.join(F.broadcast(maps), "region").select(F.col("map_name").alias("feature_name"), "region", "alpha")
     shapes = read_table(spark, data_dir, "region_shapes").select("feature_name")
     layer = shapes.join(mapped, "feature_name", "left")
-    rng = mapped.agg(F.min("alpha").alias("_lo"), F.max("alpha").alias("_hi"))
+    # The scale spans the alphas that reach a shape (one-row aggregate).
+    rng = layer.agg(F.min("alpha").alias("_lo"), F.max("alpha").alias("_hi"))
     layer = layer.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(unmapped))
     scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("alpha") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     label = region_label("feature_name", "alpha", 2)
@@ -89,7 +90,7 @@ WITH p AS ({PARAMETER_TABLES_SQL}),
 a AS (SELECT region, mean AS alpha FROM p WHERE parameter = 'alpha' AND region IS NOT NULL
         AND run_id = (SELECT min(run_id) FROM sampler_draws)),
 m AS (SELECT mr.map_name AS feature_name, a.region, a.alpha FROM a JOIN map_regions mr USING (region)),
-rng AS (SELECT min(alpha) AS lo, max(alpha) AS hi FROM m)
+rng AS (SELECT min(m.alpha) AS lo, max(m.alpha) AS hi FROM region_shapes s JOIN m USING (feature_name))
 SELECT s.feature_name, m.region, m.alpha,
        CASE WHEN rng.hi > rng.lo THEN (m.alpha - rng.lo) / (rng.hi - rng.lo) END AS scaled,
        CASE WHEN m.alpha IS NOT NULL THEN s.feature_name || ': ' || printf('%.2f', round_even(m.alpha, 2)) END AS label
