@@ -37,3 +37,26 @@ def test_unpivot_round_trip_equals_panel(spark, mid_dir):
     panel = rates.model_input_panel(spark, mid_dir).select("region", "week_end", "value")
     assert back.exceptAll(panel).count() == 0
     assert panel.exceptAll(back).count() == 0
+
+
+def test_dated_lookup_switches_on_the_changeover_day(spark):
+    import datetime as dt
+
+    from gurney.operators import cleaning
+
+    sites = spark.createDataFrame(
+        [("Alpha Hospital", "West", dt.date(2023, 1, 1), dt.date(2024, 2, 1)),
+         ("Alpha Hospital", "North", dt.date(2024, 2, 1), None),
+         ("Alpha Hospital", "North", dt.date(2024, 2, 1), None),  # a copied row
+         ("Beta Infirmary", "West", dt.date(2023, 1, 1), None)],
+        "site string, region string, valid_from date, valid_to date",
+    )
+    obs = spark.createDataFrame(
+        [("Alpha Hospital", dt.date(2024, 1, 31), 3), ("Alpha Hospital", dt.date(2024, 2, 1), 4),
+         ("Gamma Clinic", dt.date(2024, 2, 1), 5), ("Beta Infirmary", dt.date(2022, 12, 31), 1)],
+        "hospital string, date date, total long",
+    )
+    got = sorted((r.hospital, r.date, r.region) for r in cleaning.assign_region_at(obs, sites).collect())
+    assert got == [("Alpha Hospital", dt.date(2024, 1, 31), "West"), ("Alpha Hospital", dt.date(2024, 2, 1), "North")]
+    current = {r.hospital: r.region for r in cleaning.assign_region(obs, sites).collect()}
+    assert current == {"Alpha Hospital": "North", "Gamma Clinic": None, "Beta Infirmary": "West"}
