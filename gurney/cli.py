@@ -41,6 +41,7 @@ JOBS = {
     "colour_transitions": thresholds.colour_transitions,
     "exact_boundaries": thresholds.exact_boundaries,
     "threshold_distribution": thresholds.threshold_distribution,
+    "threshold_checks": thresholds.threshold_checks,
     "posterior_summary": posterior.posterior_summary,
     "approx_posterior_quantiles": posterior.approx_posterior_quantiles,
     "gelman_rubin": posterior.gelman_rubin,

@@ -112,3 +112,39 @@ EXACT_BOUNDARIES_SQL = f"""WITH {TRANSITIONS_SQL}
 SELECT hospital, from_date, from_status || '→' || to_status AS boundary_type,
        from_value::BIGINT AS below_threshold, to_value::BIGINT AS at_threshold, true AS proven
 FROM transitions WHERE difference = 1 AND NOT hospital LIKE '% Total'"""
+
+
+def threshold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred thresholds beside the exactly proven boundaries of each hospital.
+
+    ``exact_amber`` and ``exact_red`` are the totals at which a green→amber or
+    amber→red change was seen between totals one apart; a threshold is
+    consistent when every such boundary equals it (NULL when either side is
+    missing). ``n_reversed`` counts exact changes to a lower colour, which a
+    clean feed never shows.
+    """
+    th = hospital_thresholds(spark, data_dir)
+    ex = exact_boundaries(spark, data_dir)
+    kind = F.col("boundary_type")
+    at = F.col("at_threshold").cast("double")
+    per = ex.groupBy("hospital").agg(
+        F.min(F.when(kind == "green→amber", at)).alias("exact_amber"),
+        F.max(F.when(kind == "green→amber", at)).alias("_amber_hi"),
+        F.min(F.when(kind == "amber→red", at)).alias("exact_red"),
+        F.max(F.when(kind == "amber→red", at)).alias("_red_hi"),
+        F.count(F.lit(1)).alias("n_exact"),
+        F.count_if(kind.isin("amber→green", "red→amber", "red→green")).alias("n_reversed"),
+    )
+    joined = th.join(per, "hospital", "left")
+
+    def consistent(threshold: str, low: str, high: str):
+        both = F.col(threshold).isNotNull() & F.col(low).isNotNull()
+        return F.when(both, (F.col(low) == F.col(high)) & (F.col(threshold) == F.col(low)))
+
+    return joined.select(
+        "hospital",
+        "amber_threshold", "exact_amber", consistent("amber_threshold", "exact_amber", "_amber_hi").alias("amber_consistent"),
+        "red_threshold", "exact_red", consistent("red_threshold", "exact_red", "_red_hi").alias("red_consistent"),
+        F.coalesce("n_exact", F.lit(0)).cast("bigint").alias("n_exact"),
+        F.coalesce("n_reversed", F.lit(0)).cast("bigint").alias("n_reversed"),
+    )

@@ -66,3 +66,20 @@ def test_transitions_follow_value_order_and_keep_none(spark):
     ]
     exact = th.exact_boundaries(th.status_transitions(df)).collect()
     assert [(r.boundary_type, r.below_threshold, r.at_threshold, r.proven) for r in exact] == [("green→amber", 5, 6, True)]
+
+
+def test_threshold_checks_compare_inferred_and_exact(spark, mid_dir):
+    got = {r.hospital: r for r in plans.threshold_checks(spark, mid_dir).collect()}
+    th = {r.hospital: r for r in plans.hospital_thresholds(spark, mid_dir).collect()}
+    ex = plans.exact_boundaries(spark, mid_dir).collect()
+    assert set(got) == set(th)
+    for h, r in got.items():
+        mine = [e for e in ex if e.hospital == h]
+        amber = sorted({float(e.at_threshold) for e in mine if e.boundary_type == "green→amber"})
+        reversed_ = sum(e.boundary_type in ("amber→green", "red→amber", "red→green") for e in mine)
+        assert r.n_exact == len(mine) and r.n_reversed == reversed_
+        assert r.exact_amber == (amber[0] if amber else None)
+        if amber and th[h].amber_threshold is not None:
+            assert r.amber_consistent == (len(amber) == 1 and amber[0] == th[h].amber_threshold)
+        else:
+            assert r.amber_consistent is None
