@@ -73,7 +73,7 @@ def first_rows(df: DataFrame, n: int, order, by=None) -> DataFrame:
 
 def stamp(df: DataFrame, run_time: dt.datetime, report_date: dt.date | None = None) -> DataFrame:
     """Add the ingest time (and, when given, the report date) as literal columns."""
-    out = df.withColumn("ingested_at", F.lit(run_time).cast("timestamp_ntz"))
+    out = df.withColumn("ingested_at", F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"))
     if report_date is not None:
         out = out.withColumn("report_date", F.lit(report_date).cast("date"))
     return out

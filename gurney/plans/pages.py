@@ -109,7 +109,7 @@ def plain_report_extract(spark: SparkSession, data_dir: str, run_time: dt.dateti
     recs = extract.offset_records(main_cells, colours=False)
     return recs.join(p.select("page_id", "report_date"), "page_id").select(
         "page_id", "record_no", "report_date", "hospital", "ed", "ward", "total", "surge", "delayed",
-        "over_24h", "over_24h_75plus", F.lit(run_time).cast("timestamp_ntz").alias("ingested_at"),
+        "over_24h", "over_24h_75plus", F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("ingested_at"),
     )
 
 
