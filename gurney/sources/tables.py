@@ -148,3 +148,25 @@ def read_geojson(spark: SparkSession, paths, name_property: str) -> DataFrame:
         F.col("f.geometry.type").alias("geometry_type"),
         F.col("f.geometry.coordinates").alias("coordinates"),
     )
+
+
+def read_html_pages(spark: SparkSession, path: str, glob: str = "*.html",
+                    date_pattern: str = r"(\d{4}-\d{2}-\d{2})", date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Saved bulletin files as ``report_pages`` rows: page id, report date and HTML.
+
+    Files are read with the ``binaryFile`` source (recursively, filtered by
+    ``glob``); the report date is taken from the file path by
+    ``date_pattern`` and ``date_format``; the page id is a stable hash of the
+    path, so refetching the same file keeps its id. Text is decoded as UTF-8.
+    """
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    )
+    day = F.regexp_extract(F.col("path"), date_pattern, 1)
+    return files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.try_to_date(F.when(day != "", day), date_format).alias("report_date"),
+        F.decode(F.col("content"), "UTF-8").alias("html"),
+    )

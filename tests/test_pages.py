@@ -162,3 +162,27 @@ def test_width_records_with_three_kept_cells(spark):
     assert [(r.ed, r.ward, r.total, r.total_status, r.surge, r.surge_status, r.delayed) for r in recs] == [
         ("1", "2", "3", "red", None, None, None)
     ]
+
+
+def test_saved_html_files_read_back_as_pages(spark):
+    import os
+    import tempfile
+
+    from gurney.sources.tables import read_html_pages
+
+    folder = tempfile.mkdtemp(prefix="gurney-html-")
+    os.makedirs(os.path.join(folder, "2024"))
+    want = {"2024-03-01": _render(RECORDS), "2024-03-02": "<html><p>notice</p></html>"}
+    for day, html in want.items():
+        with open(os.path.join(folder, "2024", f"bulletin-{day}.html"), "w", encoding="utf-8") as fh:
+            fh.write(html)
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not a page")
+    pages = read_html_pages(spark, folder).collect()
+    assert {r.report_date.isoformat(): r.html for r in pages} == want
+    assert len({r.page_id for r in pages}) == 2
+    recs = extract.offset_records(extract.main_table_cells(
+        extract.cells(extract.page_elements(read_html_pages(spark, folder))),
+        extract.main_tables(read_html_pages(spark, folder), extract.page_elements(read_html_pages(spark, folder))),
+    )).collect()
+    assert sorted(r.hospital for r in recs) == sorted(rec[1] for rec in RECORDS)
