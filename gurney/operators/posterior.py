@@ -93,7 +93,8 @@ def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool
     return picked.select(*by, "n", *(["mean"] if with_mean else []), *out)
 
 
-def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: int = APPROX_ACCURACY,
+                        with_mean: bool = False) -> DataFrame:
     """Exact quantiles (linear interpolation at (n - 1)·p) that never rank a whole large group.
 
     One pipeline for all probabilities, safe when a group holds most of the rows:
@@ -107,16 +108,20 @@ def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: in
          4/accuracy of a large group), give the order statistics around each
          position.
     A bracket that misses its position raises an error rather than return a
-    wrong value. NULL values are ignored. Returns ``by``, ``n`` and one column
+    wrong value. NULL values are ignored, and a group of only NULLs keeps a
+    row with n = 0. Returns ``by``, ``n``, optionally ``mean``, and one column
     per probability.
     """
     by = list(by)
     names = list(probs)
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    keys = df.select(*by, F.col(value).cast("double").alias("_v"))
+    vals = keys.where(F.col("_v").isNotNull())
     widened = []
     for p in probs.values():
         widened += [max(float(p) - 2.0 / accuracy, 0.0), min(float(p) + 2.0 / accuracy, 1.0)]
-    stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", widened, accuracy).alias("_b"))
+    stats = keys.groupBy(*by).agg(
+        F.count("_v").alias("n"), F.avg("_v").alias("mean"), F.percentile_approx("_v", widened, accuracy).alias("_b")
+    )
     big = F.col("n") >= 2 * accuracy
     inf = float("inf")
     bounds = stats.select(
@@ -147,7 +152,8 @@ def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: in
         F.col("_a") + F.col("_f") * (F.col("_c") - F.col("_a"))
     )
     wide = got.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, q)).alias(name) for i, name in enumerate(names)])
-    return stats.select(*by, "n").join(wide, by, "left").select(*by, "n", *names)
+    extra = ["mean"] if with_mean else []
+    return stats.select(*by, "n", *extra).join(wide, by, "left").select(*by, "n", *extra, *names)
 
 
 def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False,

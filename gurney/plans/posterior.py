@@ -253,6 +253,7 @@ def _band_stats(per_draw: DataFrame, panel: DataFrame, approx: bool) -> DataFram
             F.avg("v").alias("mean"), F.percentile_approx("v", list(probs.values()), posterior.APPROX_ACCURACY).alias("_q")
         ).select("_g", "mean", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
     else:
+        # Draw-count groups, one ranking pass (the product is expensive to re-evaluate).
         out = posterior.exact_quantiles(stacked, ["_g"], "v", probs, with_mean=True, counts=counts.select("_g", "n"))
     return out.join(names, "_g").select("region", "t", "target", "mean", "q025", "q975")
 
