@@ -110,7 +110,7 @@ class ObservationUpdater:
         )
         report.write.mode("overwrite").parquet(f"{self.out_dir}/report/batch_id={batch_id}")
         if self.rates:
-            self._refresh_rates(spark, months)
+            self._refresh_rates(spark, typed, months)
         if self.thresholds:
             self._refresh_thresholds(spark, typed, months, batch_id)
         typed.unpersist()
@@ -122,12 +122,19 @@ class ObservationUpdater:
         prev = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max_by("rows_after", "batch_id")).first()[0]
         return int(prev or 0)
 
-    def _refresh_rates(self, spark: SparkSession, months) -> None:
-        """Recompute the daily rates of the months this batch touched, reading only those months."""
-        resolved = read_store(spark, self.log_path, months)
+    def _refresh_rates(self, spark: SparkSession, typed: DataFrame, months) -> None:
+        """Recompute the daily rates of the dates this batch touched; other dates are not rewritten.
+
+        The store is read in the touched months only (partition pruning) and
+        restricted to the touched dates; the rates table is partitioned by day,
+        so a dynamic overwrite replaces exactly those days.
+        """
+        # The batch's distinct report days: bounded by the calendar.
+        days = F.broadcast(typed.select("date").distinct())
+        resolved = read_store(spark, self.log_path, months).join(days, "date", "left_semi")
         obs = cleaning.assign_region(resolved, self.site_regions)
-        daily = rollups.daily_rollup(obs, self.population).withColumn("month", _month())
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
+        daily = rollups.daily_rollup(obs, self.population)
+        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
             f"{self.out_dir}/daily_rates"
         )
 
