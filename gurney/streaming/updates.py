@@ -174,8 +174,8 @@ class ObservationUpdater:
         fresh.write.mode("overwrite").parquet(f"{th_path}/batch_id={batch_id}")
 
     @staticmethod
-    def _state_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
-        """The state folder of the latest micro-batch before ``batch_id``, if any."""
+    def _state_before(spark: SparkSession, path: str, batch_id: int | None) -> str | None:
+        """The state folder of the latest micro-batch before ``batch_id`` (any batch when None)."""
         fs, p = store._fs(spark, path)
         if not fs.exists(p):
             return None
@@ -184,7 +184,7 @@ class ObservationUpdater:
             name = st.getPath().getName()
             if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 k = int(name[len("batch_id="):])
-                if k < batch_id:
+                if batch_id is None or k < batch_id:
                     ids.append(k)
         return f"{path}/batch_id={max(ids)}" if ids else None
 
@@ -267,7 +267,7 @@ def streaming_daily_rates(spark: SparkSession, data_dir: str, out_dir: str | Non
 def streaming_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hospital thresholds maintained per micro-batch for the hospitals it touches."""
     out = run_observation_stream(spark, data_dir, out_dir, thresholds=True)
-    cur = ObservationUpdater._state_before(spark, f"{out}/thresholds", 1 << 62)
+    cur = ObservationUpdater._state_before(spark, f"{out}/thresholds", None)
     if cur is None:
         return thresholds_from_observations(spark.createDataFrame([], "hospital string, total long, total_status string"))
     return spark.read.parquet(cur)

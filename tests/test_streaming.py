@@ -48,7 +48,7 @@ def test_store_and_derived_tables_equal_batch_after_restarts(spark, small_dir, s
     _same(updates.store_view(spark, small_dir, out), observations.clean_observations(spark, small_dir))
     got_rates = spark.read.parquet(os.path.join(out, "daily_rates")).select("region", "date", "value")
     _same(got_rates, rates.daily_rates(spark, small_dir))
-    got_th = spark.read.parquet(updates.ObservationUpdater._state_before(spark, os.path.join(out, "thresholds"), 1 << 62))
+    got_th = spark.read.parquet(updates.ObservationUpdater._state_before(spark, os.path.join(out, "thresholds"), None))
     _same(got_th, thresholds.hospital_thresholds(spark, small_dir))
     reports = updates.batch_reports(spark, out).orderBy("batch_id").collect()
     assert len(reports) == 3
