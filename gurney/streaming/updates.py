@@ -47,11 +47,13 @@ def _month(date_col: str = "date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
-def read_store(spark: SparkSession, log_path: str, months=None, exclude_batch: int | None = None) -> DataFrame:
+def read_store(spark: SparkSession, log_path: str, months=None, exclude_batch: int | None = None,
+               days=None) -> DataFrame:
     """Resolved store rows: one per hospital and date (no region).
 
     ``months`` limits the read to those month partitions of the log (partition
-    pruning); ``exclude_batch`` leaves one micro-batch's rows out.
+    pruning); ``days`` to those dates (files are sorted by date, so row-group
+    statistics skip the rest); ``exclude_batch`` leaves one micro-batch out.
     """
     if not store.exists(spark, log_path):
         schema = cleaning.type_records(spark.createDataFrame([], RAW_COUNTS_SCHEMA)).schema
@@ -61,6 +63,8 @@ def read_store(spark: SparkSession, log_path: str, months=None, exclude_batch: i
         log = log.where(F.col("month").isin(*months))
     if exclude_batch is not None:
         log = log.where(F.col("batch_id") != exclude_batch)
+    if days is not None:
+        log = log.where(F.col("date").isin(*days))
     return cleaning.latest_per_key(log.select(*RESOLVED_COLUMNS)).select(*RESOLVED_COLUMNS)
 
 
@@ -101,6 +105,7 @@ class ObservationUpdater:
         (
             typed.withColumn("batch_id", F.lit(batch_id))
             .repartition(n, "month", salt)
+            .sortWithinPartitions("date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id").parquet(self.log_path)
         )
@@ -129,14 +134,17 @@ class ObservationUpdater:
         restricted to the touched dates; the rates table is partitioned by day,
         so a dynamic overwrite replaces exactly those days.
         """
-        # The batch's distinct report days: bounded by the calendar.
-        days = F.broadcast(typed.select("date").distinct())
-        resolved = read_store(spark, self.log_path, months).join(days, "date", "left_semi")
+        # The batch's distinct report days (bounded by the calendar), as a
+        # filter Parquet can check against each row group's date range.
+        days = [r[0] for r in typed.select("date").distinct().collect()]
+        resolved = read_store(spark, self.log_path, months, days=days)
         obs = cleaning.assign_region(resolved, self.site_regions)
         daily = rollups.daily_rollup(obs, self.population)
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-            f"{self.out_dir}/daily_rates"
-        )
+        # One row per region and day: each day's rows go to one task and one file.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        daily.repartition(n, "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "date"
+        ).parquet(f"{self.out_dir}/daily_rates")
 
     def _refresh_thresholds(self, spark: SparkSession, typed: DataFrame, months, batch_id: int) -> None:
         """Update per-hospital colour histograms by this batch's changes, then its hospitals' thresholds.
