@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gurney.operators import posterior, seasonal_ar1
 from gurney.plans.posterior import region_index
-from gurney.plans.rates import model_input_panel
+from gurney.plans.rates import MODEL_INPUT_PANEL_SQL, model_input_panel
 
 CHAINS = 4
 DRAWS_PER_CHAIN = 5000
@@ -55,3 +55,10 @@ def seasonal_ar1_fit(spark: SparkSession, data_dir: str, chains: int = CHAINS,
 def write_fit_tables(fit: DataFrame, path: str) -> None:
     """One table per parameter family."""
     fit.write.mode("overwrite").partitionBy("parameter").parquet(path)
+
+
+MODEL_GAP_REGIONS_SQL = (
+    MODEL_INPUT_PANEL_SQL.replace("WITH ", "WITH panel AS (WITH ", 1)
+    + ")\nSELECT region, count(*) FILTER (WHERE value IS NULL) AS n_missing_weeks FROM panel\n"
+    "GROUP BY region HAVING count(*) FILTER (WHERE value IS NULL) > 0 OR NOT bool_and(complete)"
+)

@@ -106,3 +106,10 @@ def test_draw_table_layout(fitted, spark):
     _, summ = fitted
     assert {n.split("[")[0] for n in summ} == {"alpha", "beta", "gamma", "tau", "phi"}
     assert all(r.n == 8000 for r in summ.values())
+
+
+def test_gap_regions_match_sql(spark, mid_dir):
+    from gurney.plans import model as model_jobs
+    from tests.oracle import assert_same, duck
+
+    assert_same(model_jobs.regions_left_out(spark, mid_dir), duck(mid_dir), model_jobs.MODEL_GAP_REGIONS_SQL)

@@ -16,6 +16,7 @@ CASES = [
     (rates.daily_complete_panel, rates.DAILY_COMPLETE_PANEL_SQL),
     (rates.model_input_panel, rates.MODEL_INPUT_PANEL_SQL),
     (rates.dashboard_region_labels, rates.DASHBOARD_REGION_LABELS_SQL),
+    (rates.weekly_panel_unpivot, rates.WEEKLY_PANEL_UNPIVOT_SQL),
 ]
 
 
