@@ -148,3 +148,24 @@ def threshold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_exact", F.lit(0)).cast("bigint").alias("n_exact"),
         F.coalesce("n_reversed", F.lit(0)).cast("bigint").alias("n_reversed"),
     )
+
+THRESHOLD_CHECKS_SQL = f"""
+WITH th AS ({HOSPITAL_THRESHOLDS_SQL}),
+ex AS ({EXACT_BOUNDARIES_SQL}),
+per AS (
+  SELECT hospital,
+         min(at_threshold::DOUBLE) FILTER (WHERE boundary_type = 'green→amber') AS exact_amber,
+         max(at_threshold::DOUBLE) FILTER (WHERE boundary_type = 'green→amber') AS amber_hi,
+         min(at_threshold::DOUBLE) FILTER (WHERE boundary_type = 'amber→red') AS exact_red,
+         max(at_threshold::DOUBLE) FILTER (WHERE boundary_type = 'amber→red') AS red_hi,
+         count(*) AS n_exact,
+         count(*) FILTER (WHERE boundary_type IN ('amber→green', 'red→amber', 'red→green')) AS n_reversed
+  FROM ex GROUP BY hospital)
+SELECT th.hospital, th.amber_threshold, per.exact_amber,
+       CASE WHEN th.amber_threshold IS NOT NULL AND per.exact_amber IS NOT NULL
+            THEN per.exact_amber = per.amber_hi AND th.amber_threshold = per.exact_amber END AS amber_consistent,
+       th.red_threshold, per.exact_red,
+       CASE WHEN th.red_threshold IS NOT NULL AND per.exact_red IS NOT NULL
+            THEN per.exact_red = per.red_hi AND th.red_threshold = per.exact_red END AS red_consistent,
+       coalesce(per.n_exact, 0) AS n_exact, coalesce(per.n_reversed, 0) AS n_reversed
+FROM th LEFT JOIN per USING (hospital)"""

@@ -15,6 +15,7 @@ CASES = [
     (plans.threshold_distribution, plans.THRESHOLD_DISTRIBUTION_SQL),
     (plans.colour_transitions, plans.COLOUR_TRANSITIONS_SQL),
     (plans.exact_boundaries, plans.EXACT_BOUNDARIES_SQL),
+    (plans.threshold_checks, plans.THRESHOLD_CHECKS_SQL),
 ]
 
 
