@@ -156,6 +156,11 @@ def phi_posterior(stats: DataFrame, points: int = GRID_POINTS):
     for rnd in range(2):
         grid = _grid(spark, lo, hi, points)
         totals = evaluate_grid(stats, grid).groupBy("g", "phi").agg(F.sum("loglik").alias("ll")).orderBy("g").collect()
+        if not totals:
+            # No series: the posterior of phi is its uniform prior.
+            step = (hi - lo) / points
+            phis = lo + (np.arange(points) + 0.5) * step
+            return grid, phis, np.full(points, 1.0 / points)
         ll = np.array([r.ll for r in totals], dtype=float)
         phis = np.array([r.phi for r in totals], dtype=float)
         w = np.exp(ll - np.max(ll))

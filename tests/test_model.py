@@ -113,3 +113,12 @@ def test_gap_regions_match_sql(spark, mid_dir):
     from tests.oracle import assert_same, duck
 
     assert_same(model_jobs.regions_left_out(spark, mid_dir), duck(mid_dir), model_jobs.MODEL_GAP_REGIONS_SQL)
+
+
+def test_without_complete_series_phi_keeps_its_prior(spark):
+    panel = spark.createDataFrame([], "series string, t int, value double")
+    index = spark.createDataFrame([], "series string, idx int")
+    draws = seasonal_ar1.fit_panel(panel, index, chains=2, per_chain=2000, seed=1)
+    summ = {r.node: r for r in posterior.summarize(draws, by=("node",), bounded_groups=True).collect()}
+    assert set(summ) == {"phi"}
+    assert abs(summ["phi"].mean) < 0.05 and summ["phi"].q025 < -0.9 and summ["phi"].q975 > 0.9
