@@ -160,8 +160,7 @@ SELECT m.region, map_name, label_lat, label_lon, mean_rate,
 FROM m JOIN map_regions mr ON mr.region = m.region
 WHERE label_lat IS NOT NULL AND label_lon IS NOT NULL"""
 
-WEEKLY_PANEL_UNPIVOT_SQL = MODEL_INPUT_PANEL_SQL.replace(
-    "SELECT grid.region, CAST((grid.week_end - grid.lo) / 7 + 1 AS INTEGER) AS t, grid.week_end, weekly.value,\n"
-    "       count(weekly.value) OVER (PARTITION BY grid.region) = count(*) OVER (PARTITION BY grid.region) AS complete",
-    "SELECT grid.region, grid.week_end, weekly.value",
-)
+WEEKLY_PANEL_UNPIVOT_SQL = f"""WITH {RATES_SQL}
+SELECT r.region, w.week_end, weekly.value
+FROM (SELECT DISTINCT region FROM weekly) r CROSS JOIN (SELECT DISTINCT week_end FROM weekly) w
+LEFT JOIN weekly ON weekly.region = r.region AND weekly.week_end = w.week_end"""

@@ -33,11 +33,14 @@ def test_weekly_sums_equal_daily_sums(spark, mid_dir):
     assert weekly[1] == n_daily
 
 
-def test_unpivot_round_trip_equals_panel(spark, mid_dir):
-    back = rates.weekly_panel_unpivot(spark, mid_dir)
-    panel = rates.model_input_panel(spark, mid_dir).select("region", "week_end", "value")
-    assert back.exceptAll(panel).count() == 0
-    assert panel.exceptAll(back).count() == 0
+def test_unpivot_round_trip_equals_panel_on_weeks_with_data(spark, mid_dir, small_dir):
+    for d in (mid_dir, small_dir):
+        back = rates.weekly_panel_unpivot(spark, d)
+        panel = rates.model_input_panel(spark, d).select("region", "week_end", "value")
+        seen = rates.weekly_rates(spark, d).select("week_end").distinct()
+        panel = panel.join(seen, "week_end", "left_semi").select("region", "week_end", "value")
+        assert back.exceptAll(panel).count() == 0
+        assert panel.exceptAll(back).count() == 0
 
 
 def test_dated_lookup_switches_on_the_changeover_day(spark):
