@@ -40,6 +40,8 @@ BAND_ROWS = 4
 MISS = 1e-12
 BITMAP_WORDS = 16
 TILE_SETS = 2048
+#: Bits of the filter that keeps most texts without a family out of the second reading.
+FILTER_BITS = 1 << 26
 
 
 def band_count(threshold: float) -> int:
@@ -74,6 +76,11 @@ def shingle_sets(chunk: T.Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), counts
 
 
+def set_keys(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One key per set, whatever the order of its members."""
+    return T.mix(T.row_sums(T.mix(grams).view(np.int64), counts).view(np.uint64) + counts.astype(np.uint64)).view(np.int64)
+
+
 def _sketches(grams: np.ndarray, counts: np.ndarray, bands: int) -> np.ndarray:
     """One key per text and band; all texts must have shingles."""
     short = (grams >> np.uint64(32)).astype(np.uint32)
@@ -99,13 +106,12 @@ def describe_sets(docs: DataFrame, size: int, threshold: float, id_column: str =
             for chunk in T.chunks(batch.column(2)):
                 grams, counts = shingle_sets(chunk, size)
                 full = np.flatnonzero(counts)
-                set_key = T.mix(T.row_sums(T.mix(grams).view(np.int64), counts).view(np.uint64) + counts.astype(np.uint64))
                 keys = _sketches(grams, counts[full], bands) if len(full) else np.zeros((0, bands), np.uint64)
                 offsets = np.concatenate(([0], np.cumsum((counts > 0) * bands))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     *batch.slice(chunk.first, chunk.last - chunk.first).columns[:2],
                     pa.array(counts),
-                    pa.array(set_key.view(np.int64)),
+                    pa.array(set_keys(grams, counts)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                 ], ["id", "text_key", "n_shingles", "set_key", "bands"])
 
@@ -181,29 +187,46 @@ def link_tiles(keys: np.ndarray, grams: list[np.ndarray], sides: np.ndarray, own
     return links
 
 
-def similar_sets(docs: DataFrame, described: DataFrame, size: int, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
-    """``node, component`` over set keys: classes connected by links of at least ``percent``."""
-    spark = docs.sparkSession
-    sets = described.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
-    sets = stage(sets, "shingle-sets")
-    members = _families(sets.select("set_key", "bands")).withColumnRenamed("node", "set_key").join(sets.drop("bands"), "set_key")
-    members = stage(members, "families")
-    wanted = members.select("id", "set_key").join(_tiles(members, percent / 100, tile_sets), "set_key")
-    texts = docs.select(F.col(docs.columns[0]).cast("long").alias("doc"), F.col(docs.columns[1]).alias("text"))
-    texts = texts.join(wanted, F.col("doc").eqNullSafe(F.col("id"))).select("text", "set_key", "tiles")
+def _filter_bits(rows: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every ``row_key`` set."""
+    bit = F.col("row_key").bitwiseAND(FILTER_BITS - 1)
+    word = rows.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(row_key & 63 as int))")).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[word["word"].to_numpy(np.int64)] = word["bits"].to_numpy(np.int64)
+    return out
+
+
+def _fingerprints(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``set_key, grams`` of the documents that stand for a class in ``members``, and of a few others.
 
-    def fingerprints(batches):
+    The texts are read again instead of being shuffled to the classes they belong to.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_filter_bits(members))
+
+    def run(batches):
         for batch in batches:
-            for chunk in T.chunks(batch.column(0)):
+            key = batch.column(0).to_numpy()
+            bit = key & (FILTER_BITS - 1)
+            batch = batch.filter(pa.array((shared.value[bit >> 6] >> (bit & 63)) & 1 == 1))
+            for chunk in T.chunks(batch.column(1)):
                 grams, counts = shingle_sets(chunk, size)
-                key = T.mix(T.row_sums(T.mix(grams).view(np.int64), counts).view(np.uint64) + counts.astype(np.uint64))
                 ends = np.cumsum(counts)
-                rows = batch.slice(chunk.first, chunk.last - chunk.first)
                 blobs = pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, counts)], pa.binary())
-                out = pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), blobs], ["set_key", "tiles", "grams"])
-                yield out.filter(pa.array(key.view(np.int64) == rows.column(1).to_numpy()))
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, counts)), blobs], ["set_key", "grams"])
 
-    grams = texts.mapInArrow(fingerprints, "set_key long, tiles array<struct<pair: long, side: int, own: boolean>>, grams binary")
+    rows = docs.select(F.xxhash64(F.col(docs.columns[0]).cast("long"), F.xxhash64(docs.columns[1])).alias("row_key"), F.col(docs.columns[1]).alias("text"))
+    return rows.mapInArrow(run, "set_key long, grams binary")
+
+
+def similar_sets(docs: DataFrame, described: DataFrame, size: int, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+    """``node, component`` over set keys: classes connected by links of at least ``percent``."""
+    spark = docs.sparkSession
+    row_key = F.min(F.xxhash64("id", "text_key")).alias("row_key")
+    sets = described.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(row_key, F.any_value("bands").alias("bands"))
+    sets = stage(sets, "shingle-sets")
+    members = _families(sets.select("set_key", "bands")).withColumnRenamed("node", "set_key").join(sets.drop("bands"), "set_key")
+    members = stage(members, "families")
+    grams = _fingerprints(docs, members, size).join(_tiles(members, percent / 100, tile_sets), "set_key")
     tasks = 4 * partitions(spark)
     routed = grams.select("set_key", "grams", F.explode("tiles").alias("tile")).select("set_key", "grams", "tile.*")
 
