@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from gurney.llm import text as T
 from gurney.llm.graph import components
-from gurney.llm.tables import partitions, read, stage
+from gurney.llm.tables import key_filter, partitions, passes, read, stage
 
 #: Minimum hashes in a band, and the accepted probability of missing a pair at the threshold.
 BAND_ROWS = 4
@@ -187,27 +187,16 @@ def link_tiles(keys: np.ndarray, grams: list[np.ndarray], sides: np.ndarray, own
     return links
 
 
-def _filter_bits(rows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the bit of every ``row_key`` set."""
-    bit = F.col("row_key").bitwiseAND(FILTER_BITS - 1)
-    word = rows.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(row_key & 63 as int))")).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[word["word"].to_numpy(np.int64)] = word["bits"].to_numpy(np.int64)
-    return out
-
-
 def _fingerprints(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """``set_key, grams`` of the documents that stand for a class in ``members``, and of a few others.
 
     The texts are read again instead of being shuffled to the classes they belong to.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_bits(members))
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(members, "row_key", FILTER_BITS))
 
     def run(batches):
         for batch in batches:
-            key = batch.column(0).to_numpy()
-            bit = key & (FILTER_BITS - 1)
-            batch = batch.filter(pa.array((shared.value[bit >> 6] >> (bit & 63)) & 1 == 1))
+            batch = batch.filter(pa.array(passes(shared.value, batch.column(0).to_numpy())))
             for chunk in T.chunks(batch.column(1)):
                 grams, counts = shingle_sets(chunk, size)
                 ends = np.cumsum(counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
@@ -38,3 +39,24 @@ def bundle(docs: DataFrame) -> DataFrame:
 def extended(rows: DataFrame, fields: str) -> S.StructType:
     """The schema of ``rows`` with further fields in DDL form."""
     return S.StructType([*rows.schema.fields, *S.StructType.fromDDL(fields).fields])
+
+
+def key_filter(rows: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits (a power of two) in which every 64-bit key of ``column`` has its bit set.
+
+    Its size does not depend on the data, so it can be broadcast. It lets all
+    of the keys pass and few others, more as the keys fill it; a join sorts
+    those out.
+    """
+    bit = F.col(column).bitwiseAND(bits - 1)
+    word = F.shiftright(bit, 6).alias("word")
+    found = rows.select(word, F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(bits // 64, np.int64)
+    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return out
+
+
+def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set in a bitmap of :func:`key_filter`."""
+    bit = keys & (64 * len(bitmap) - 1)
+    return (bitmap[bit >> 6] >> (bit & 63)) & 1 == 1
