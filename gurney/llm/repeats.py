@@ -28,8 +28,8 @@ from gurney.llm import text as T
 from gurney.llm.tables import bundle, extended, key_filter, partitions, passes, read, stage
 
 ANCHOR_BYTES = 50
-#: Occurrences from which an anchor counts as frequent; at least a 100,000th of all anchors.
-FREQUENT = 20_000
+#: Occurrences of an anchor, about 300 bytes each, that one task may gather; at least a 100,000th of all anchors.
+FREQUENT = 200_000
 FILTER_BITS = 1 << 27
 _PLACE = np.uint64((1 << 24) - 1)
 
