@@ -60,3 +60,14 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys have their bit set in a bitmap of :func:`key_filter`."""
     bit = keys & (64 * len(bitmap) - 1)
     return (bitmap[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def least_count(counted: DataFrame, column: str, most: int) -> int:
+    """The smallest count that at most ``most`` rows reach, to an eighth of a power of two."""
+    step = F.floor(F.log2(column) * 8).alias("step")
+    seen = 0
+    for row in counted.groupBy(step).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        seen += row["n"]
+        if seen > most:
+            return int(2 ** ((row["step"] + 1) / 8)) + 1
+    return 1
