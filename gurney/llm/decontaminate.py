@@ -67,7 +67,7 @@ def word_counts(docs: DataFrame, vocabulary: np.ndarray, text_column: str) -> np
                 total += np.bincount(at[shared.value[at] == keys], minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["word", "n"])
 
-    rows = docs.select(text_column).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select(text_column).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(len(vocabulary), np.int64)
     out[rows["word"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return out
@@ -148,7 +148,7 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10, text_column: s
     items = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text"))
     rows = bundle(docs)
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).toPandas()
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).toArrow().to_pandas()
         found = item_windows(pa.array(block["text"], pa.string()), size)
         vocabulary = np.unique(np.concatenate([w.ravel() for w, _ in found.values()])) if found else np.zeros(0, np.uint64)
         index = rank_windows(found, vocabulary, word_counts(docs, vocabulary, text_column)) if found else []

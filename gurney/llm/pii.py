@@ -180,7 +180,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", least: float
     texts have no spans.
     """
     found = stage(candidates(docs, text_column), "personal-data")
-    seen = found.select(F.explode("found").alias("x")).groupBy("x.kind", "x.votes").count().toPandas()
+    seen = found.select(F.explode("found").alias("x")).groupBy("x.kind", "x.votes").count().toArrow().to_pandas()
     accepted = []
     for kind in range(len(KINDS)):
         part = seen[seen["kind"] == kind]

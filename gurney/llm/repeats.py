@@ -137,7 +137,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = ANCHOR_BYTE
     counted = docs.select(text_column).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     counted = stage(counted.where("n > 1"), "anchors")
     total = counted.agg(F.sum("n")).first()[0] or 0
-    often = np.sort(counted.where(F.col("n") >= max(frequent, total // 100_000)).select("key").toPandas()["key"].to_numpy(np.int64))
+    often = np.sort(counted.where(F.col("n") >= max(frequent, total // 100_000)).select("key").toArrow().to_pandas()["key"].to_numpy(np.int64))
     bits = key_filter(counted, "key", FILTER_BITS)
     shared = spark.sparkContext.broadcast((bits, often))
     columns = {"key": pa.int64(), "kind": pa.int32(), "text_key": pa.int64(), "start": pa.int64(), "number": pa.int64(), "place": pa.int64(), "content": pa.int64(), "twice": pa.bool_(), "text": pa.binary()}

@@ -50,7 +50,7 @@ def key_filter(rows: DataFrame, column: str, bits: int) -> np.ndarray:
     """
     bit = F.col(column).bitwiseAND(bits - 1)
     word = F.shiftright(bit, 6).alias("word")
-    found = rows.select(word, F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = rows.select(word, F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     out = np.zeros(bits // 64, np.int64)
     out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return out
