@@ -4,6 +4,7 @@ from gurney.functions.text import (
     strip_space,
     clean_text,
     parse_day,
+    plain_double,
     parse_count,
     parse_number,
     whole_number,

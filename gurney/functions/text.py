@@ -45,9 +45,15 @@ def whole_number(v) -> Column:
     return F.when((F.abs(v) < 9.0e18) & (v == F.rint(v)), v.cast("bigint"))
 
 
+def plain_double(text) -> Column:
+    """Trimmed decimal text as a double; NULL for text that only a cast takes for a number, such as '9d' or '0x1p3'."""
+    text = _col(text)
+    return F.when(~text.rlike("[^0-9.eE+-]"), text.try_cast("double"))
+
+
 def parse_count(c) -> Column:
     """A whole number as BIGINT ('9.0' gives 9); anything else NULL; negatives kept."""
-    return whole_number(strip_space(c).try_cast("double"))
+    return whole_number(plain_double(strip_space(c)))
 
 
 def normalise_status(c) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gurney.functions import parse_day, strip_space, whole_number
+from gurney.functions import parse_day, plain_double, strip_space, whole_number
 from gurney.session import small
 
 #: Raw column name -> canonical measure name, for the seven counts.
@@ -40,7 +40,7 @@ def type_records(raw: DataFrame) -> DataFrame:
     texts = raw.select(
         strip_space("hospital").alias("hospital"),
         parse_day("report_date").alias("date"),
-        *[strip_space(raw_name).try_cast("double").alias(name) for raw_name, name in COUNT_COLUMNS.items()],
+        *[plain_double(strip_space(raw_name)).alias(name) for raw_name, name in COUNT_COLUMNS.items()],
         F.lower(strip_space("total_color")).alias("total_status"),
         F.lower(strip_space("delayed_color")).alias("delayed_status"),
         F.col("scraped_at"),

@@ -49,13 +49,12 @@ def alpha_map_layer(spark: SparkSession, data_dir: str, run_id: int | None = Non
     layer = shapes.join(mapped, "feature_name", "left")
     # The scale spans the alphas that reach a shape (one-row aggregate).
     rng = layer.agg(F.min("alpha").alias("_lo"), F.max("alpha").alias("_hi"))
-    layer = layer.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(unmapped))
+    guard = F.when(F.col("_unmapped") > 0, F.raise_error(F.lit("a region with alpha has no map name")).cast("string"))
+    layer = layer.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(unmapped)).where(guard.isNull())
     scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("alpha") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     label = region_label("feature_name", "alpha", 2)
-    guard = F.when(F.col("_unmapped") > 0, F.raise_error(F.lit("a region with alpha has no map name")))
     return layer.select(
-        F.coalesce(guard.cast("string"), F.col("feature_name")).alias("feature_name"),
-        "region", "alpha", scaled.alias("scaled"), label.alias("label"),
+        "feature_name", "region", "alpha", scaled.alias("scaled"), label.alias("label"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gurney.plans.observations import TYPED_RECORDS_SQL, observations
-from gurney.session import scratch_path
+from gurney.session import cut_lineage, scratch_path
 from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
 
@@ -30,10 +30,17 @@ def _write_by_day(df: DataFrame, path: str) -> None:
     df.repartition(n, "batch_date", salt).write.mode("append").partitionBy("batch_date").parquet(path)
 
 
-def _running(report: DataFrame) -> DataFrame:
+def _held(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Rows that the store holds, with the columns of ``like``; none before the first write."""
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
+
+
+def _running(report: DataFrame, before: int = 0) -> DataFrame:
     # One row per batch day: the running total is over a calendar-bounded frame.
     w = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-    return report.withColumn("rows_after", F.sum("rows_added").over(w)).withColumn(
+    return report.withColumn("rows_after", F.sum("rows_added").over(w) + F.lit(before)).withColumn(
         "rows_before", F.col("rows_after") - F.col("rows_added")
     )
 
@@ -42,18 +49,27 @@ def counted_append(spark: SparkSession, data_dir: str, store_path: str | None =
     """Append scrape batches (by scrape date) to a store; rows before, added and after each."""
     path = store_path or scratch_path(spark, "observation-store")
     raw = store.with_batch_date(read_table(spark, data_dir, "trolley_counts"))
+    before = _held(spark, path, raw).count()
     _write_by_day(raw, path)
     added = raw.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
-    return _running(added).select("batch_date", "rows_before", "rows_added", "rows_after")
+    return _running(added, before).select("batch_date", "rows_before", "rows_added", "rows_after")
 
 
 def append_without_duplicates(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge scrape batches so no fully identical row is stored twice; rows added and after each."""
     path = store_path or scratch_path(spark, "distinct-store")
     fresh = store.with_batch_date(read_table(spark, data_dir, "trolley_counts").distinct())
+    held = _held(spark, path, fresh)
+    before = held.count()
+    batches = fresh.select("batch_date").distinct()
+    if before:
+        # Settled before the write, which changes what the store holds.
+        fresh = cut_lineage(fresh.subtract(held))
     _write_by_day(fresh, path)
     added = fresh.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
-    return _running(added).select("batch_date", "rows_added", "rows_after")
+    added = batches.withColumnRenamed("batch_date", "day").join(added, F.col("day").eqNullSafe(F.col("batch_date")), "left")
+    added = added.select(F.col("day").alias("batch_date"), F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
+    return _running(added, before).select("batch_date", "rows_added", "rows_after")
 
 
 def store_deduplication(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

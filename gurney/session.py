@@ -93,9 +93,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     root = os.path.dirname(os.path.abspath(__file__))
     target = scratch_path(spark, "gurney-package") + ".zip"
+    # A path without a scheme may lie on the cluster's default file system, not on this disk.
     if target.startswith("file:"):
-        target = target[len("file:"):]
-    local = target if "://" not in target else os.path.join(tempfile.mkdtemp(prefix="gurney-zip-"), "gurney.zip")
+        local = "/" + target[len("file:"):].lstrip("/")
+    else:
+        local = os.path.join(tempfile.mkdtemp(prefix="gurney-zip-"), "gurney.zip")
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:

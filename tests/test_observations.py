@@ -25,3 +25,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), duck(mid_dir), sql)
+
+
+def test_only_plain_decimal_text_is_a_count(spark):
+    from gurney.functions.text import parse_count
+
+    rows = spark.createDataFrame([("9d",), ("12f",), ("0x1p3",), (" 9.0",), ("-3",), ("n/a",), ("",)], "v string")
+    assert [r[0] for r in rows.select(parse_count("v")).collect()] == [None, None, None, 9, -3, None, None]

@@ -76,3 +76,17 @@ def test_rewriting_one_chunk_leaves_the_others(spark):
     jobs.write_chunks(spark.createDataFrame([("B", dt.date(2024, 7, 1))], "hospital string, date date"), path)
     got = sorted((r.hospital, r.date) for r in spark.read.parquet(path).collect())
     assert got == [("A", dt.date(2024, 1, 5)), ("A", dt.date(2024, 6, 1)), ("A", dt.date(2025, 3, 3)), ("B", dt.date(2024, 7, 1))]
+
+
+def test_appends_go_on_from_an_existing_store(spark, small_dir, tmp_path):
+    from gurney.plans import store as jobs
+
+    path = str(tmp_path / "distinct")
+    first = jobs.append_without_duplicates(spark, small_dir, path).toPandas()
+    again = jobs.append_without_duplicates(spark, small_dir, path).toPandas()
+    assert len(again) == len(first) and again["rows_added"].sum() == 0
+    assert set(again["rows_after"]) == {first["rows_added"].sum()} == {spark.read.parquet(path).count()}
+
+    path = str(tmp_path / "counted")
+    total = jobs.counted_append(spark, small_dir, path).toPandas()["rows_added"].sum()
+    assert jobs.counted_append(spark, small_dir, path).toPandas()["rows_before"].min() == total
