@@ -32,8 +32,8 @@ def parse_day(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """Stripped text read as a double; unparseable text and NaN become NULL."""
-    return F.nanvl(strip_space(c).try_cast("double"), F.lit(None).cast("double"))
+    """Stripped decimal text as a double; anything else becomes NULL."""
+    return plain_double(strip_space(c))
 
 
 def whole_number(v) -> Column:
