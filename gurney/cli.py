@@ -1,6 +1,6 @@
 """Run one named job over a data folder and write its result.
 
-    spark-submit --py-files gurney.zip gurney/cli.py weekly_regional_rates /data/trolleys /out/weekly
+    spark-submit --py-files gurney.zip gurney/cli.py weekly_rates /data/trolleys /out/weekly
     python -m gurney.cli --list
 
 The result is written as Parquet (or headed CSV with ``--format csv``) with
@@ -10,87 +10,30 @@ overwrite semantics at the output path.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
-from gurney.plans import analysis, geo, model, observations, pages, posterior, rates, store, thresholds
+from gurney.plans import analysis, geo, model, observations, pages, posterior, rates, store, thresholds, written
 from gurney.streaming import updates
 
-#: Job name to the function that builds it from (spark, data_dir).
-JOBS = {
-    "clean_observations": observations.clean_observations,
-    "trolley_totals_audit": observations.trolley_totals_audit,
-    "negative_count_audit": observations.negative_count_audit,
-    "unmapped_sites": observations.unmapped_sites,
-    "lowest_total_sites": observations.lowest_total_sites,
-    "missing_total_counts": observations.missing_total_counts,
-    "hospital_daily_totals": observations.hospital_daily_totals,
-    "status_coverage": observations.status_coverage,
-    "store_key_counts": observations.store_key_counts,
-    "name_inventory": observations.name_inventory,
-    "population_lookup_audit": observations.population_lookup_audit,
-    "daily_regional_rates": rates.daily_rates,
-    "weekly_regional_rates": rates.weekly_rates,
-    "weekly_rates_dated_map": rates.weekly_rates_dated_map,
-    "weekday_profile": rates.weekday_profile,
-    "daily_complete_panel": rates.daily_complete_panel,
-    "model_input_panel": rates.model_input_panel,
-    "weekly_wide_export": rates.weekly_wide_export,
-    "weekly_panel_unpivot": rates.weekly_panel_unpivot,
-    "dashboard_region_labels": rates.dashboard_region_labels,
-    "hospital_thresholds": thresholds.hospital_thresholds,
-    "colour_transitions": thresholds.colour_transitions,
-    "exact_boundaries": thresholds.exact_boundaries,
-    "threshold_distribution": thresholds.threshold_distribution,
-    "threshold_checks": thresholds.threshold_checks,
-    "posterior_summary": posterior.posterior_summary,
-    "approx_posterior_quantiles": posterior.approx_posterior_quantiles,
-    "gelman_rubin": posterior.gelman_rubin,
-    "mc_standard_error": posterior.mc_standard_error,
-    "parameter_tables": posterior.parameter_tables,
-    "baseline_ranking": posterior.baseline_ranking,
-    "seasonal_mean_curve": posterior.seasonal_mean_curve,
-    "credible_bands": posterior.credible_bands,
-    "approx_credible_bands": posterior.approx_credible_bands,
-    "observed_vs_bands": posterior.observed_vs_bands,
-    "ar1_residual_diagnostics": posterior.ar1_residual_diagnostics,
-    "first_year_residuals": posterior.first_year_residuals,
-    "residual_qq": posterior.residual_qq,
-    "residual_lowess": posterior.residual_lowess,
-    "weekly_autocorrelation": analysis.weekly_autocorrelation,
-    "daily_autocorrelation": analysis.daily_autocorrelation,
-    "daily_periodogram": analysis.daily_periodogram,
-    "site_density": analysis.site_density,
-    "regional_density": analysis.regional_density,
-    "cell_extraction": pages.cell_extraction,
-    "main_table_choice": pages.main_table_choice,
-    "section_headers": pages.section_headers,
-    "status_from_classes": pages.status_from_classes,
-    "row_layout_profile": pages.row_layout_profile,
-    "width_row_records": pages.width_row_records,
-    "colour_report_extract": pages.colour_report_extract,
-    "plain_report_extract": pages.plain_report_extract,
-    "master_row_choice": pages.master_row_choice,
-    "span_grid": pages.span_grid,
-    "report_range_ingest": pages.report_range_ingest,
-    "reports_to_observations": pages.reports_to_observations,
-    "page_rejects": pages.colour_report_rejects,
-    "counted_append": store.counted_append,
-    "append_without_duplicates": store.append_without_duplicates,
-    "store_deduplication": store.store_deduplication,
-    "chunked_backfill_write": store.chunked_backfill_write,
-    "region_feature_scan": geo.region_feature_scan,
-    "web_mercator_projection": geo.web_mercator_projection,
-    "interior_label_points": geo.interior_label_points,
-    "alpha_map_layer": geo.alpha_map_layer,
-    "unmatched_map_names": geo.unmatched_map_names,
-    "daily_update_stream": updates.daily_update_stream,
-    "streaming_daily_rates": updates.streaming_daily_rates,
-    "streaming_thresholds": updates.streaming_thresholds,
-    "streaming_page_extract": updates.streaming_page_extract,
-    "seasonal_ar1_fit": model.seasonal_ar1_fit,
-    "posterior_draw_table": model.posterior_draw_table,
-    "model_gap_regions": model.regions_left_out,
-}
+MODULES = (observations, rates, thresholds, posterior, analysis, pages, store, geo, model, written, updates)
+
+
+def jobs() -> dict[str, Callable]:
+    """Every public function of the job modules that needs a session and a data folder only, by name.
+
+    Where a job also exists in a form that writes its tables, that form is taken.
+    """
+    found = {}
+    for module in MODULES:
+        for name, function in vars(module).items():
+            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
+                first, second, *rest = [*inspect.signature(function).parameters.values(), None, None]
+                needed = [p for p in rest if p is not None and p.default is p.empty]
+                if second is not None and (first.name, second.name) == ("spark", "data_dir") and not needed:
+                    found[name] = function
+    return found
 
 
 def main(argv=None, spark=None) -> int:
@@ -102,17 +45,17 @@ def main(argv=None, spark=None) -> int:
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(jobs())))
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("job, data_dir and output are required")
-    if args.job not in JOBS:
+    if args.job not in jobs():
         parser.error(f"unknown job {args.job!r}")
     if spark is None:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"gurney-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.data_dir)
+    df = jobs()[args.job](spark, args.data_dir)
     writer = df.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

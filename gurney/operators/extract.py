@@ -308,10 +308,10 @@ def offset_records(main_cells: DataFrame, colours: bool = True) -> DataFrame:
     return slim.groupBy("page_id").applyInPandas(walk, schema)
 
 
-def span_grid(cell_rows: DataFrame) -> DataFrame:
+def span_grid(elements: DataFrame) -> DataFrame:
     """Each table as a rectangular grid; a spanning cell repeats its text over its span.
 
-    Rows are table rows; a cell with rowspan also fills the rows below, pushing
+    Rows are the table's ``tr`` tags, also those without cells of their own; a cell with rowspan also fills the rows below, pushing
     their cells right (the usual HTML table layout). Positions nothing covers
     hold NULL. One table is laid out at a time.
     """
@@ -320,6 +320,7 @@ def span_grid(cell_rows: DataFrame) -> DataFrame:
     def layout(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("cell_no")
         row_ids = sorted(pdf["row_no"].dropna().unique().tolist())
+        pdf = pdf[pdf["cell_no"].notna()]
         index = {r: k for k, r in enumerate(row_ids)}
         taken: dict[tuple, str] = {}
         for r, cells_in_row in pdf.dropna(subset=["row_no"]).groupby("row_no", sort=True):
@@ -343,22 +344,23 @@ def span_grid(cell_rows: DataFrame) -> DataFrame:
         ]
         return pd.DataFrame(out, columns=["page_id", "table_no", "row_no", "col_no", "text"])
 
-    ship_package(cell_rows.sparkSession)
-    return cell_rows.select("page_id", "table_no", "row_no", "cell_no", "text", "colspan", "rowspan").groupBy(
+    ship_package(elements.sparkSession)
+    parts = elements.where("kind IN ('row', 'cell')").select("page_id", "table_no", "row_no", "cell_no", "text", "colspan", "rowspan")
+    return parts.groupBy(
         "page_id", "table_no"
     ).applyInPandas(layout, schema)
 
 
 def drop_empty(grid: DataFrame, blank_values=()) -> DataFrame:
-    """Grid cleanup per table: blank out listed texts (and ''), then drop columns and
-    rows that hold no text at all.
+    """Grid cleanup per table: blank out listed texts, then drop columns and rows
+    that hold no text or only empty text.
 
     Column and row emptiness are window counts over each table's cells, so a
     page is never gathered in one place.
     """
-    text = F.when(F.col("text").isin(*blank_values) | (F.col("text") == ""), F.lit(None)).otherwise(F.col("text"))
-    g = grid.withColumn("text", text)
+    g = grid.withColumn("text", F.when(~F.col("text").isin(*blank_values), F.col("text"))) if blank_values else grid
+    held = F.count(F.nullif("text", F.lit("")))
     col_w = Window.partitionBy("page_id", "table_no", "col_no")
-    g = g.withColumn("_col_n", F.count("text").over(col_w)).where(F.col("_col_n") > 0).drop("_col_n")
+    g = g.withColumn("_col_n", held.over(col_w)).where(F.col("_col_n") > 0).drop("_col_n")
     row_w = Window.partitionBy("page_id", "table_no", "row_no")
-    return g.withColumn("_row_n", F.count("text").over(row_w)).where(F.col("_row_n") > 0).drop("_row_n")
+    return g.withColumn("_row_n", held.over(row_w)).where(F.col("_row_n") > 0).drop("_row_n")

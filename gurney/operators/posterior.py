@@ -25,6 +25,9 @@ SUMMARY_PROBS = {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.
 #: the 0.001·n that approximate summaries promise.
 APPROX_ACCURACY = 2_000
 
+#: Buckets per doubling of a value when ranks are located by counting.
+BUCKET_STEPS = 256
+
 
 def parse_node(node) -> list[Column]:
     """``alpha[3]`` -> parameter 'alpha', idx 3; a bare name has a NULL idx."""
@@ -42,150 +45,75 @@ def pick_run(draws: DataFrame, run_id: int | None) -> DataFrame:
     return draws.join(F.broadcast(first), "run_id", "left_semi")
 
 
-def exact_quantiles(df: DataFrame, by, value: str, probs: dict, with_mean: bool = False,
-                    counts: DataFrame | None = None) -> DataFrame:
+def counted_quantiles(df: DataFrame, by, value: str, probs: dict, steps: int = BUCKET_STEPS) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at 0-based position (n - 1)·p.
 
-    Sort-based and single-pass: one window ranks each group's values (it
-    streams each group in sorted order and spills, rather than holding the
-    values in a hash map); only the order statistics around each position
-    survive the filter. NULL values are ignored: they sort last and are not
-    counted, and a group of only NULLs keeps a row with NULL quantiles.
-
-    When the caller knows each group's non-NULL count, ``counts`` (``by``,
-    ``n``; the caller marks it for broadcast when it is a bounded dimension)
-    is joined in and every window frame is a running one; otherwise the
-    count (and mean) use a whole-group frame, which buffers each group.
-    Returns ``by``, ``n``, optionally ``mean``, and one column per probability.
+    Values fall into buckets that do not depend on the data: ``steps`` per
+    doubling of the absolute value. Counts per bucket tell which buckets hold a
+    wanted rank, and only the values in those are sorted. A group's size
+    changes nothing but the amount of work, and repeated values are counted, not listed.
+    Returns ``by``, ``n_rows``, ``n`` (non-NULL values), ``mean``, ``sd`` and one
+    column per probability. A group of only NULLs keeps a row with n = 0.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).alias("_v"))
-    w = Window.partitionBy(*by).orderBy(F.col("_v").asc_nulls_last())
-    if counts is None:
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        n_col = F.count("_v").over(whole)
-        mean_col = F.avg("_v").over(whole)
-    else:
-        vals = vals.join(counts.select(*by, "n"), by, "left")
-        n_col = F.coalesce(F.col("n"), F.lit(0))
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        mean_col = F.avg("_v").over(running)
-    ranked = vals.select(
-        *by, "_v", F.row_number().over(w).alias("_r"), n_col.alias("n"),
-        *([mean_col.alias("_m")] if with_mean else []),
+    v = F.col("_v")
+    away = F.rint(F.log2(F.abs(v)) * steps) + 1100.0 * steps
+    bucket = F.when(v.isNull(), float("inf")).when(v == 0, 0.0).otherwise(F.signum(v) * away)
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).withColumn("_b", bucket)
+    counted = vals.groupBy(*by, "_b").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_c"),
+        F.coalesce(F.avg("_v"), F.lit(0.0)).alias("_m"), F.coalesce(F.var_pop("_v"), F.lit(0.0)).alias("_s"),
+    )
+    # At most one row per bucket, however many values a group has.
+    group = Window.partitionBy(*by)
+    stats = counted.select(
+        *by, "_b", "_c", "_m", "_s", F.sum("_rows").over(group).alias("n_rows"), F.sum("_c").over(group).alias("n"),
+        F.try_divide(F.sum(F.col("_c") * F.col("_m")).over(group), F.sum("_c").over(group)).alias("mean"),
+        (F.sum("_c").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")).alias("_before"),
     )
-    cols, keep = [], (F.col("_r") == 1) | (F.col("_r") == F.col("n"))
+    spread_ = F.sum(F.col("_c") * (F.col("_s") + F.pow(F.col("_m") - F.col("mean"), 2))).over(group)
+    stats = stats.withColumn("sd", F.sqrt(F.try_divide(spread_, F.col("n") - 1)))
+    ranks = {}
     for name, p in probs.items():
         h = (F.col("n") - 1) * float(p)
-        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
-        keep = keep | (F.col("_r") == lo) | (F.col("_r") == hi)
-        cols += [
-            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_{name}_hi"),
-            F.first(h - F.floor(h)).alias(f"_{name}_f"),
-        ]
-    if with_mean:
-        cols.append(F.max(F.when(F.col("_r") == F.col("n"), F.col("_m"))).alias("mean"))
-    picked = ranked.where(keep).groupBy(*by, "n").agg(*cols)
-    out = [
-        (F.col(f"_{k}_lo") + F.col(f"_{k}_f") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k) for k in probs
-    ]
-    return picked.select(*by, "n", *(["mean"] if with_mean else []), *out)
-
-
-def bracketed_quantiles(df: DataFrame, by, value: str, probs: dict, accuracy: int = APPROX_ACCURACY,
-                        with_mean: bool = False) -> DataFrame:
-    """Exact quantiles (linear interpolation at (n - 1)·p) that never rank a whole large group.
-
-    One pipeline for all probabilities, safe when a group holds most of the rows:
-      1. per group, a count and a mergeable sketch (both partially aggregated)
-         give, for each probability, values at p ± 2/accuracy. For groups of
-         at least ``2·accuracy`` values these bracket the target position with
-         a margin of at least two ranks beyond the sketch's rank error
-         (n / accuracy); smaller groups get an unbounded bracket;
-      2. a map-side combined count of the values below each bracket, and a
-         ranking window over only the values inside a bracket (about
-         4/accuracy of a large group), give the order statistics around each
-         position.
-    A bracket that misses its position raises an error rather than return a
-    wrong value. NULL values are ignored, and a group of only NULLs keeps a
-    row with n = 0. Returns ``by``, ``n``, optionally ``mean``, and one column
-    per probability.
-    """
-    by = list(by)
-    names = list(probs)
-    keys = df.select(*by, F.col(value).cast("double").alias("_v"))
-    vals = keys.where(F.col("_v").isNotNull())
-    widened = []
-    for p in probs.values():
-        widened += [max(float(p) - 2.0 / accuracy, 0.0), min(float(p) + 2.0 / accuracy, 1.0)]
-    stats = keys.groupBy(*by).agg(
-        F.count("_v").alias("n"), F.avg("_v").alias("mean"), F.percentile_approx("_v", widened, accuracy).alias("_b")
-    )
-    big = F.col("n") >= 2 * accuracy
-    inf = float("inf")
-    bounds = stats.select(
-        *by, "n",
-        F.array(*[F.when(big, F.col("_b")[2 * i]).otherwise(F.lit(-inf)) for i in range(len(names))]).alias("_lo"),
-        F.array(*[F.when(big, F.col("_b")[2 * i + 1]).otherwise(F.lit(inf)) for i in range(len(names))]).alias("_hi"),
+        ranks[name] = (F.floor(h) + 1, F.ceil(h) + 1, h - F.floor(h))
+    wanted = F.col("n") == 0
+    for low, high, _ in ranks.values():
+        for r in (low, high):
+            wanted = wanted | ((r > F.col("_before")) & (r <= F.col("_before") + F.col("_c")))
+    held = ["n_rows", "n", "mean", "sd", "_before"]
+    chosen = stats.where(wanted).select(*[F.col(c).alias(f"_of_{c}") for c in (*by, "_b")], F.struct(*held).alias("_g"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*by, "_b")]
+    values = vals.join(chosen, same).groupBy(*by, "_b", "_v").agg(F.count("_v").alias("_c"), F.any_value("_g").alias("_g"))
+    upto = F.sum("_c").over(Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    values = values.select(*by, "_v", "_c", "_g.*", upto.alias("_upto")).withColumn("_last", F.col("_before") + F.col("_upto"))
+    at = lambda r: F.max(F.when((r <= F.col("_last")) & (r > F.col("_last") - F.col("_c")), F.col("_v")))
+    picked = values.groupBy(*by).agg(
+        *[F.any_value(c).alias(c) for c in held[:-1]],
+        *[x for name, (low, high, part) in ranks.items()
+          for x in (at(low).alias(f"_{name}_lo"), at(high).alias(f"_{name}_hi"), F.any_value(part).alias(f"_{name}_f"))],
     )
-    tagged = vals.join(bounds, by)
-    below = tagged.groupBy(*by).agg(
-        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(len(names))]
-    )
-    idx = F.array(*[F.lit(i) for i in range(len(names))])
-    hits = F.filter(idx, lambda i: (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]))
-    inside = tagged.select(*by, "n", "_v", F.explode(hits).alias("_k"))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "_k").orderBy("_v"))).join(below, by)
-    p_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs.values()]), F.col("_k") + 1)
-    below_of = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(names))]), F.col("_k") + 1)
-    h = (F.col("n") - 1) * p_of
-    k_lo = F.floor(h) + 1 - below_of
-    k_hi = F.ceil(h) + 1 - below_of
-    got = ranked.groupBy(*by, "_k").agg(
-        F.max(F.when(F.col("_r") == k_lo, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_r") == k_hi, F.col("_v"))).alias("_c"),
-        F.first(h - F.floor(h)).alias("_f"),
-    )
-    missed = F.col("_a").isNull() | F.col("_c").isNull()
-    q = F.when(missed, F.raise_error(F.lit("quantile bracket missed its position")).cast("double")).otherwise(
-        F.col("_a") + F.col("_f") * (F.col("_c") - F.col("_a"))
-    )
-    wide = got.groupBy(*by).agg(*[F.max(F.when(F.col("_k") == i, q)).alias(name) for i, name in enumerate(names)])
-    extra = ["mean"] if with_mean else []
-    return stats.select(*by, "n", *extra).join(wide, by, "left").select(*by, "n", *extra, *names)
+    between = [(F.col(f"_{k}_lo") + F.col(f"_{k}_f") * (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))).alias(k) for k in probs]
+    return picked.select(*by, *held[:-1], *between)
 
 
-def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False,
-              bounded_groups: bool = False) -> DataFrame:
+def summarize(draws: DataFrame, by=("run_id", "node"), value: str = "value", probs=SUMMARY_PROBS, approx: bool = False) -> DataFrame:
     """Pooled count, mean, sd, naive SE and quantiles per group.
 
-    Exact quantiles interpolate linearly at position (n - 1)·p and are found
-    without ranking whole large groups (``bracketed_quantiles``), or by one
-    ranking pass when every group is known to be small (``bounded_groups``,
-    e.g. draws generated in a fixed number); ``approx=True`` uses ``percentile_approx``
-    with a bounded sketch (rank error at most n / APPROX_ACCURACY) for very
-    long runs.
+    Exact quantiles interpolate linearly at position (n - 1)·p (``counted_quantiles``);
+    ``approx=True`` uses ``percentile_approx`` with a bounded sketch (rank error
+    at most n / APPROX_ACCURACY), which reads the draws once.
     """
-    names, ps = list(probs), [float(p) for p in probs.values()]
-    moments = draws.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("sd"),
-        *([F.percentile_approx(value, ps, APPROX_ACCURACY).alias("_q")] if approx else []),
-    )
     if approx:
-        qcols = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(names)]
-        base = moments
+        base = draws.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"),
+            F.percentile_approx(value, [float(p) for p in probs.values()], APPROX_ACCURACY).alias("_q"),
+        )
+        quantiles = [F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(probs)]
     else:
-        exact = exact_quantiles if bounded_groups else bracketed_quantiles
-        base = moments.join(exact(draws, by, value, probs).drop("n"), list(by), "left")
-        qcols = [F.col(name) for name in names]
-    return base.select(
-        *by, "n", "mean", "sd",
-        (F.col("sd") / F.sqrt(F.col("n").cast("double"))).alias("naive_se"),
-        *qcols,
-    )
+        base = counted_quantiles(draws, by, value, probs).drop("n").withColumnRenamed("n_rows", "n")
+        quantiles = list(probs)
+    return base.select(*by, "n", "mean", "sd", (F.col("sd") / F.sqrt(F.col("n").cast("double"))).alias("naive_se"), *quantiles)
 
 
 def complete_iterations(draws: DataFrame) -> DataFrame:

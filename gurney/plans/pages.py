@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.operators import extract
-from gurney.session import cut_lineage
+from gurney.plans.store import write_chunks
+from gurney.session import cut_lineage, scratch_path
+from gurney.sources import store
 from gurney.sources.tables import read_table
 
 
@@ -16,22 +18,23 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_pages")
 
 
-def _parsed(spark: SparkSession, data_dir: str):
-    """Pages and their parsed table elements.
+def _parsed(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None):
+    """Pages, of a range of report dates if given, and their parsed table elements.
 
     Several branches of a job read the elements (tables, rows, cells), and
     Spark would run the Python parse once per branch; the elements are
     therefore written once to the shared checkpoint folder and read from there.
     """
     p = pages(spark, data_dir)
+    if start is not None:
+        p = p.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     elements = cut_lineage(extract.page_elements(p))
     return p, elements
 
 
 def cell_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every td/th of every table with position, text, spans, width and classes."""
-    _, elements = _parsed(spark, data_dir)
-    return extract.cells(elements)
+    return extract.cells(extract.page_elements(pages(spark, data_dir)))
 
 
 def main_table_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +58,8 @@ def row_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.row_profile(cell_extraction(spark, data_dir))
 
 
-def _main_cells(spark: SparkSession, data_dir: str):
-    p, elements = _parsed(spark, data_dir)
+def _main_cells(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None):
+    p, elements = _parsed(spark, data_dir, start, end)
     mains = extract.main_tables(p, elements)
     return p, mains, extract.main_table_cells(extract.cells(elements), mains)
 
@@ -82,10 +85,21 @@ def colour_records(p: DataFrame, main_cells: DataFrame) -> DataFrame:
     return recs.join(p.select("page_id", "report_date"), "page_id").select(*COLOUR_RECORD_COLUMNS)
 
 
-def colour_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hospital records with status colours from each page's main table."""
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append rows whose ``key`` the table at ``path`` does not hold yet, so a rerun adds nothing."""
+    spark = rows.sparkSession
+    if store.exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select(key).distinct()
+        rows = rows.join(held, key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def colour_report_extract(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
+    """Hospital records with status colours from each page's main table, appended to the table of raw records."""
     p, _, main_cells = _main_cells(spark, data_dir)
-    return colour_records(p, main_cells)
+    records = cut_lineage(colour_records(p, main_cells))
+    append_new(records, records_path or scratch_path(spark, "raw-records"), "page_id")
+    return records
 
 
 def colour_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +111,13 @@ def colour_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("page_id", "report_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def append_records(records: DataFrame, path: str) -> None:
-    """Append extracted records to the raw observation store at ``path``."""
-    records.write.mode("append").parquet(path)
-
-
-def plain_report_extract(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Seven count measures per hospital by cell offsets, stamped with the run time."""
+def plain_report_extract(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None,
+                         rejects_path: str | None = None) -> DataFrame:
+    """Seven count measures per hospital by cell offsets, stamped with the run time; pages without a table are written as rejects."""
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    p, _, main_cells = _main_cells(spark, data_dir)
+    p, mains, main_cells = _main_cells(spark, data_dir)
+    rejects = mains.where("n_tables = 0").select("page_id", "report_date")
+    append_new(rejects, rejects_path or scratch_path(spark, "plain-rejects"), "page_id")
     recs = extract.offset_records(main_cells, colours=False)
     return recs.join(p.select("page_id", "report_date"), "page_id").select(
         "page_id", "record_no", "report_date", "hospital", "ed", "ward", "total", "surge", "delayed",
@@ -138,17 +150,23 @@ def master_row_choice(spark: SparkSession, data_dir: str, min_names: int = 50, h
 
 def span_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table as a rectangular grid of text; spanning cells repeat their text."""
-    return extract.span_grid(cell_extraction(spark, data_dir))
+    return extract.span_grid(extract.page_elements(pages(spark, data_dir)))
 
 
-def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-01-01", end: str = "2025-11-15") -> DataFrame:
-    """One row per calendar day of the range: pages, records and the day's outcome."""
-    p, mains, main_cells = _main_cells(spark, data_dir)
+def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-01-01", end: str = "2025-11-15",
+                        records_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
+    """One row per calendar day of the range: pages, records and the day's outcome.
+
+    Only pages of the range are parsed. Their records are appended to
+    ``records_path``, and days without any to ``rejects_path``.
+    """
+    p, mains, main_cells = _main_cells(spark, data_dir, start, end)
+    records = cut_lineage(colour_records(p, main_cells))
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date")
     )
     per_page = mains.join(
-        extract.offset_records(main_cells, colours=True).groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rec")),
+        records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rec")),
         "page_id", "left",
     )
     per_day = per_page.groupBy(F.col("report_date").alias("date")).agg(
@@ -162,18 +180,9 @@ def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-0
     outcome = (
         F.when(n_pages == 0, "missing").when(~F.col("_tables"), "no_table").when(n_records == 0, "no_records").otherwise("ok")
     )
-    return out.select("date", n_pages.alias("n_pages"), n_records.alias("n_records"), outcome.alias("outcome"))
-
-
-def ingest_range(spark: SparkSession, data_dir: str, records_path: str, rejects_path: str,
-                 start: str = "2023-01-01", end: str = "2025-11-15") -> DataFrame:
-    """Append the records of ok days to ``records_path`` and the other days to ``rejects_path``."""
-    report = report_range_ingest(spark, data_dir, start, end)
-    recs = colour_report_extract(spark, data_dir).join(
-        report.where("outcome = 'ok'").select(F.col("date").alias("report_date")), "report_date", "left_semi"
-    )
-    append_records(recs, records_path)
-    report.where("outcome <> 'ok'").write.mode("append").parquet(rejects_path)
+    report = cut_lineage(out.select("date", n_pages.alias("n_pages"), n_records.alias("n_records"), outcome.alias("outcome")))
+    append_new(records, records_path or scratch_path(spark, "raw-records"), "page_id")
+    append_new(report.where("outcome <> 'ok'"), rejects_path or scratch_path(spark, "rejected-days"), "date")
     return report
 
 
@@ -212,16 +221,18 @@ def grid_observations(grid: DataFrame, mains: DataFrame, label_row: int = 1, fir
     ).select("page_id", "report_date", "row_no", "hospital", *HEADER_LABELS.values())
 
 
-def reports_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: every page's main table as a grid, turned into observation rows."""
+def reports_to_observations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Backfill: every page's main table as a grid without empty rows and columns, turned
+    into observation rows and written in half-year chunks."""
     p, elements = _parsed(spark, data_dir)
     mains = extract.main_tables(p, elements)
-    grid = extract.span_grid(extract.main_table_cells(extract.cells(elements), mains))
-    return grid_observations(grid, mains)
+    grid = extract.drop_empty(extract.span_grid(extract.main_table_cells(elements, mains)))
+    found = grid_observations(grid, mains)
+    path = path or scratch_path(spark, "half-year-observations")
+    write_half_years(found, path)
+    return spark.read.parquet(path).select(found.columns)
 
 
 def write_half_years(obs: DataFrame, path: str, date: str = "report_date") -> None:
     """Write in half-year chunks (1 Jan-1 Jun, 2 Jun-31 Dec); only the chunks present are replaced."""
-    from gurney.plans.store import write_chunks
-
     write_chunks(obs, path, date)

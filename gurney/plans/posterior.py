@@ -7,8 +7,6 @@ the smallest run id when none is given.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +23,19 @@ def draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sampler_draws")
 
 
-def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and node, all chains pooled: n, mean, sd, naive SE and five exact quantiles."""
-    summ = posterior.summarize(draws(spark, data_dir))
+def _summary(values: DataFrame) -> DataFrame:
+    summ = posterior.summarize(values)
     return summ.select(
         "run_id", "node", *posterior.parse_node("node"), "n", "mean", "sd", "naive_se",
         *posterior.SUMMARY_PROBS,
     )
 
 
+def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and node, all chains pooled: n, mean, sd, naive SE and five exact quantiles."""
+    return _summary(draws(spark, data_dir))
+
+
 def write_summary(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -65,23 +67,26 @@ def region_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(F.row_number().over(w).cast("int").alias("idx"), "region")
 
 
-def parameter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows of the model's parameters with the region each index stands for."""
-    summ = posterior_summary(spark, data_dir).where(F.col("parameter").isin(*FAMILIES))
+def _parameters(spark: SparkSession, data_dir: str, values: DataFrame) -> DataFrame:
+    summ = _summary(values).where(F.col("parameter").isin(*FAMILIES))
     regions = region_index(spark, data_dir)
     joined = summ.join(F.broadcast(regions), "idx", "left")
     region = F.when(F.col("parameter") != "phi", F.col("region"))
     return joined.select("run_id", "parameter", "idx", region.alias("region"), "mean", "q025", "q975")
 
 
+def parameter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows of the model's parameters with the region each index stands for."""
+    return _parameters(spark, data_dir, draws(spark, data_dir))
+
+
 def write_parameter_tables(df: DataFrame, path: str) -> None:
     """One table per parameter family (alpha, beta, gamma, tau, phi)."""
     df.write.mode("overwrite").partitionBy("parameter").parquet(path)
 
 
 def _run_params(spark: SparkSession, data_dir: str, run_id) -> DataFrame:
-    tables = parameter_tables(spark, data_dir)
-    return posterior.pick_run(tables, run_id)
+    return _parameters(spark, data_dir, posterior.pick_run(draws(spark, data_dir), run_id))
 
 
 def baseline_ranking(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -194,92 +199,25 @@ def _band_values(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-#: Targets of the bands, coded 0 and 1 inside the composite group key.
 TARGETS = ("mu", "fullmod")
 
 
-def _group_key(idx, t, code) -> F.Column:
-    """One BIGINT per (region number, week, target), so the ranking sort compares numbers."""
-    return (idx.cast("bigint") * 1_000_000 + t.cast("bigint")) * 2 + code
-
-
-def _band_counts(per_draw: DataFrame, panel: DataFrame) -> DataFrame:
-    """Non-NULL values per group key, from the draw table alone.
-
-    mu is present for every draw with its three coefficients; fullmod also
-    needs phi and, after the first week, the previous week's observation.
-    """
-    coef = F.col("alpha").isNotNull() & F.col("beta").isNotNull() & F.col("gamma").isNotNull()
-    per_region = per_draw.groupBy("idx", "region").agg(
-        F.count_if(coef).alias("n_mu"), F.count_if(coef & F.col("phi").isNotNull()).alias("n_full"),
-    )
-    rows = panel.select("region", F.col("t").cast("int").alias("t"), "y_prev").join(per_region, "region")
-    n_full = F.when(F.col("t") == 1, F.col("n_mu")).when(F.col("y_prev").isNull(), F.lit(0)).otherwise(F.col("n_full"))
-    return rows.select(
-        "idx", "region", "t",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("code"), F.col("n_mu").alias("n")),
-            F.struct(F.lit(1).alias("code"), n_full.alias("n")),
-        )).alias("_c"),
-    ).select(
-        _group_key(F.col("idx"), F.col("t"), F.col("_c.code")).alias("_g"), "region", "t",
-        F.when(F.col("_c.code") == 0, TARGETS[0]).otherwise(TARGETS[1]).alias("target"),
-        F.col("_c.n").cast("long").alias("n"),
-    )
-
-
-#: Draw count from which the sketch's rank error (n / accuracy, plus up to two
-#: ranks between a sample value and an interpolated position) fits within
-#: 0.001·n; smaller groups get exact quantiles.
-SKETCH_MIN_DRAWS = math.ceil(2 / (0.001 - 1 / posterior.APPROX_ACCURACY))
-
-
-def _band_stats(per_draw: DataFrame, panel: DataFrame, approx: bool) -> DataFrame:
+def _bands(spark: SparkSession, data_dir: str, run_id, base: DataFrame | None = None) -> DataFrame:
+    per_draw, panel = _band_inputs(spark, data_dir, run_id, base)
     vals = _band_values(per_draw, panel)
+    # Numbers, not names, make up the grouping key of the draws × weeks product.
     stacked = vals.select(
-        "idx", "region", F.col("t").cast("int").alias("t"),
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("code"), F.col("mu").alias("v")),
-            F.struct(F.lit(1).alias("code"), F.col("fullmod").alias("v")),
-        )).alias("_s"),
-    ).select(_group_key(F.col("idx"), F.col("t"), F.col("_s.code")).alias("_g"), F.col("_s.v").alias("v"))
-    probs = {"q025": 0.025, "q975": 0.975}
-    # One row per region, panel week and target: bounded by the region
-    # dimension and the calendar, not by the number of draws or observations.
-    counts = F.broadcast(_band_counts(per_draw, panel))
-    names = counts.select("_g", "region", "t", "target")
-    if approx:
-        out = stacked.groupBy("_g").agg(
-            F.avg("v").alias("mean"), F.percentile_approx("v", list(probs.values()), posterior.APPROX_ACCURACY).alias("_q")
-        ).select("_g", "mean", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
-    else:
-        # Draw-count groups, one ranking pass (the product is expensive to re-evaluate).
-        out = posterior.exact_quantiles(stacked, ["_g"], "v", probs, with_mean=True, counts=counts.select("_g", "n"))
-    return out.join(names, "_g").select("region", "t", "target", "mean", "q025", "q975")
-
-
-def _bands(spark: SparkSession, data_dir: str, run_id, approx: bool, base: DataFrame | None = None) -> DataFrame:
-    per_draw, panel = _band_inputs(spark, data_dir, run_id, base)
-    if not approx:
-        return _band_stats(per_draw, panel, approx=False)
-    # Regions with enough draws use the sketch; the rest are ranked exactly.
-    # The split is made on the draw table, before draws are crossed with weeks.
-    sizes = per_draw.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") >= SKETCH_MIN_DRAWS).select("region")
-    # One row per region.
-    big = per_draw.join(F.broadcast(large), "region", "left_semi")
-    rest = per_draw.join(F.broadcast(large), "region", "left_anti")
-    return _band_stats(big, panel, approx=True).unionByName(_band_stats(rest, panel, approx=False))
+        "idx", F.col("t").cast("int").alias("t"),
+        F.posexplode(F.array("mu", "fullmod")).alias("code", "v"),
+    )
+    out = posterior.counted_quantiles(stacked, ["idx", "t", "code"], "v", {"q025": 0.025, "q975": 0.975}, steps=32)
+    target = F.when(F.col("code") == 0, TARGETS[0]).otherwise(TARGETS[1])
+    return out.join(region_index(spark, data_dir), "idx").select("region", "t", target.alias("target"), "mean", "q025", "q975")
 
 
 def credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Posterior mean and exact 95% band of mu and fullmod per region and week, evaluated per draw."""
-    return _bands(spark, data_dir, run_id, approx=False)
-
-
-def approx_credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """As credible_bands, with sketch quantiles for draw counts too large to keep per group."""
-    return _bands(spark, data_dir, run_id, approx=True)
+    return _bands(spark, data_dir, run_id)
 
 
 def write_band_tables(bands: DataFrame, path: str) -> None:
@@ -292,7 +230,7 @@ def write_band_tables(bands: DataFrame, path: str) -> None:
 def observed_vs_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Observed weekly rates beside the model's mean and 95% bands; flags weeks outside the band."""
     panel = _panel_once(spark, data_dir)
-    bands = _bands(spark, data_dir, run_id, approx=False, base=panel)
+    bands = _bands(spark, data_dir, run_id, base=panel)
     cols = []
     for tg in ("mu", "fullmod"):
         for stat in ("mean", "q025", "q975"):

@@ -18,16 +18,9 @@ from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
 
 
-#: Files per batch day in a store write: a busy day is split over this many
-#: tasks instead of landing in one.
-FILES_PER_DAY = 4
-
-
 def _write_by_day(df: DataFrame, path: str) -> None:
-    """Append rows partitioned by ``batch_date``, each day spread over a few tasks and files."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    salt = F.pmod(F.xxhash64("hospital", "scraped_at", "report_date"), F.lit(FILES_PER_DAY))
-    df.repartition(n, "batch_date", salt).write.mode("append").partitionBy("batch_date").parquet(path)
+    """Append rows partitioned by ``batch_date``; Spark joins small days in a task and splits large ones."""
+    df.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(path)
 
 
 def _held(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

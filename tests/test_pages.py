@@ -130,7 +130,7 @@ def test_width_records_shift_on_blank_cells(spark):
 def test_span_grid_repeats_spanning_text(spark):
     html = '<table><tr><td colspan="2">a</td><td rowspan="2">b</td></tr><tr><td>c</td></tr></table>'
     pages = _pages_df(spark, [(1, dt.date(2024, 1, 1), html)])
-    grid = extract.span_grid(extract.cells(extract.page_elements(pages)))
+    grid = extract.span_grid(extract.page_elements(pages))
     got = {(r.row_no, r.col_no): r.text for r in grid.collect()}
     assert got == {(0, 0): "a", (0, 1): "a", (0, 2): "b", (1, 0): "c", (1, 1): None, (1, 2): "b"}
 
@@ -186,3 +186,13 @@ def test_saved_html_files_read_back_as_pages(spark):
         extract.main_tables(read_html_pages(spark, folder), extract.page_elements(read_html_pages(spark, folder))),
     )).collect()
     assert sorted(r.hospital for r in recs) == sorted(rec[1] for rec in RECORDS)
+
+
+def test_span_grid_keeps_wholly_spanned_rows_and_cleanup_drops_empty_ones(spark):
+    html = ("<table><tr><td rowspan=2>a</td><td rowspan=2></td><td rowspan=2>b</td></tr><tr></tr>"
+            "<tr><td></td><td></td><td></td></tr><tr><td>c</td><td></td><td>d</td></tr></table>")
+    grid = extract.span_grid(extract.page_elements(spark.createDataFrame([(1, html)], "page_id long, html string")))
+    assert {(r.row_no, r.col_no): r.text for r in grid.collect()} == {
+        (r, c): t for r, row in enumerate([("a", "", "b"), ("a", "", "b"), ("", "", ""), ("c", "", "d")]) for c, t in enumerate(row)}
+    left = extract.drop_empty(grid).collect()
+    assert {(r.row_no, r.col_no) for r in left} == {(r, c) for r in (0, 1, 3) for c in (0, 2)}

@@ -6,6 +6,7 @@ import math
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,53 +150,36 @@ def test_durbin_levinson_matches_toeplitz_solve():
         assert var[p] == pytest.approx(gamma[0] - a @ gamma[1 : p + 1])
 
 
-def test_approx_bands_within_rank_error_of_exact(spark, small_dir):
+def test_bands_equal_numpy_quantiles(spark, small_dir):
     per_draw, panel = posterior._band_inputs(spark, small_dir, None)
-    vals = posterior._band_values(per_draw, panel).collect()
     groups = {}
-    for r in vals:
+    for r in posterior._band_values(per_draw, panel).collect():
         for target in ("mu", "fullmod"):
-            v = getattr(r, target)
-            if v is not None:
-                groups.setdefault((r.region, r.t, target), []).append(v)
-    approx = {(r.region, r.t, r.target): r for r in posterior.approx_credible_bands(spark, small_dir).collect()}
-    exact = {(r.region, r.t, r.target): r for r in posterior.credible_bands(spark, small_dir).collect()}
-    assert set(approx) == set(exact)
-    for key, vs in groups.items():
-        vs = np.sort(np.array(vs))
-        a = approx[key]
-        assert a.mean == pytest.approx(exact[key].mean, rel=1e-9)
-        for p, q in ((0.025, a.q025), (0.975, a.q975)):
-            lo = np.quantile(vs, max(p - 0.001, 0.0))
-            hi = np.quantile(vs, min(p + 0.001, 1.0))
-            assert lo - 1e-12 <= q <= hi + 1e-12, (key, p, q, lo, hi)
-
-
-def test_sketch_meets_interpolated_bound_from_threshold(spark):
-    rng = np.random.default_rng(4)
-    n = posterior.SKETCH_MIN_DRAWS
-    groups = {g: rng.standard_t(3, size=n) * (g + 1) for g in range(4)}
-    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
-    df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r.q for r in df.groupBy("g").agg(F.percentile_approx("v", [0.025, 0.975], post_ops.APPROX_ACCURACY).alias("q")).collect()}
-    for g, vs in groups.items():
-        for k, p in enumerate((0.025, 0.975)):
-            lo, hi = np.quantile(vs, p - 0.001), np.quantile(vs, p + 0.001)
-            assert lo <= got[g][k] <= hi
-
-
-def test_bracketed_quantiles_equal_exact_with_a_hot_group(spark):
+            if getattr(r, target) is not None:
+                groups.setdefault((r.region, r.t, target), []).append(getattr(r, target))
+    bands = {(r.region, r.t, r.target): r for r in posterior.credible_bands(spark, small_dir).collect()}
+    for key, values in groups.items():
+        got = bands[key]
+        want = (np.mean(values), *np.quantile(values, (0.025, 0.975)))
+        assert (got.mean, got.q025, got.q975) == pytest.approx(want, rel=1e-9)
+
+
+def test_counted_quantiles_equal_numpy_at_every_size(spark):
     rng = np.random.default_rng(9)
-    groups = {"hot": rng.standard_t(4, size=30000), "mid": rng.normal(size=4100), "tiny": rng.normal(size=7), "one": np.array([2.5])}
-    groups["hot"][:500] = 1.0  # many ties inside the hot group
-    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("hot", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = {"q025": 0.025, "q5": 0.5, "q975": 0.975}
-    got = {r.g: r for r in post_ops.bracketed_quantiles(df, ["g"], "v", probs, accuracy=1000).collect()}
-    for g, vs in groups.items():
-        assert got[g].n == len(vs)
-        for name, p in probs.items():
-            assert getattr(got[g], name) == pytest.approx(float(np.quantile(vs, p)), rel=1e-12, abs=1e-12)
+    groups = {str(n): rng.standard_t(4, size=n) for n in (3, 3999, 4001, 100_000)}
+    groups |= {"one": np.array([2.5]), "ties": np.repeat([-1.0, 0.0, 7.0], 2000), "narrow": 1e6 + rng.normal(size=5000)}
+    groups["100000"][:30_000] = 1.0
+    frame = pd.DataFrame({"g": np.repeat(list(groups), [len(v) for v in groups.values()]), "v": np.concatenate(list(groups.values()))})
+    df = spark.createDataFrame(frame).union(spark.sql("SELECT 'ties', CAST(NULL AS DOUBLE) UNION ALL SELECT 'none', NULL UNION ALL SELECT NULL, 4.0"))
+    probs = {"low": 0.0, "q025": 0.025, "q5": 0.5, "q975": 0.975, "high": 1.0}
+    got = {r.g: r for r in post_ops.counted_quantiles(df, ["g"], "v", probs).collect()}
+    for g, values in groups.items():
+        assert got[g].n == len(values)
+        assert got[g].mean == pytest.approx(np.mean(values), rel=1e-9)
+        assert got[g].sd == (None if len(values) == 1 else pytest.approx(np.std(values, ddof=1), rel=1e-9))
+        assert [got[g][k] for k in probs] == pytest.approx(np.quantile(values, list(probs.values())), rel=1e-12, abs=1e-12)
+    assert (got["ties"].n_rows, got["none"].n, got["none"].n_rows, got["none"].q5) == (6001, 0, 1, None)
+    assert (got[None].n, got[None].q5) == (1, 4.0)
 
 
 def test_blocked_lags_equal_direct_sums(spark):

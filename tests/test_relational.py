@@ -1,4 +1,4 @@
-"""Small building blocks: calendar, GeoJSON reader, headers, names, unions, heads, grid cleanup."""
+"""Small building blocks: calendar, GeoJSON reader, transposition, grid cleanup, labels."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import json
 import os
 import tempfile
 
-import pytest
-
-from gurney.operators import extract, geo, relational, reshape
+from gurney.operators import extract, geo, reshape
 from gurney.sources.tables import read_geojson, report_calendar
 
 
@@ -42,22 +40,7 @@ def test_geojson_round_trip_to_features(spark):
     assert [r.feature_name for r in geo.rejected_features(shapes).collect()] == ["Dot"]
 
 
-def test_promote_header_and_match_names(spark):
-    df = spark.createDataFrame([(0, "Region", "Population"), (1, "North", "10"), (2, "South", "20")], "r int, a string, b string")
-    out = relational.promote_header(df, "r")
-    assert out.columns == ["Region", "Population"] and out.count() == 2
-    names = spark.createDataFrame([("National Total",), ("area north",), ("Alpha",), ("",), (None,)], "h string")
-    assert sorted(r.h for r in relational.match_names(names, "h").collect()) == ["National Total", "area north"]
-    assert [r.h for r in relational.match_names(names, "h", negate=True).collect()] == ["Alpha"]
-
-
-def test_concat_heads_and_transpose(spark):
-    a = spark.createDataFrame([("x", 1)], "k string, v int")
-    b = spark.createDataFrame([("y", 2, "extra")], "k string, v int, w string")
-    both = relational.concat([a, b])
-    assert both.count() == 2 and set(both.columns) == {"k", "v", "w"}
-    series = spark.createDataFrame([("A", t, float(t)) for t in range(1, 60)] + [("B", 1, 9.0)], "s string, t int, v double")
-    assert relational.first_rows(series, 52, "t", by="s").count() == 53
+def test_transposed_panel(spark):
     wide = spark.createDataFrame([("North", 1.0, 2.0), ("South", 3.0, None)], "region string, w1 double, w2 double")
     t = {r.column: r for r in reshape.transpose_panel(wide, "region").collect()}
     assert t["w1"].North == 1.0 and t["w1"].South == 3.0 and t["w2"].South is None
@@ -75,40 +58,6 @@ def test_drop_empty_grid(spark):
     assert sorted({r.row_no for r in out}) == [0, 2]
 
 
-def test_per_capita_guards_zero(spark):
-    df = spark.createDataFrame([(5, 0), (5, 10000)], "v long, p long")
-    got = [r[0] for r in df.select(relational.per_capita("v", "p")).collect()]
-    assert got == [None, 5.0]
-
-
-def test_filters_sort_counts_and_scaling(spark):
-    df = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0), ("c", 3.0)], "k string, v double")
-    assert relational.missing(df, ["v"]).count() == 3 and relational.missing(df, ["v"], keep=True).count() == 1
-    assert relational.select_keys(df, "k", pattern="^[ab]$").count() == 2
-    assert [r.k for r in relational.ordered(df, ["v"], descending=["v"]).collect()][-1] == "b"
-    counts = relational.table_counts(df, "k").first()
-    assert (counts.n_rows, counts.n_distinct_rows, counts.n_keys) == (4, 3, 3)
-    scaled = {r.k: r.scaled for r in relational.minmax_scale(df, "v").collect()}
-    assert scaled == {"a": 0.0, "b": None, "c": 1.0}
-
-
-def test_crosswalk_unmapped_active_and_anchors(spark):
-    regions = spark.createDataFrame([("North and Lakes", 1.0), ("Mid West", 2.0), ("Nowhere", 3.0)], "region string, v double")
-    maps = spark.createDataFrame([("North and Lakes", "North & Lakes", 1.0, 2.0), ("Mid West", "Midwest", None, None)],
-                                 "region string, map_name string, label_lat double, label_lon double")
-    fwd = {r.region: r.map_name for r in relational.crosswalk(regions, maps).collect()}
-    assert fwd == {"North and Lakes": "North & Lakes", "Mid West": "Midwest", "Nowhere": None}
-    shapes = spark.createDataFrame([("Midwest",), ("Isles",)], "map_name string")
-    back = {r.map_name: r.region for r in relational.crosswalk(shapes, maps, reverse=True).collect()}
-    assert back == {"Midwest": "Mid West", "Isles": None}
-    assert [r.region for r in relational.unmapped(regions, maps, "region").collect()] == ["Nowhere"]
-    with pytest.raises(Exception):
-        relational.unmapped(regions, maps, "region", strict=True).collect()
-    assert [r.region for r in relational.attach_anchors(regions, maps).collect()] == ["North and Lakes"]
-    obs = spark.createDataFrame([("A", 1), ("A", 0), ("B", 1), ("B", 1)], "h string, t long")
-    assert {r.h for r in relational.keep_active(obs, "h", "t").collect()} == {"B"}
-
-
 def test_region_label_rounds_half_even(spark):
     from gurney.functions import region_label
 

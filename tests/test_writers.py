@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from gurney.plans import model, observations, pages, posterior, rates, thresholds
+from gurney.plans import model, observations, pages, posterior, rates, thresholds, written
+from gurney.sources import store
 
 
 def _tmp():
@@ -67,12 +69,51 @@ def test_fit_tables_and_gap_list(spark, mid_dir):
     assert gaps.isdisjoint(fitted)
 
 
-def test_range_ingest_appends_ok_days_and_rejects(spark, mid_dir):
+def test_range_ingest_appends_ok_days_and_rejects_once(spark, mid_dir):
     out = _tmp()
-    report = pages.ingest_range(spark, mid_dir, os.path.join(out, "records"), os.path.join(out, "rejects"))
+    for _ in range(2):
+        report = pages.report_range_ingest(spark, mid_dir, records_path=f"{out}/records", rejects_path=f"{out}/rejects")
     ok_days = {r.date for r in report.where("outcome = 'ok'").collect()}
-    recs = spark.read.parquet(os.path.join(out, "records"))
+    recs = spark.read.parquet(f"{out}/records")
     assert {r.report_date for r in recs.select("report_date").distinct().collect()} == ok_days
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert recs.count() == report.agg(F.sum("n_records")).first()[0]
+    rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.where("outcome = 'ok'").count() == 0
     assert rejects.count() == report.where("outcome <> 'ok'").count()
+
+
+def test_range_ingest_parses_only_pages_of_the_range(spark, mid_dir):
+    days = sorted(r.report_date for r in pages.pages(spark, mid_dir).select("report_date").distinct().collect())
+    found, elements = pages._parsed(spark, mid_dir, str(days[1]), str(days[len(days) // 2]))
+    assert 0 < found.count() < pages.pages(spark, mid_dir).count()
+    assert elements.join(found, "page_id", "left_anti").count() == 0
+
+
+def test_colour_records_are_appended_once(spark, small_dir):
+    path = f"{_tmp()}/records"
+    for _ in range(2):
+        records = pages.colour_report_extract(spark, small_dir, path)
+    assert spark.read.parquet(path).exceptAll(records).count() == 0
+    assert spark.read.parquet(path).count() == records.count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    written.clean_observations, written.hospital_thresholds, written.exact_boundaries, written.posterior_summary, written.parameter_tables,
+], ids=lambda job: job.__name__)
+def test_a_rerun_replaces_the_table(spark, small_dir, job):
+    path = f"{_tmp()}/table"
+    job(spark, small_dir, path)
+    rows = job(spark, small_dir, path)
+    back = spark.read.parquet(store.current(spark, path)).select(rows.columns)
+    assert len(store.versions(spark, path)) == 2 and back.count() == rows.count() > 0
+
+
+def test_rates_and_bands_are_written_long_and_wide(spark, small_dir):
+    out = _tmp()
+    weekly = written.weekly_rates(spark, small_dir, f"{out}/weekly")
+    wide = spark.read.parquet(store.current(spark, f"{out}/weekly/wide"))
+    assert wide.count() == weekly.select("region").distinct().count()
+    daily = written.daily_rates(spark, small_dir, f"{out}/daily")
+    assert spark.read.parquet(store.current(spark, f"{out}/daily/wide")).count() == daily.select("date").distinct().count()
+    bands = written.credible_bands(spark, small_dir, f"{out}/bands")
+    assert spark.read.parquet(store.current(spark, f"{out}/bands/q975")).count() == bands.select("target", "t").distinct().count()
