@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -156,6 +157,28 @@ def test_shared_passages(docs, rows, nothing):
     assert passages.shared_passages(nothing).count() == 0
 
 
+def edited(rng, words, n):
+    """``words`` with ``n`` of them replaced by made-up ones that occur nowhere else."""
+    out = list(words)
+    for i in rng.sample(range(len(out)), n):
+        out[i] = f"edit{rng.getrandbits(60):x}"
+    return out
+
+
+def surrounded(rng, *passages):
+    """A made-up text of unique words around and between the passages."""
+    filler = lambda: [f"w{rng.getrandbits(60):x}" for _ in range(40)]
+    return " ".join(sum(([*p, *filler()] for p in passages), filler()))
+
+
+def test_every_variant_of_a_passage_is_found(spark, nothing):
+    rng = random.Random(3)
+    passages_ = [[f"p{k}x{i}" for i in range(60)] for k in range(4)]
+    texts = [surrounded(rng, edited(rng, p, 5)) for p in passages_ for _ in range(20)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    assert set(found["id"]) | set(found["other_id"]) == set(range(80))
+
+
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 15, 20, 90]), np.array([3, 8, 40, 18, 23, 93])
     assert [c.tolist() for c in passages.best_chains(x, y, 4)] == [[0, 1, 3, 4], [5], [2]]
