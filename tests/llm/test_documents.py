@@ -179,6 +179,16 @@ def test_every_variant_of_a_passage_is_found(spark, nothing):
     assert set(found["id"]) | set(found["other_id"]) == set(range(80))
 
 
+def test_passages_at_the_limit_are_found(spark, nothing):
+    rng = random.Random(4)
+    texts = []
+    for k in range(40):
+        passage = [f"p{k}x{i}" for i in range(50)]
+        texts += [surrounded(rng, passage), surrounded(rng, edited(rng, passage, 10))]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    assert {frozenset(p) for p in zip(found["id"], found["other_id"])} == {frozenset((i, i + 1)) for i in range(0, 80, 2)}
+
+
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 15, 20, 90]), np.array([3, 8, 40, 18, 23, 93])
     assert [c.tolist() for c in passages.best_chains(x, y, 4)] == [[0, 1, 3, 4], [5], [2]]
