@@ -189,6 +189,15 @@ def test_passages_at_the_limit_are_found(spark, nothing):
     assert {frozenset(p) for p in zip(found["id"], found["other_id"])} == {frozenset((i, i + 1)) for i in range(0, 80, 2)}
 
 
+def test_every_place_of_a_passage_is_found(spark, nothing):
+    rng = random.Random(5)
+    one, two = ([f"{name}{i}" for i in range(60)] for name in "ab")
+    texts = [surrounded(rng, one, one), surrounded(rng, two), surrounded(rng, two[20:40], two, two)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    places = set(zip(found["id"], found["start"], found["stop"])) | set(zip(found["other_id"], found["other_start"], found["other_stop"]))
+    assert places == {(0, 40, 100), (0, 140, 200), (1, 40, 100), (2, 100, 160), (2, 200, 260)}
+
+
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 15, 20, 90]), np.array([3, 8, 40, 18, 23, 93])
     assert [c.tolist() for c in passages.best_chains(x, y, 4)] == [[0, 1, 3, 4], [5], [2]]
