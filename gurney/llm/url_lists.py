@@ -3,7 +3,7 @@
 Lists change: entries are added, removed and added again. The dated changes of an
 entry become validity intervals, and a capture is judged by the intervals that
 hold its fetch time. An entry names a host, with all hosts below it, or a URL
-prefix.
+prefix that ends with a whole part of the path or query or with a separator.
 
 Intervals are cut at the borders of fixed periods, so the join is on equal
 entry and period. A capture meets only the few intervals of its own period, and
@@ -26,9 +26,10 @@ def intervals(changes: DataFrame) -> DataFrame:
     ``change`` (``add`` or ``remove``) and ``changed_at``. An entry holds from
     its addition until the next change, whose time is excluded; the last one
     has a NULL ``valid_to``. Of changes at the same time the removal counts.
-    Changes without a pattern or time are ignored.
+    Patterns are returned in the form of :func:`plain_url`. Changes without a
+    pattern or time are ignored.
     """
-    changes = changes.where("pattern IS NOT NULL AND changed_at IS NOT NULL").groupBy("list", "action", F.lower("pattern").alias("pattern"), "changed_at").agg(F.max("change").alias("change"))
+    changes = changes.where("pattern IS NOT NULL AND changed_at IS NOT NULL").groupBy("list", "action", plain_url(F.col("pattern")).alias("pattern"), "changed_at").agg(F.max("change").alias("change"))
     order = Window.partitionBy("list", "action", "pattern").orderBy("changed_at")
     spans = changes.withColumn("valid_to", F.lead("changed_at").over(order)).where("change = 'add'")
     return spans.select("list", "action", "pattern", F.col("changed_at").alias("valid_from"), "valid_to")
@@ -38,15 +39,26 @@ def _period(time: Column) -> Column:
     return F.floor(F.unix_seconds(time) / (86400 * PERIOD_DAYS))
 
 
-def url_keys(url: Column) -> Column:
-    """Everything that an entry may name in a URL: its host and the hosts above it, and the host with each leading part of the path."""
+def plain_url(url: Column) -> Column:
+    """A URL or list entry in lower case, without scheme, user, port and fragment."""
     plain = F.lower(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?", ""))
-    host = F.regexp_replace(F.regexp_extract(plain, r"^([^/?#]*)", 1), r":[0-9]*$", "")
+    plain = F.regexp_replace(F.regexp_replace(plain, r"(?s)#.*", ""), r"^([^/?]*?):[0-9]*(?=[/?]|$)", "$1")
+    return F.regexp_replace(plain, r"^([^/?]*)\?", "$1/?")
+
+
+def url_keys(url: Column) -> Column:
+    """Everything that an entry may name in a URL: its host and the hosts above it, and the prefixes that end before or after a separator."""
+    plain = plain_url(url)
+    host = F.regexp_extract(plain, r"^([^/]*)", 1)
+    rest = F.substring(plain, F.length(host) + 1, F.length(plain))
+    rest = F.when(rest == "", "/").otherwise(rest)
     labels = F.split(host, r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.split(F.regexp_extract(plain, r"^[^/?#]*/([^?#]*)", 1), "/")
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(path)), lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i), "/")))
-    return F.array_distinct(F.filter(F.concat(hosts, prefixes), lambda k: ~k.endswith("/") & (k != "")))
+    path = F.regexp_extract_all(F.regexp_extract(rest, r"(?s)^([^?]*)", 1), F.lit("/|[^/]+"), F.lit(0))
+    query = F.regexp_extract_all(F.regexp_extract(rest, r"(?s)^[^?]*(.*)", 1), F.lit("[?&=]|[^?&=]+"), F.lit(0))
+    parts = F.concat(path, query)
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(host, F.array_join(F.slice(parts, 1, i), "")))
+    return F.array_distinct(F.filter(F.concat(hosts, F.when(host != "", prefixes).otherwise(F.array().cast("array<string>"))), lambda k: k != ""))
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

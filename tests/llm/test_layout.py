@@ -65,6 +65,18 @@ def test_lists_hold_from_their_addition_to_their_removal(spark):
     assert judged.where("capture.kept != kept").collect() == []
 
 
+def test_url_prefixes_end_with_a_part_or_a_separator(spark):
+    # Made-up entries and captures.
+    at = dt.datetime(2024, 1, 5)
+    urls = {"http://site.example/ads/": "/ads/", "https://u@SITE.example:8080/ads/ban/1.gif#top": "/ads/ /ads/ban", "http://site.example/ads": "", "http://site.example/a?id=7&x=1": "/a?id=7",
+            "http://site.example/a?id=78": "", "http://other.example/ads/ban": "", "http://root.example": "root", "http://site.example?q=1": "/?q"}
+    entries = ["site.example/ads/", "HTTP://Site.example:80/ads/ban", "site.example/a?id=7", "http://root.example/", "site.example?q"]
+    changes = spark.createDataFrame([("l", "block", e, "add", at) for e in entries], "list string, action string, pattern string, change string, changed_at timestamp")
+    judged = url_lists.judge_captures(spark.createDataFrame([(u, at) for u in urls], "url string, fetched_at timestamp"), changes)
+    found = {r["url"]: r["blocked_by"] for r in judged.select("capture.url", "blocked_by").collect()}
+    assert found == {u: ["l:root.example/"] if e == "root" else [f"l:site.example{x}" for x in e.split()] for u, e in urls.items()}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (500, 500), (1, 0)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
