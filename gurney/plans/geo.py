@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gurney.functions import region_label
 from gurney.operators import geo
-from gurney.plans.posterior import PARAMETER_TABLES_SQL, parameter_tables
-from gurney.operators.posterior import pick_run
+from gurney.plans.posterior import PARAMETER_TABLES_SQL, mean_by_parameter
+from gurney.session import cut_lineage, small
 from gurney.sources.tables import read_table
 
 
@@ -33,18 +33,17 @@ def interior_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alpha_map_layer(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Posterior baseline alpha on each map shape, scaled 0..1, with a display label.
+    """Posterior baseline alpha on each map shape, scaled 0..1, with a display label and the point to put it at.
 
     Fails when a region with an alpha has no map name, since its value would
     silently miss the map.
     """
-    params = pick_run(parameter_tables(spark, data_dir), run_id)
-    alpha = params.where((F.col("parameter") == "alpha") & F.col("region").isNotNull()).select(
-        "region", F.col("mean").alias("alpha")
-    )
+    means = mean_by_parameter(spark, data_dir, run_id)
+    # Read three times: one row per region.
+    alpha = cut_lineage(means.where((F.col("parameter") == "alpha") & F.col("region").isNotNull()).select("region", F.col("mean").alias("alpha")))
     maps = read_table(spark, data_dir, "map_regions").select("region", "map_name")
     unmapped = alpha.join(maps, "region", "left_anti").agg(F.count(F.lit(1)).alias("_unmapped"))
-    mapped = alpha.join(F.broadcast(maps), "region").select(F.col("map_name").alias("feature_name"), "region", "alpha")
+    mapped = alpha.join(small(maps), "region").select(F.col("map_name").alias("feature_name"), "region", "alpha")
     shapes = read_table(spark, data_dir, "region_shapes").select("feature_name")
     layer = shapes.join(mapped, "feature_name", "left")
     # The scale spans the alphas that reach a shape (one-row aggregate).
@@ -52,17 +51,12 @@ def alpha_map_layer(spark: SparkSession, data_dir: str, run_id: int | None = Non
     guard = F.when(F.col("_unmapped") > 0, F.raise_error(F.lit("a region with alpha has no map name")).cast("string"))
     layer = layer.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(unmapped)).where(guard.isNull())
     scaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("alpha") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    label = region_label("feature_name", "alpha", 2)
-    return layer.select(
-        "feature_name", "region", "alpha", scaled.alias("scaled"), label.alias("label"),
+    points = interior_label_points(spark, data_dir).select("feature_name", F.col("x").alias("label_x"), F.col("y").alias("label_y"))
+    return layer.join(points, "feature_name", "left").select(
+        "feature_name", "region", "alpha", scaled.alias("scaled"), region_label("feature_name", "alpha", 2).alias("label"), "label_x", "label_y",
     )
 
 
-def alpha_map_layer_with_points(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """The alpha layer with each shape's interior label point attached."""
-    return alpha_map_layer(spark, data_dir, run_id).join(interior_label_points(spark, data_dir), "feature_name", "left")
-
-
 # --- Portable SQL statements of the same results ---
 
 REGION_FEATURE_SCAN_SQL = """
@@ -84,6 +78,7 @@ SELECT feature_name, polygon_no::INTEGER AS polygon_no, ring_no::INTEGER AS ring
        6378137 * radians(pt[1]) AS x, 6378137 * ln(tan(pi() / 4 + radians(pt[2]) / 2)) AS y
 FROM v"""
 
+#: The layer without its label points, of which any inside the shape will do.
 ALPHA_MAP_LAYER_SQL = f"""
 WITH p AS ({PARAMETER_TABLES_SQL}),
 a AS (SELECT region, mean AS alpha FROM p WHERE parameter = 'alpha' AND region IS NOT NULL

@@ -29,11 +29,6 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(spark, data_dir)
 
 
-def write_clean_observations(df: DataFrame, path: str) -> None:
-    """Write the cleaned table partitioned by year."""
-    df.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(path)
-
-
 def trolley_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital-days whose ED and ward counts do not add up to the reported total."""
     obs = observations(spark, data_dir)

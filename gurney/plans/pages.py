@@ -102,13 +102,17 @@ def colour_report_extract(spark: SparkSession, data_dir: str, records_path: str
     return records
 
 
+def bulletin_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Records of every archived page, and the pages that yield none with the reason."""
+    p, mains, main_cells = _main_cells(spark, data_dir)
+    records = cut_lineage(colour_records(p, main_cells))
+    reason = F.when(F.col("n_tables") == 0, "no_table").otherwise("no_records")
+    return records, mains.join(records, "page_id", "left_anti").select("page_id", "report_date", reason.alias("reason"))
+
+
 def colour_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that yield nothing, with the reason: no table, or a table without records."""
-    p, mains, main_cells = _main_cells(spark, data_dir)
-    got = extract.offset_records(main_cells, colours=True).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    out = mains.join(got, "page_id", "left")
-    reason = F.when(F.col("n_tables") == 0, "no_table").when(F.col("n").isNull(), "no_records")
-    return out.select("page_id", "report_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return bulletin_records(spark, data_dir)[1]
 
 
 def plain_report_extract(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None,
@@ -158,7 +162,8 @@ def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-0
     """One row per calendar day of the range: pages, records and the day's outcome.
 
     Only pages of the range are parsed. Their records are appended to
-    ``records_path``, and days without any to ``rejects_path``.
+    ``records_path``. The table at ``rejects_path`` gets the range's days without any
+    in place of those it held of the range, so a day that succeeds later leaves it.
     """
     p, mains, main_cells = _main_cells(spark, data_dir, start, end)
     records = cut_lineage(colour_records(p, main_cells))
@@ -182,7 +187,9 @@ def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-0
     )
     report = cut_lineage(out.select("date", n_pages.alias("n_pages"), n_records.alias("n_records"), outcome.alias("outcome")))
     append_new(records, records_path or scratch_path(spark, "raw-records"), "page_id")
-    append_new(report.where("outcome <> 'ok'"), rejects_path or scratch_path(spark, "rejected-days"), "date")
+    rejects_path = rejects_path or scratch_path(spark, "rejected-days")
+    held = store.read_current(spark, rejects_path, report.schema).where(~F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    store.write_next(held.unionByName(report.where("outcome <> 'ok'")), rejects_path)
     return report
 
 

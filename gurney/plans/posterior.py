@@ -36,10 +36,6 @@ def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(draws(spark, data_dir))
 
 
-def write_summary(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def approx_posterior_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and node: exact mean and sketch-based 2.5%, 50% and 97.5% quantiles."""
     probs = {"q025": 0.025, "q50": 0.5, "q975": 0.975}
@@ -80,11 +76,6 @@ def parameter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parameters(spark, data_dir, draws(spark, data_dir))
 
 
-def write_parameter_tables(df: DataFrame, path: str) -> None:
-    """One table per parameter family (alpha, beta, gamma, tau, phi)."""
-    df.write.mode("overwrite").partitionBy("parameter").parquet(path)
-
-
 def _run_params(spark: SparkSession, data_dir: str, run_id) -> DataFrame:
     return _parameters(spark, data_dir, posterior.pick_run(draws(spark, data_dir), run_id))
 
@@ -101,12 +92,39 @@ def baseline_ranking(spark: SparkSession, data_dir: str, run_id: int | None = No
     )
 
 
+def mean_by_parameter(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Posterior mean of each parameter of a run, with the region it belongs to."""
+    run = posterior.pick_run(draws(spark, data_dir), run_id).select(*posterior.parse_node("node"), "value")
+    means = run.where(F.col("parameter").isin(*FAMILIES)).groupBy("parameter", "idx").agg(F.avg("value").alias("mean"))
+    # One row per region.
+    named = means.join(F.broadcast(region_index(spark, data_dir)), "idx", "left")
+    return named.select("parameter", F.when(F.col("parameter") != "phi", F.col("region")).alias("region"), "mean")
+
+
 def mean_parameters(spark: SparkSession, data_dir: str, run_id=None) -> DataFrame:
     """Per region the posterior means of alpha, beta, gamma and tau, plus the shared phi."""
-    p = _run_params(spark, data_dir, run_id)
-    per_region = p.where(F.col("region").isNotNull()).groupBy("region").pivot("parameter", ["alpha", "beta", "gamma", "tau"]).agg(F.first("mean"))
-    phi = p.where(F.col("parameter") == "phi").select(F.first("mean").alias("phi"))
-    return per_region.crossJoin(F.broadcast(phi))
+    return model.mean_table(mean_by_parameter(spark, data_dir, run_id))
+
+
+def baseline_rank_probabilities(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """How often each region holds each rank when regions are ranked by baseline within every joint draw.
+
+    Draws that lack a region's baseline are left out, and every region has a row
+    for every rank, also for those it never holds.
+    """
+    run = posterior.pick_run(draws(spark, data_dir), run_id).select("chain", "iteration", *posterior.parse_node("node"), "value")
+    alpha = run.where(F.col("parameter") == "alpha").join(F.broadcast(region_index(spark, data_dir)), "idx")
+    regions = cut_lineage(alpha.select("region").distinct())
+    n = regions.count()
+    # An array holds one baseline per region; larger baselines first, then names in order.
+    ranked = alpha.groupBy("chain", "iteration").agg(F.sort_array(F.collect_set(F.struct((-F.col("value")).alias("v"), "region"))).alias("order"))
+    ranked = ranked.where(F.size("order") == n)
+    held = ranked.select(F.posexplode("order.region").alias("rank", "region")).groupBy("region", "rank").agg(F.count("*").alias("n_draws"))
+    grid = regions.select("region", F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0)))).alias("rank"))
+    counts = grid.join(held, ["region", "rank"], "left").select("region", "rank", F.coalesce("n_draws", F.lit(0)).alias("n_draws"))
+    # Each draw gives a region one rank, so a region's counts add up to the number of draws.
+    total = F.sum("n_draws").over(Window.partitionBy("region"))
+    return counts.select("region", (F.col("rank") + 1).alias("rank"), "n_draws", F.try_divide("n_draws", total).alias("probability"))
 
 
 def seasonal_mean_curve(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -124,16 +142,8 @@ def seasonal_mean_curve(spark: SparkSession, data_dir: str, run_id: int | None =
 def ar1_residual_diagnostics(spark: SparkSession, data_dir: str, run_id: int | None = None,
                              base: DataFrame | None = None) -> DataFrame:
     """One-step fitted values from posterior means, residuals and standardised residuals."""
-    params = mean_parameters(spark, data_dir, run_id)
-    panel = model.with_previous(base if base is not None else model_input_panel(spark, data_dir))
-    t = F.col("t")
-    mu = model.seasonal_mean("alpha", "beta", "gamma", t)
-    mu_prev = model.seasonal_mean("alpha", "beta", "gamma", t - 1)
-    # One parameter row per region.
-    rows = panel.join(F.broadcast(params), "region").select(
-        "region", "t", F.col("value").alias("observed"),
-        model.one_step(mu, mu_prev, F.col("y_prev"), F.col("phi"), t).alias("fitted"),
-    ).withColumn("residual", F.col("observed") - F.col("fitted"))
+    panel = base if base is not None else model_input_panel(spark, data_dir)
+    rows = model.residuals(panel, mean_parameters(spark, data_dir, run_id))
     sd = F.stddev_samp("residual").over(Window.partitionBy("region"))
     return rows.withColumn("std_residual", F.col("residual") / sd)
 
@@ -220,13 +230,6 @@ def credible_bands(spark: SparkSession, data_dir: str, run_id: int | None = None
     return _bands(spark, data_dir, run_id)
 
 
-def write_band_tables(bands: DataFrame, path: str) -> None:
-    """Wide week-by-region tables, one per target and statistic."""
-    for stat in ("mean", "q025", "q975"):
-        wide = bands.groupBy("target", "t").pivot("region").agg(F.first(stat))
-        wide.write.mode("overwrite").partitionBy("target").parquet(f"{path}/{stat}")
-
-
 def observed_vs_bands(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Observed weekly rates beside the model's mean and 95% bands; flags weeks outside the band."""
     panel = _panel_once(spark, data_dir)
@@ -363,3 +366,15 @@ SELECT p.region, p.t, p.week_end, p.value AS observed,
 FROM panel p
 LEFT JOIN bands m ON m.region = p.region AND m.t = p.t AND m.target = 'mu'
 LEFT JOIN bands f ON f.region = p.region AND f.t = p.t AND f.target = 'fullmod'"""
+
+BASELINE_RANK_PROBABILITIES_SQL = f"""WITH {REGION_INDEX_SQL},
+alpha AS (SELECT chain, iteration, region, value FROM (SELECT *, {_PARSE} FROM sampler_draws) JOIN regions USING (idx)
+          WHERE parameter = 'alpha' AND run_id = (SELECT min(run_id) FROM sampler_draws)),
+names AS (SELECT DISTINCT region FROM alpha),
+ranked AS (SELECT region, row_number() OVER (PARTITION BY chain, iteration ORDER BY value DESC, region) AS rank,
+                  count(*) OVER (PARTITION BY chain, iteration) AS n FROM alpha),
+held AS (SELECT region, rank, count(*) AS n_draws FROM ranked WHERE n = (SELECT count(*) FROM names) GROUP BY ALL)
+SELECT names.region, r.rank::INTEGER AS rank, coalesce(n_draws, 0) AS n_draws,
+       coalesce(n_draws, 0) / sum(n_draws) OVER (PARTITION BY names.region) AS probability
+FROM names CROSS JOIN (SELECT unnest(range(1, (SELECT count(*) FROM names) + 1)) AS rank) r
+LEFT JOIN held ON held.region = names.region AND held.rank = r.rank"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gurney.functions import region_label, round_half_even
@@ -24,19 +24,6 @@ def weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.weekly_rollup(daily_rates(spark, data_dir)).select("region", "week_end", "value", "n_days")
 
 
-def write_daily_tables(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the long daily panel (partitioned by year) and the wide date-by-region table."""
-    daily = daily_rates(spark, data_dir)
-    daily.withColumn("year", F.year("date")).write.mode("overwrite").partitionBy("year").parquet(f"{path}/long")
-    reshape.to_wide(daily, "date", "region", "value").write.mode("overwrite").parquet(f"{path}/wide")
-
-
-def write_weekly_tables(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the long weekly table and the region-by-week export (headed CSV)."""
-    weekly_rates(spark, data_dir).write.mode("overwrite").parquet(f"{path}/long")
-    weekly_wide(weekly_rates(spark, data_dir)).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}/wide")
-
-
 def weekly_rates_dated_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rates using the region each hospital belonged to on each day."""
     raw = read_table(spark, data_dir, "trolley_counts")
@@ -77,11 +64,6 @@ def weekly_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_wide(weekly_rates(spark, data_dir))
 
 
-def write_weekly_wide(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the region-by-week export as headed CSV."""
-    weekly_wide_export(spark, data_dir).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
 def weekly_panel_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the wide export back to long form, keeping empty cells."""
     wide = weekly_wide(cut_lineage(weekly_rates(spark, data_dir)))
@@ -100,6 +82,33 @@ def dashboard_region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("region", "map_name", "label_lat", "label_lon", "mean_rate", label.alias("label"))
 
 
+def regional_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's year: mean daily rate, worst week, and the change from the year before.
+
+    The change compares the days (month and day) for which the region has a rate
+    in both years, so a half year is held against the same half.
+    """
+    # One row per region-day, read by three branches: materialised once.
+    daily = cut_lineage(daily_rates(spark, data_dir))
+    weekly = rollups.weekly_rollup(daily).where("value IS NOT NULL")
+    days = daily.where("value IS NOT NULL").withColumn("year", F.year("date"))
+    years = days.groupBy("region", "year").agg(F.count("*").alias("n_days"), F.avg("value").alias("mean_daily_rate"))
+    ending = weekly.withColumn("year", F.year("week_end"))
+    most = F.max("value").over(Window.partitionBy("region", "year"))
+    # Weeks that differ by no more than rounding are equal; the earliest of them counts.
+    peaks = ending.withColumn("most", most).where(F.col("value") >= F.col("most") - F.abs("most") * 1e-12)
+    peaks = peaks.groupBy("region", "year").agg(F.min(F.struct("week_end", "value")).alias("peak"))
+    leap_day = (F.month("date") == 2) & (F.dayofmonth("date") == 29)
+    before = days.where(~leap_day).select("region", F.add_months("date", 12).alias("date"), F.col("value").alias("last_value"))
+    change = days.where(~leap_day).join(before, ["region", "date"]).groupBy("region", "year").agg(
+        F.try_divide(F.sum("value"), F.sum("last_value")).alias("ratio_to_last_year")
+    )
+    return years.join(peaks, ["region", "year"], "left").join(change, ["region", "year"], "left").select(
+        "region", "year", "n_days", "mean_daily_rate", F.col("peak.week_end").alias("peak_week_end"),
+        F.col("peak.value").alias("peak_weekly_rate"), "ratio_to_last_year",
+    )
+
+
 # --- Portable SQL statements of the same results ---
 
 RATES_SQL = f"""{TYPED_RECORDS_SQL},
@@ -164,3 +173,14 @@ WEEKLY_PANEL_UNPIVOT_SQL = f"""WITH {RATES_SQL}
 SELECT r.region, w.week_end, weekly.value
 FROM (SELECT DISTINCT region FROM weekly) r CROSS JOIN (SELECT DISTINCT week_end FROM weekly) w
 LEFT JOIN weekly ON weekly.region = r.region AND weekly.week_end = w.week_end"""
+
+REGIONAL_YEAR_REVIEW_SQL = f"""WITH {RATES_SQL},
+days AS (SELECT region, date, value, year(date) AS year FROM daily WHERE value IS NOT NULL),
+peaks AS (SELECT region, year(week_end) AS year, week_end, value FROM weekly WHERE value IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY region, year(week_end) ORDER BY round(value, 9) DESC, week_end) = 1),
+ratios AS (SELECT d.region, d.year, CASE WHEN sum(p.value) <> 0 THEN sum(d.value) / sum(p.value) END AS ratio
+           FROM days d JOIN days p ON p.region = d.region AND p.year = d.year - 1 AND month(p.date) = month(d.date) AND day(p.date) = day(d.date)
+           GROUP BY ALL)
+SELECT d.region, d.year::INTEGER AS year, count(*) AS n_days, avg(d.value) AS mean_daily_rate, any_value(k.week_end) AS peak_week_end,
+       any_value(k.value) AS peak_weekly_rate, any_value(r.ratio) AS ratio_to_last_year
+FROM days d LEFT JOIN peaks k USING (region, year) LEFT JOIN ratios r USING (region, year) GROUP BY d.region, d.year"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gurney.operators import cleaning
 from gurney.plans.observations import TYPED_RECORDS_SQL, observations
 from gurney.session import cut_lineage, scratch_path
 from gurney.sources import store
@@ -65,6 +67,93 @@ def append_without_duplicates(spark: SparkSession, data_dir: str, store_path: st
     return _running(added, before).select("batch_date", "rows_added", "rows_after")
 
 
+def catch_up(delivered: DataFrame, path: str) -> DataFrame:
+    """Add those rows of a delivery that the store at ``path`` lacks; a report by month of ``scraped_at``.
+
+    Rows are equal when all columns are, NULLs included. Store and delivery are
+    counted together, so one shuffle finds repeats within the delivery and rows
+    stored before, and the months need no loop. A replay adds nothing.
+    """
+    spark, columns = delivered.sparkSession, delivered.columns
+    month = F.trunc("scraped_at", "month").alias("batch_month")
+    held = spark.read.schema(delivered.schema).parquet(path).select(*columns) if store.exists(spark, path) else delivered.limit(0)
+    both = held.withColumn("_stored", F.lit(1)).unionByName(delivered.withColumn("_stored", F.lit(0)))
+    distinct = both.groupBy(*columns).agg(F.max("_stored").alias("_stored"), F.count_if(F.col("_stored") == 0).alias("_received"))
+    # Settled before the write, which changes what the store holds; rows it has already need no copy.
+    new = F.col("_stored") == 0
+    distinct = cut_lineage(distinct.select(month, new.alias("_new"), "_received", F.when(new, F.struct(*columns)).alias("_row")))
+    before = distinct.where("NOT _new").count()
+    distinct.where("_new").select("_row.*", "batch_month").hint("rebalance", "batch_month").write.mode("append").partitionBy("batch_month").parquet(path)
+    report = distinct.where("_received > 0").groupBy("batch_month").agg(F.sum("_received").alias("rows_received"), F.count_if("_new").alias("rows_added"))
+    # One row per month.
+    upto = F.sum("rows_added").over(Window.orderBy("batch_month").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(before)
+    return report.withColumn("rows_after", upto).select(
+        "batch_month", (F.col("rows_after") - F.col("rows_added")).alias("rows_before"), "rows_received", "rows_added", "rows_after"
+    )
+
+
+def store_catch_up(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01", store_path: str | None = None) -> DataFrame:
+    """Bring a store that ends at ``cutoff`` up to date from a delivery of the whole table, month by month."""
+    path = store_path or scratch_path(spark, "caught-up-store")
+    raw = read_table(spark, data_dir, "trolley_counts")
+    if not store.exists(spark, path):
+        catch_up(raw.where(F.col("scraped_at") < F.lit(cutoff).cast("timestamp_ntz")), path)
+    return catch_up(raw, path)
+
+
+class CompactedStore:
+    """Typed observation rows as a snapshot of resolved rows and a log of later ones.
+
+    Readers get one row per hospital and date, the winner over both. Batches are
+    appended to the log; compacting folds the log up to a time into the snapshot
+    and writes both as the next version, so reads do not slow down with history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.schema = cleaning.type_records(spark.createDataFrame([], RAW_COUNTS_SCHEMA)).schema
+
+    def rows(self) -> DataFrame:
+        """Snapshot and log rows; ``kind`` tells them apart."""
+        return store.read_current(self.spark, self.path, T.StructType([*self.schema.fields, T.StructField("kind", T.StringType())]))
+
+    def current(self) -> DataFrame:
+        """What readers get: the winning row of each hospital and date."""
+        return cleaning.latest_per_key(self.rows().drop("kind"))
+
+    def append(self, raw: DataFrame) -> None:
+        """Add a batch of scraped rows to the log, without summary rows and rows with an invalid date."""
+        typed = cleaning.drop_subtotals(cleaning.type_records(raw)).withColumn("kind", F.lit("log"))
+        target = store.current(self.spark, self.path) or store.next_path(self.spark, self.path)
+        typed.write.mode("append").partitionBy("kind").parquet(target)
+
+    def compact(self, until: str) -> DataFrame:
+        """Fold log rows scraped before ``until`` into the snapshot; a report by month of the report date.
+
+        The winner among a day's rows is the greatest of them, so folding in
+        steps gives the same rows as all at once.
+        """
+        before = self.rows()
+        old = (F.col("kind") == "snapshot") | (F.col("scraped_at") < F.lit(until).cast("timestamp_ntz"))
+        snapshot = cleaning.latest_per_key(before.where(old).drop("kind")).withColumn("kind", F.lit("snapshot"))
+        log_before = cut_lineage(before.where("kind = 'log'").groupBy(F.trunc("date", "month").alias("month")).agg(F.count("*").alias("log_rows_before")))
+        store.write_next(snapshot.unionByName(before.where(~old)), self.path, ["kind"])
+        month = F.trunc("date", "month").alias("month")
+        after = self.rows().groupBy(month).agg(
+            F.count_if(F.col("kind") == "snapshot").alias("snapshot_rows"), F.count_if(F.col("kind") == "log").alias("log_rows_after")
+        )
+        current = self.current().groupBy(month).agg(F.count("*").alias("current_rows"))
+        return log_before.join(after, "month").join(current, "month").select("month", "log_rows_before", "snapshot_rows", "log_rows_after", "current_rows")
+
+
+def store_compaction(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01", store_path: str | None = None) -> DataFrame:
+    """Replace the log of rows scraped before ``cutoff`` by a snapshot; rows per month before and after."""
+    held = CompactedStore(spark, store_path or scratch_path(spark, "compacted-store"))
+    if store.current(spark, held.path) is None:
+        held.append(read_table(spark, data_dir, "trolley_counts"))
+    return held.compact(cutoff)
+
+
 def store_deduplication(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Stage the store's distinct rows as its next version and report rows removed.
 
@@ -142,3 +231,18 @@ CHUNKED_BACKFILL_WRITE_SQL = f"""WITH {TYPED_RECORDS_SQL}
 SELECT year(date)::INTEGER AS year, CASE WHEN date <= make_date(year(date), 6, 1) THEN 1 ELSE 2 END AS half,
        count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date, count(DISTINCT hospital) AS n_hospitals
 FROM clean GROUP BY ALL"""
+
+STORE_CATCH_UP_SQL = """
+WITH months AS (SELECT date_trunc('month', scraped_at)::DATE AS batch_month, count(*) AS rows_received FROM trolley_counts GROUP BY 1),
+fresh AS (SELECT date_trunc('month', scraped_at)::DATE AS batch_month, count(*) AS n FROM (SELECT DISTINCT * FROM trolley_counts)
+          WHERE scraped_at >= '2025-01-01' GROUP BY 1),
+held AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM trolley_counts) WHERE scraped_at < '2025-01-01')
+SELECT batch_month, held.n + sum(coalesce(fresh.n, 0)) OVER w - coalesce(fresh.n, 0) AS rows_before, rows_received,
+       coalesce(fresh.n, 0) AS rows_added, held.n + sum(coalesce(fresh.n, 0)) OVER w AS rows_after
+FROM months LEFT JOIN fresh USING (batch_month) CROSS JOIN held WINDOW w AS (ORDER BY batch_month)"""
+
+STORE_COMPACTION_SQL = f"""WITH {TYPED_RECORDS_SQL},
+log AS (SELECT hospital, date, date_trunc('month', date)::DATE AS month, scraped_at < '2025-01-01' AS old FROM typed WHERE NOT hospital LIKE '% Total')
+SELECT month, count(*) AS log_rows_before, count(DISTINCT (hospital, date)) FILTER (WHERE old) AS snapshot_rows,
+       count(*) FILTER (WHERE NOT old) AS log_rows_after, count(DISTINCT (hospital, date)) AS current_rows
+FROM log GROUP BY month"""

@@ -27,10 +27,6 @@ def hospital_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds_from_observations(cleaning.resolved_statuses(raw))
 
 
-def write_thresholds(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def coloured_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a status colour, typed and resolved per hospital-day, subtotals kept."""
     raw = read_table(spark, data_dir, "trolley_counts").where(F.col("total_color").isNotNull())
@@ -53,10 +49,6 @@ def exact_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.exact_boundaries(trans)
 
 
-def write_exact_boundaries(spark: SparkSession, data_dir: str, path: str) -> None:
-    exact_boundaries(spark, data_dir).write.mode("overwrite").parquet(path)
-
-
 def threshold_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hospitals share each inferred amber and each red threshold."""
     return thresholds.threshold_counts(hospital_thresholds(spark, data_dir))

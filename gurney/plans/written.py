@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gurney.operators import reshape
 from gurney.plans import model, observations, posterior, rates, thresholds
-from gurney.session import scratch_path
+from gurney.session import cut_lineage, scratch_path
 from gurney.sources import store
 
 
@@ -22,8 +22,9 @@ def _written(df: DataFrame, path: str, partition_by=()) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The cleaned observations."""
-    return _written(observations.clean_observations(spark, data_dir), path or scratch_path(spark, "observations"))
+    """The cleaned observations, in one folder per report year."""
+    obs = observations.clean_observations(spark, data_dir).withColumn("year", F.year("date"))
+    return _written(obs, path or scratch_path(spark, "observations"), ["year"]).drop("year")
 
 
 def daily_rates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -73,5 +74,8 @@ def credible_bands(spark: SparkSession, data_dir: str, path: str | None = None,
 
 
 def seasonal_ar1_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Summary of the fitted seasonal model."""
-    return _written(model.seasonal_ar1_fit(spark, data_dir), path or scratch_path(spark, "seasonal-fit"))
+    """Summary of the fitted seasonal model: one table per parameter family, and the regions ``left_out`` for gaps."""
+    path = path or scratch_path(spark, "seasonal-fit")
+    panel = cut_lineage(rates.model_input_panel(spark, data_dir))
+    store.write_next(model.gap_regions(panel), f"{path}/left_out")
+    return _written(model.seasonal_ar1_fit(spark, data_dir, panel=panel), f"{path}/parameters", ["parameter"])

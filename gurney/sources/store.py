@@ -52,11 +52,15 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(cur)
 
 
+def next_path(spark: SparkSession, path: str) -> str:
+    """The folder of the version after the newest complete one."""
+    v = versions(spark, path)
+    return f"{path}/{VERSION_PREFIX}{(v[-1] + 1 if v else 1):06d}"
+
+
 def write_next(df: DataFrame, path: str, partition_by=()) -> str:
     """Write ``df`` as the next version; the current one stays readable until this succeeds."""
-    spark = df.sparkSession
-    v = versions(spark, path)
-    target = f"{path}/{VERSION_PREFIX}{(v[-1] + 1 if v else 1):06d}"
+    target = next_path(df.sparkSession, path)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -64,55 +68,6 @@ def write_next(df: DataFrame, path: str, partition_by=()) -> str:
     return target
 
 
-def count_rows(spark: SparkSession, path: str | None, schema) -> int:
-    if path is None or not exists(spark, path):
-        return 0
-    return spark.read.schema(schema).parquet(path).count()
-
-
 def with_batch_date(df: DataFrame, ts: str = "scraped_at") -> DataFrame:
     """Batch key of a scraped row: the calendar date it was scraped."""
     return df.withColumn("batch_date", F.to_date(ts))
-
-
-def append_batch(batch: DataFrame, path: str, schema) -> tuple[int, int, int]:
-    """Append a whole batch (repeats included); returns rows before, added and after.
-
-    The store is created by the first append. The added count is observed
-    while writing, so the batch is read once.
-    """
-    from pyspark.sql import Observation
-
-    spark = batch.sparkSession
-    before = count_rows(spark, path, schema)
-    obs = Observation("append")
-    batch.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
-    added = int(obs.get["n"])
-    return before, added, before + added
-
-
-def merge_batch(batch: DataFrame, path: str, schema, key_cols=None) -> tuple[int, int, int]:
-    """Append the batch's distinct rows that the store does not hold yet.
-
-    Rows are equal when every column is equal, NULLs comparing equal. Identical
-    rows share their scrape time and so their ``batch_date`` partition; the
-    anti join reads only the store partitions of the batch's dates. Replaying
-    a batch adds nothing.
-    """
-    from pyspark.sql import Observation
-
-    spark = batch.sparkSession
-    cols = [f.name for f in schema.fields]
-    fresh = with_batch_date(batch.select(*cols).distinct())
-    before = count_rows(spark, path, schema)
-    if before:
-        stored = spark.read.parquet(path).select(*cols, "batch_date")
-        days = fresh.select("batch_date").distinct()
-        # The batch's distinct scrape days: bounded by the calendar.
-        stored = stored.join(F.broadcast(days), "batch_date", "left_semi")
-        cond = [fresh[c].eqNullSafe(stored[c]) for c in cols + ["batch_date"]]
-        fresh = fresh.join(stored, cond, "left_anti")
-    obs = Observation("merge")
-    fresh.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("batch_date").parquet(path)
-    added = int(obs.get["n"])
-    return before, added, before + added

@@ -66,9 +66,17 @@ DRAWS_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+AREA_RATES_SCHEMA = T.StructType([
+    T.StructField("area", T.StringType()),
+    T.StructField("week_end", T.DateType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 SCHEMAS = {
     "trolley_counts": RAW_COUNTS_SCHEMA,
     "report_pages": PAGES_SCHEMA,
+    "early_bulletins": PAGES_SCHEMA,
+    "weekly_area_rates": AREA_RATES_SCHEMA,
     "site_regions": SITE_REGIONS_SCHEMA,
     "catchment_population": POPULATION_SCHEMA,
     "map_regions": MAP_REGIONS_SCHEMA,
@@ -87,14 +95,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
-    """Headed CSV files with a given schema; blank fields are missing."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(paths)
+def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:
+    """Headed CSV files; blank fields are missing. Without a schema, columns are text named by the header."""
+    reader = spark.read.option("header", True).option("escape", '"')
+    return (reader.schema(schema) if schema else reader).csv(paths)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with headed CSV files, keeping white space around values."""
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def report_calendar(spark: SparkSession, ranges, url_template: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "trolley_counts", "report_pages", "site_regions", "catchment_population",
-    "map_regions", "region_shapes", "sampler_draws",
+    "map_regions", "region_shapes", "sampler_draws", "early_bulletins", "weekly_area_rates",
 ]
 
 

@@ -11,7 +11,6 @@ from tests.oracle import assert_same, duck
 CASES = [
     (jobs.region_feature_scan, jobs.REGION_FEATURE_SCAN_SQL),
     (jobs.web_mercator_projection, jobs.WEB_MERCATOR_PROJECTION_SQL),
-    (jobs.alpha_map_layer, jobs.ALPHA_MAP_LAYER_SQL),
 ]
 
 
@@ -70,3 +69,10 @@ def test_label_points_inside_projected_shapes(spark, mid_dir):
     polys = {k: {p: [rings[r] for r in sorted(rings)] for p, rings in v.items()} for k, v in polys.items()}
     pts = {r.feature_name: (r.polygon_no, r.x, r.y) for r in jobs.interior_label_points(spark, mid_dir).collect()}
     _check_points(pts, polys)
+
+
+def test_every_shape_of_the_layer_has_its_label_point(spark, mid_dir):
+    layer = jobs.alpha_map_layer(spark, mid_dir)
+    assert_same(layer.drop("label_x", "label_y"), duck(mid_dir), jobs.ALPHA_MAP_LAYER_SQL, digits=10)
+    points = {r.feature_name: (r.x, r.y) for r in jobs.interior_label_points(spark, mid_dir).collect()}
+    assert {r.feature_name: (r.label_x, r.label_y) for r in layer.collect()} == points

@@ -30,31 +30,6 @@ def _row(day, name, total, ts, colour=None):
     return (day, name, None, None, total, colour, None, None, None, None, None, ts)
 
 
-def test_merge_batches_store_distinct_rows_and_replay_adds_nothing(spark):
-    t1 = dt.datetime(2024, 6, 1, 9, 0)
-    t2 = dt.datetime(2024, 6, 2, 9, 0)
-    b1 = [_row("01/06/2024", "A", "3", t1), _row("01/06/2024", "A", "3", t1), _row("01/06/2024", "B", None, t1)]
-    b2 = [_row("01/06/2024", "A", "4", t2), _row("01/06/2024", "B", None, t1)]
-    path = tempfile.mkdtemp(prefix="gurney-merge-") + "/store"
-    df1 = spark.createDataFrame(b1, RAW_COUNTS_SCHEMA)
-    df2 = spark.createDataFrame(b2, RAW_COUNTS_SCHEMA)
-    assert store.merge_batch(df1, path, RAW_COUNTS_SCHEMA) == (0, 2, 2)
-    assert store.merge_batch(df2, path, RAW_COUNTS_SCHEMA) == (2, 1, 3)
-    assert store.merge_batch(df2, path, RAW_COUNTS_SCHEMA) == (3, 0, 3)
-    assert store.merge_batch(df1, path, RAW_COUNTS_SCHEMA) == (3, 0, 3)
-    stored = spark.read.parquet(path).drop("batch_date")
-    want = df1.unionByName(df2).distinct()
-    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
-
-
-def test_append_batch_counts(spark):
-    path = tempfile.mkdtemp(prefix="gurney-append-") + "/store"
-    t = dt.datetime(2024, 6, 1, 9, 0)
-    df = spark.createDataFrame([_row("01/06/2024", "A", "1", t)] * 3, RAW_COUNTS_SCHEMA)
-    assert store.append_batch(df, path, RAW_COUNTS_SCHEMA) == (0, 3, 3)
-    assert store.append_batch(df, path, RAW_COUNTS_SCHEMA) == (3, 3, 6)
-
-
 def test_versioned_rewrite_keeps_old_version_readable(spark, small_dir):
     path = tempfile.mkdtemp(prefix="gurney-versions-") + "/store"
     raw = read_table(spark, small_dir, "trolley_counts")

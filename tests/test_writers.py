@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from gurney.plans import model, observations, pages, posterior, rates, thresholds, written
+from gurney.plans import model, observations, pages, written
 from gurney.sources import store
 
 
@@ -17,56 +18,24 @@ def _tmp():
 
 
 def test_cleaned_table_by_year(spark, small_dir):
-    path = os.path.join(_tmp(), "clean")
-    obs = observations.clean_observations(spark, small_dir)
-    observations.write_clean_observations(obs, path)
-    back = spark.read.parquet(path)
-    assert back.count() == obs.count()
-    assert back.where(F.col("year") != F.year("date")).count() == 0
-
-
-def test_daily_and_weekly_tables(spark, small_dir):
-    out = _tmp()
-    rates.write_daily_tables(spark, small_dir, os.path.join(out, "daily"))
-    rates.write_weekly_tables(spark, small_dir, os.path.join(out, "weekly"))
-    daily = rates.daily_rates(spark, small_dir)
-    assert spark.read.parquet(os.path.join(out, "daily", "long")).count() == daily.count()
-    wide = spark.read.parquet(os.path.join(out, "daily", "wide"))
-    assert wide.count() == daily.select("date").distinct().count()
-    csv = spark.read.option("header", True).csv(os.path.join(out, "weekly", "wide"))
-    assert csv.count() == rates.weekly_rates(spark, small_dir).select("region").distinct().count()
-
-
-def test_threshold_and_boundary_tables(spark, small_dir):
-    out = _tmp()
-    thresholds.write_thresholds(thresholds.hospital_thresholds(spark, small_dir), os.path.join(out, "th"))
-    thresholds.write_exact_boundaries(spark, small_dir, os.path.join(out, "exact"))
-    assert spark.read.parquet(os.path.join(out, "th")).count() == thresholds.hospital_thresholds(spark, small_dir).count()
-    assert spark.read.parquet(os.path.join(out, "exact")).count() == thresholds.exact_boundaries(spark, small_dir).count()
-
-
-def test_posterior_tables(spark, small_dir):
-    out = _tmp()
-    posterior.write_summary(posterior.posterior_summary(spark, small_dir), os.path.join(out, "summary"))
-    posterior.write_parameter_tables(posterior.parameter_tables(spark, small_dir), os.path.join(out, "params"))
-    bands = posterior.credible_bands(spark, small_dir)
-    posterior.write_band_tables(bands, os.path.join(out, "bands"))
-    assert spark.read.parquet(os.path.join(out, "summary")).count() == 25
-    families = {r[0] for r in spark.read.parquet(os.path.join(out, "params")).select("parameter").distinct().collect()}
-    assert families == {"alpha", "beta", "gamma", "tau", "phi"}
-    mean = spark.read.parquet(os.path.join(out, "bands", "mean"))
-    assert mean.count() == bands.select("target", "t").distinct().count()
-
-
-def test_fit_tables_and_gap_list(spark, mid_dir):
-    out = os.path.join(_tmp(), "fit")
-    fit = model.seasonal_ar1_fit(spark, mid_dir, chains=2, draws_per_chain=500)
-    model.write_fit_tables(fit, out)
-    back = spark.read.parquet(out)
-    assert back.count() == fit.count()
-    gaps = {r.region for r in model.regions_left_out(spark, mid_dir).collect()}
-    fitted = {r.region for r in fit.where(F.col("region").isNotNull()).collect()}
-    assert gaps.isdisjoint(fitted)
+    path = _tmp()
+    rows = written.clean_observations(spark, small_dir, path)
+    assert rows.columns == observations.clean_observations(spark, small_dir).columns
+    back = spark.read.parquet(store.current(spark, path))
+    assert back.count() == rows.count() and back.where(F.col("year") != F.year("date")).count() == 0
+    years = {r[0] for r in rows.select(F.year("date")).distinct().collect()}
+    assert {n for n in os.listdir(store.current(spark, path)) if n.startswith("year=")} == {f"year={y}" for y in years}
+
+
+def test_one_table_per_parameter_family(spark, mid_dir):
+    path = _tmp()
+    fit = written.seasonal_ar1_fit(spark, mid_dir, path)
+    current = store.current(spark, f"{path}/parameters")
+    assert {n for n in os.listdir(current) if "=" in n} == {f"parameter={p}" for p in ("alpha", "beta", "gamma", "tau", "phi")}
+    assert spark.read.parquet(current).count() == fit.count()
+    gaps = {r.region for r in spark.read.parquet(store.current(spark, f"{path}/left_out")).collect()}
+    assert gaps == {r.region for r in model.regions_left_out(spark, mid_dir).collect()}
+    assert gaps.isdisjoint({r.region for r in fit.where(F.col("region").isNotNull()).collect()})
 
 
 def test_range_ingest_appends_ok_days_and_rejects_once(spark, mid_dir):
@@ -77,11 +46,26 @@ def test_range_ingest_appends_ok_days_and_rejects_once(spark, mid_dir):
     recs = spark.read.parquet(f"{out}/records")
     assert {r.report_date for r in recs.select("report_date").distinct().collect()} == ok_days
     assert recs.count() == report.agg(F.sum("n_records")).first()[0]
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = spark.read.parquet(store.current(spark, f"{out}/rejects"))
     assert rejects.where("outcome = 'ok'").count() == 0
     assert rejects.count() == report.where("outcome <> 'ok'").count()
 
 
+def test_a_day_that_succeeds_later_is_no_longer_rejected(spark, small_dir, tmp_path):
+    good = pages.pages(spark, small_dir).orderBy("page_id")
+    records = pages.colour_report_extract(spark, small_dir)
+    page = records.orderBy("page_id").first()
+    first, later, rejects = (str(tmp_path / n) for n in ("first", "later", "rejects"))
+    good.where(F.col("page_id") == page["page_id"]).withColumn("html", F.lit("<p>no table yet</p>")).write.parquet(f"{first}/report_pages.parquet")
+    good.where(F.col("page_id") == page["page_id"]).write.parquet(f"{later}/report_pages.parquet")
+    day, before = str(page["report_date"]), str(page["report_date"] - dt.timedelta(days=1))
+    held = lambda: {str(r["date"]) for r in spark.read.parquet(store.current(spark, rejects)).collect()}
+    pages.report_range_ingest(spark, first, before, day, rejects_path=rejects)
+    assert held() == {before, day}
+    pages.report_range_ingest(spark, later, day, day, rejects_path=rejects)
+    assert held() == {before}
+
+
 def test_range_ingest_parses_only_pages_of_the_range(spark, mid_dir):
     days = sorted(r.report_date for r in pages.pages(spark, mid_dir).select("report_date").distinct().collect())
     found, elements = pages._parsed(spark, mid_dir, str(days[1]), str(days[len(days) // 2]))
