@@ -19,9 +19,10 @@ from gurney.session import cut_lineage, ship_package, small, spread
 #: Output columns of the bounds with their probabilities and standard normal quantiles.
 BOUNDS = {"q025": (0.025, -1.959964), "q975": (0.975, 1.959964)}
 
-POINTS = 17
-TOLERANCE = 1e-4
-_BLOCK = 256
+#: Points per bracket and round, ends included, and the share of the mixture a final bracket may hold.
+POINTS = 9
+TOLERANCE = 1e-3
+_BLOCK = 64
 
 
 def normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -51,7 +52,7 @@ def forecast(draws: DataFrame, last: DataFrame, series: str = "region", weeks: i
     ``draws`` has one row per draw and series with ``alpha, beta, gamma, tau`` and
     ``phi``; ``last`` the number ``t`` of each series' last week and its ``value``. Series
     without a last value are left out. The mixture's probability below a bound
-    is right to about ``TOLERANCE``. Only sums per series, week and point reach the driver.
+    is right to within ``TOLERANCE``. Only sums per series, week and point reach the driver.
     """
     spark = draws.sparkSession
     ship_package(spark)
@@ -85,25 +86,27 @@ def forecast(draws: DataFrame, last: DataFrame, series: str = "region", weeks: i
     names = found["series"].unique().tolist()
     low, high = (found[[f"{b}_{e}" for b in BOUNDS]].to_numpy().reshape(len(names), weeks, len(BOUNDS)) for e in ("low", "high"))
     n = found["n"].to_numpy().reshape(len(names), weeks)
-    for _ in range(20):
-        if not names:
-            break
+    at_low, at_high = np.zeros(low.shape), np.ones(low.shape)
+    while names and (at_high - at_low).max() > TOLERANCE:
         grid = np.linspace(low, high, POINTS, axis=-1)
-        at = dict(zip(names, grid))
+        inner = dict(zip(names, grid[..., 1:-1]))
 
-        def below(frames, at=at):
+        def below(frames, inner=inner):
             def work(name, mean, sd):
-                share = normal_cdf((at[name] - mean[:, :, None, None]) / sd[:, :, None, None]).sum(0).ravel()
+                share = normal_cdf((inner[name] - mean[:, :, None, None]) / sd[:, :, None, None]).sum(0).ravel()
                 yield pd.DataFrame({"series": name, "point": np.arange(len(share)), "total": share})
 
             return per_series(frames, work)
 
         sums = rows.mapInPandas(below, "series string, point int, total double").groupBy("series", "point").agg(F.sum("total").alias("total"))
-        share = sums.toPandas().sort_values(["series", "point"])["total"].to_numpy().reshape(grid.shape) / n[:, :, None, None]
+        share = sums.toPandas().sort_values(["series", "point"])["total"].to_numpy().reshape(*low.shape, -1) / n[:, :, None, None]
+        share = np.concatenate([at_low[..., None], share, at_high[..., None]], -1)
         cell = np.clip((share <= wanted[:, None]).sum(-1) - 1, 0, POINTS - 2)[..., None]
-        low, high = np.take_along_axis(grid, cell, -1)[..., 0], np.take_along_axis(grid, cell + 1, -1)[..., 0]
-        if (np.take_along_axis(share, cell + 1, -1) - np.take_along_axis(share, cell, -1)).max() < TOLERANCE:
+        at = lambda values, i: np.take_along_axis(values, i, -1)[..., 0]
+        low, high, at_low, at_high = at(grid, cell), at(grid, cell + 1), at(share, cell), at(share, cell + 1)
+        if (high - low <= 1e-12 * np.abs(high)).all():  # nothing left to narrow
             break
-    bounds = ((low + high) / 2).reshape(-1, len(BOUNDS))
+    part = (wanted - at_low) / np.maximum(at_high - at_low, 1e-300)
+    bounds = (low + part * (high - low)).reshape(-1, len(BOUNDS))
     table = [(r.series, int(r.week) + 1, r.total / r.n, *map(float, b)) for r, b in zip(found.itertuples(), bounds)]
     return spark.createDataFrame(table, f"{series} string, weeks_ahead int, mean double, " + ", ".join(f"{b} double" for b in BOUNDS))
