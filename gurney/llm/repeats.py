@@ -12,8 +12,11 @@ takes one more preceding byte at a time and splits the intervals of equal
 occurrences; an interval that still holds two at the full length is a repeat.
 Extension stops there, and intervals with one occurrence are dropped on the way.
 
-Anchors that occur very often, as in a passage that a third of all documents
-share, are not gathered. Their strings are counted one by one by fingerprint.
+An anchor may have more different surroundings than a task can hold, as at the
+edges of a passage that a third of all documents share. Its strings then get a
+longer one: they are parted by where the anchor lies in them, and each part is
+known by the bytes that all of its strings have in common. Most surroundings are
+then told apart and drop out; parts that are still too common are parted again.
 """
 
 from __future__ import annotations
@@ -28,8 +31,10 @@ from gurney.llm import text as T
 from gurney.llm.tables import bundle, extended, key_filter, partitions, passes, read, stage
 
 ANCHOR_BYTES = 50
-#: Occurrences of an anchor, about 300 bytes each, that one task may gather; at least a 100,000th of all anchors.
-FREQUENT = 200_000
+#: Different surroundings of an anchor, about 2 KB each, that one task may gather; at least a 100,000th of all.
+FREQUENT = 100_000
+#: How many neighbouring strings share a longer anchor, round by round.
+PARTS = (48, 12, 3, 1)
 FILTER_BITS = 1 << 27
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -59,6 +64,33 @@ def anchors(chunk: T.Chunk, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     return row, first, number, place, keys[place], T.span_keys(prefix, first, first + number + length - 1), prefix
 
 
+def parted(found: tuple[np.ndarray, ...], length: int, anchor: int, common: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The runs of :func:`anchors` with longer anchors where the key is among the ``common`` ones of a round.
+
+    Strings are parted by the number of bytes before the anchor, which equal
+    strings share, and not by their place in the run, which depends on the text around.
+    """
+    row, first, number, place, key, content, prefix = found
+    for size, keys in zip(PARTS, common):
+        often = np.isin(key.view(np.int64), keys)
+        if not often.any():
+            continue
+        most, least = (place - first)[often], (place - first - number + 1)[often]
+        parts = most // size - least // size + 1
+        run = np.repeat(np.flatnonzero(often), parts)
+        part = np.repeat(most // size + np.cumsum(parts) - parts, parts) - np.arange(parts.sum())
+        high, low = np.minimum(np.repeat(most, parts), part * size + size - 1), np.maximum(np.repeat(least, parts), part * size)
+        at = place[run]
+        longer = T.span_keys(prefix, at - part * size, at - np.minimum(part * size + size - 1, length - anchor) + length)
+        rest = ~often
+        row, place, key = (np.concatenate([x[rest], y]) for x, y in ((row, row[run]), (place, at), (key, longer)))
+        first, number = np.concatenate([first[rest], at - high]), np.concatenate([number[rest], high - low + 1])
+        order = np.argsort(first, kind="stable")
+        row, first, number, place, key = (x[order] for x in (row, first, number, place, key))
+        content = T.span_keys(prefix, first, first + number + length - 1)
+    return row, first, number, place, key, content, prefix
+
+
 def repeated_windows(rows: pd.DataFrame, length: int, anchor: int) -> list[np.ndarray]:
     """For each run of strings around an anchor, which of its strings occur elsewhere among ``rows``.
 
@@ -128,52 +160,51 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = ANCHOR_BYTE
     """
     spark = docs.sparkSession
 
-    def count(batches):
+    common: list[np.ndarray] = []
+
+    def count(batches, common=common):
         for batch in batches:
             for chunk in T.chunks(batch.column(0)):
-                keys, n = np.unique(anchors(chunk, length, anchor)[4], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+                key, content = parted(anchors(chunk, length, anchor), length, anchor, common)[4:6]
+                keys, which, n = np.unique(key, return_inverse=True, return_counts=True)
+                different = np.bincount(which[np.unique(content, return_index=True)[1]], minlength=len(keys))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(different)], ["key", "n", "different"])
 
-    counted = docs.select(text_column).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted = stage(counted.where("n > 1"), "anchors")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    often = np.sort(counted.where(F.col("n") >= max(frequent, total // 100_000)).select("key").toArrow().to_pandas()["key"].to_numpy(np.int64))
+    while True:
+        counted = docs.select(text_column).mapInArrow(count, "key long, n long, different long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("different").alias("different"))
+        counted = stage(counted.where("n > 1"), "anchors")
+        total = counted.agg(F.sum("different")).first()[0] or 0
+        often = counted.where(F.col("different") >= max(frequent, total // 100_000)).select("key")
+        often = np.sort(often.toArrow().to_pandas()["key"].to_numpy(np.int64))
+        if not len(often) or len(common) == len(PARTS):
+            break
+        common.append(often)
+    # After the last round an anchor is the whole string, so one that is still common is a repeat.
     bits = key_filter(counted, "key", FILTER_BITS)
-    shared = spark.sparkContext.broadcast((bits, often))
+    shared = spark.sparkContext.broadcast((bits, common, often))
     columns = {"key": pa.int64(), "kind": pa.int32(), "text_key": pa.int64(), "start": pa.int64(), "number": pa.int64(), "place": pa.int64(), "content": pa.int64(), "twice": pa.bool_(), "text": pa.binary()}
 
     def candidates(batches):
-        bits, often = shared.value
+        bits, common, whole = shared.value
         for batch in batches:
             names = batch.column(0).to_numpy()
             for chunk in T.chunks(batch.column(1)):
-                row, first, number, place, key, content, prefix = anchors(chunk, length, anchor)
+                row, first, number, place, key, content, _ = parted(anchors(chunk, length, anchor), length, anchor, common)
                 signed = key.view(np.int64)
                 kept = np.flatnonzero(passes(bits, signed))
                 _, head, inverse, n = np.unique(content[kept], return_index=True, return_inverse=True, return_counts=True)
                 raw, begin = chunk.data.tobytes(), chunk.offsets[row]
                 out = []
-                sure = kept[n[inverse] > 1]
+                known = np.isin(signed[kept], whole)
+                sure = kept[(n[inverse] > 1) | known]
                 if len(sure):
                     joins = np.concatenate(([True], (row[sure][1:] != row[sure][:-1]) | (first[sure][1:] != (first + number)[sure][:-1])))
                     heads = np.flatnonzero(joins)
                     ends = (first + number)[sure][np.append(heads[1:], len(sure)) - 1]
                     for i, end in zip(sure[heads], ends):
                         out.append((int(signed[i]), 0, names[chunk.first + row[i]], first[i] - begin[i], end - first[i], 0, 0, True, None))
-                one = kept[head]
-                common = np.isin(signed[one], often)
-                for i, twice in zip(one[~common], n[~common] > 1):
+                for i, twice in zip(kept[head][~known[head]], n[~known[head]] > 1):
                     out.append((signed[i], 1, names[chunk.first + row[i]], first[i] - begin[i], number[i], place[i] - first[i], content.view(np.int64)[i], twice, raw[first[i]:first[i] + number[i] + length - 1]))
-                if common.any():
-                    hot = kept[np.isin(signed[kept], often)]
-                    start = np.repeat(first[hot] - np.cumsum(number[hot]) + number[hot], number[hot]) + np.arange(number[hot].sum())
-                    whole = T.span_keys(prefix, start, start + length)
-                    owner = np.repeat(hot, number[hot])
-                    _, head, inverse, m = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-                    for i in np.flatnonzero(m[inverse] > 1):
-                        out.append((whole.view(np.int64)[i], 0, names[chunk.first + row[owner[i]]], start[i] - begin[owner[i]], 1, 0, 0, True, None))
-                    for i, twice in zip(head, m > 1):
-                        out.append((whole.view(np.int64)[i], 2, names[chunk.first + row[owner[i]]], start[i] - begin[owner[i]], 1, 0, 0, twice, None))
                 for low in range(0, len(out), 20_000):
                     part = list(zip(*out[low:low + 20_000]))
                     yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(part, columns.values())], list(columns))
@@ -182,13 +213,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = ANCHOR_BYTE
     found = rows.mapInArrow(candidates, "key long, kind int, text_key long, start long, number long, place long, content long, twice boolean, text binary")
 
     def resolve(rows: pd.DataFrame) -> pd.DataFrame:
-        sure, runs, single = (rows[rows["kind"] == k] for k in range(3))
+        sure, runs = (rows[rows["kind"] == k] for k in range(2))
         owner, first, last = _spans(repeated_windows(runs, length, anchor)) if len(runs) else (np.zeros(0, np.int64),) * 3
-        again = single[single["twice"] | single.duplicated("key", keep=False)]
-        direct = pd.concat([sure, again])
-        names = np.concatenate([direct["text_key"], runs["text_key"].to_numpy()[owner]]).astype(np.int64)
-        start = np.concatenate([direct["start"], runs["start"].to_numpy()[owner] + first]).astype(np.int64)
-        end = np.concatenate([direct["start"] + direct["number"], runs["start"].to_numpy()[owner] + last]).astype(np.int64)
+        names = np.concatenate([sure["text_key"], runs["text_key"].to_numpy()[owner]]).astype(np.int64)
+        start = np.concatenate([sure["start"], runs["start"].to_numpy()[owner] + first]).astype(np.int64)
+        end = np.concatenate([sure["start"] + sure["number"], runs["start"].to_numpy()[owner] + last]).astype(np.int64)
         return pd.DataFrame({"text_key": names, "start": start, "end": end + length - 1})
 
     tasks = 4 * partitions(spark)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gurney.llm import decontaminate, jaccard, maxent, passages, pii, quality, repeats
 
+from tests.llm.conftest import sentence
+
 SPACE = r"[^\x20\x09-\x0D]+"
 
 
@@ -149,6 +151,18 @@ def test_repeated_strings(docs, rows, nothing, frequent):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_spans_stay_few_around_a_common_passage(spark):
+    """A passage and a repeated word that all texts share give a few rows per text, however low the bound on a task."""
+    rng = random.Random(7)
+    passage = sentence(rng, 60)
+    texts = [f"{sentence(rng, 60)} {passage} {sentence(rng, 60)} {'lorem ' * 90} {sentence(rng, 30)}" for _ in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    usual = repeats.repeated_spans(table)
+    assert repeats.repeated_spans(table, frequent=20).count() <= 2 * usual.count()
+    left = [{(r[0], r["kept"]) for r in repeats.without_repeats(table, frequent=n).select("document.doc_id", "kept").collect()} for n in (20, 100_000)]
+    assert left[0] == left[1]
+
+
 def test_shared_passages(docs, rows, nothing):
     found = passages.shared_passages(docs).toPandas()
     named = set(found["id"]) | set(found["other_id"])
