@@ -36,11 +36,11 @@ _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 class WordIds:
-    """Token ids of the words seen so far in a Python worker; forgotten when there are too many."""
+    """Token ids of the words seen so far in a Python worker, as sorted arrays of at most ``limit`` words (about 20 MB)."""
 
     _made: dict[str, "WordIds"] = {}
 
-    def __init__(self, path: str, limit: int = 2_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -49,9 +49,8 @@ class WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     @classmethod
     def of(cls, path: str) -> "WordIds":
@@ -59,24 +58,28 @@ class WordIds:
             cls._made[path] = cls(path)
         return cls._made[path]
 
+    def _unknown(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and the number of ids of each."""
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > self.limit:
+        new = self._unknown(distinct)
+        if len(self.keys) + new.sum() > self.limit:
             self._clear()
-        names = distinct.tolist()
-        new = [i for i, k in enumerate(names) if k not in self.known]
-        if new:
+            new[:] = True
+        if new.any():
             raw, at = data.tobytes(), first[new]
             words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(start[at].tolist(), end[at].tolist())]
             found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            base = len(self.lengths)
-            self.known.update((names[i], base + n) for n, i in enumerate(new))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            place = np.searchsorted(self.keys, distinct[new])
+            self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, place, lengths)
+            self.keys = np.insert(self.keys, place, distinct[new])
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
-        word = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[inverse]
+        word = np.searchsorted(self.keys, distinct)[inverse]
         lengths = self.lengths[word]
         before = np.cumsum(lengths) - lengths
         return self.ids[np.repeat(self.starts[word] - before, lengths) + np.arange(lengths.sum())], lengths

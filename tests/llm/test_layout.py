@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import Counter
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gurney.llm import kd_shards, packing, url_lists
+from gurney.llm import text as T
 from gurney.llm.graph import components
 
 
@@ -24,7 +24,19 @@ def test_pieces_hold_the_ids_of_the_whole_text(docs, rows, nothing):
     pieces = packing.token_pieces(docs, path, capacity=64)
     assert Counter((*r[:4], bytes(r[4])) for r in pieces.collect()) == expected
     assert packing.pack(packing.token_pieces(nothing, path)).count() == 0
-    assert os.path.exists(path)
+
+
+def test_known_words_stay_within_their_limit():
+    path = packing.tokenizer_file()
+    known, whole = packing.WordIds(path, limit=40), Tokenizer.from_file(path)
+    for n in range(30):
+        words = [f"w{i * n % 97}x" for i in range(35)] + ["again"] * 3
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        chunk = T.Chunk(0, 1, data, np.array([0, len(data)]))
+        found = T.words(chunk)
+        ids, lengths = known.encode(data, found.start, found.end, T.word_keys(chunk, found))
+        assert ids.tolist() == whole.encode(" ".join(words), add_special_tokens=False).ids and len(lengths) == 38
+        assert len(known.keys) <= 40
 
 
 def test_sequences_are_gapless_and_full(spark):
