@@ -61,7 +61,8 @@ def weekly_wide(weekly: DataFrame) -> DataFrame:
 
 def weekly_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rates as a region-by-week table, ready to write as a headed file."""
-    return weekly_wide(weekly_rates(spark, data_dir))
+    # Read for the column names and for the values.
+    return weekly_wide(cut_lineage(weekly_rates(spark, data_dir)))
 
 
 def weekly_panel_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:

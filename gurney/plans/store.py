@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from gurney.operators import cleaning
 from gurney.plans.observations import TYPED_RECORDS_SQL, observations
-from gurney.session import cut_lineage, scratch_path
+from gurney.session import cut_lineage, scratch_path, small
 from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
 
@@ -58,8 +58,9 @@ def append_without_duplicates(spark: SparkSession, data_dir: str, store_path: st
     before = held.count()
     batches = fresh.select("batch_date").distinct()
     if before:
+        # Equal rows were scraped on the same day, so only the batches' days of the store are compared.
         # Settled before the write, which changes what the store holds.
-        fresh = cut_lineage(fresh.subtract(held))
+        fresh = cut_lineage(fresh.subtract(held.join(small(batches), "batch_date", "left_semi").select(fresh.columns)))
     _write_by_day(fresh, path)
     added = fresh.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_added"))
     added = batches.withColumnRenamed("batch_date", "day").join(added, F.col("day").eqNullSafe(F.col("batch_date")), "left")

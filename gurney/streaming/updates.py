@@ -1,12 +1,14 @@
 """Daily updates as Structured Streaming jobs over arriving files.
 
 The observation store is a log of typed batch rows, one folder per micro-batch
-(``batch_id=N``) under month partitions. A replayed micro-batch overwrites its
-own folders, so it adds nothing. Reading the store resolves each hospital-day
-with the same ``max(struct)`` reduction as the batch cleaning (latest scrape,
-then largest total); the reduction is commutative, so the store equals the
-batch result whatever the batch boundaries, arrival order or restarts, and
-reports for any past date are accepted whenever they arrive.
+(``batch_id=N``), and a snapshot that stands for the older batches. After some
+batches the log is folded into the next snapshot, so a read opens one snapshot
+and a few batches however long the stream has run. A replayed micro-batch
+overwrites its own folder, so it adds nothing. Reading the store resolves each
+hospital-day with the same ``max(struct)`` reduction as the batch cleaning
+(latest scrape, then largest total); the reduction is commutative, so the store
+equals the batch result whatever the batch boundaries, arrival order or
+restarts, and reports for any past date are accepted whenever they arrive.
 
 Derived tables are maintained per micro-batch for the keys it touches only:
 daily rates for the affected dates, thresholds for the affected hospitals.
@@ -25,9 +27,8 @@ from gurney.sources.tables import PAGES_SCHEMA, RAW_COUNTS_SCHEMA, read_table, t
 
 RESOLVED_COLUMNS = [c for c in cleaning.OBSERVATION_COLUMNS if c != "region"]
 
-#: Files per month partition of one micro-batch's log: a busy month is split
-#: over this many tasks instead of one, and a task does not open every month.
-LOG_FILES_PER_MONTH = 4
+#: Micro-batches after which the log is folded into the next snapshot.
+FOLD_AFTER = 20
 
 RECORD_SCHEMA = (
     "page_id long, report_date date, record_no int, hospital string, ed string, ward string, total string, "
@@ -47,32 +48,57 @@ def _month(date_col: str = "date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
-def read_store(spark: SparkSession, log_path: str, months=None, exclude_batch: int | None = None,
-               days=None) -> DataFrame:
+def complete_batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Micro-batches (earlier than ``before``, if given) whose folder under ``path`` is complete, in order."""
+    fs, p = store._fs(spark, path)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("batch_id="):]))
+    return sorted(i for i in ids if before is None or i < before)
+
+
+def snapshot_path(log_path: str) -> str:
+    return f"{log_path}-snapshot"
+
+
+def read_store(spark: SparkSession, log_path: str, months=None, before: int | None = None, days=None) -> DataFrame:
     """Resolved store rows: one per hospital and date (no region).
 
-    ``months`` limits the read to those month partitions of the log (partition
-    pruning); ``days`` to those dates (files are sorted by date, so row-group
-    statistics skip the rest); ``exclude_batch`` leaves one micro-batch out.
+    ``before`` gives the store as it was before that micro-batch. ``months`` limits
+    the read to those month partitions of the snapshot, ``days`` to those dates.
     """
-    if not store.exists(spark, log_path):
-        schema = cleaning.type_records(spark.createDataFrame([], RAW_COUNTS_SCHEMA)).schema
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
+    schema = cleaning.type_records(spark.createDataFrame([], RAW_COUNTS_SCHEMA)).schema
+    folded = complete_batches(spark, snapshot_path(log_path), before)[-1:]
+    later = [i for i in complete_batches(spark, log_path, before) if not folded or i > folded[0]]
+    rows = spark.createDataFrame([], schema).withColumn("month", _month())
+    if folded:
+        rows = spark.read.parquet(f"{snapshot_path(log_path)}/batch_id={folded[0]}").select(*RESOLVED_COLUMNS, "month")
+    if later:
+        log = spark.read.schema(schema).parquet(*[f"{log_path}/batch_id={i}" for i in later])
+        rows = rows.unionByName(log.select(*RESOLVED_COLUMNS).withColumn("month", _month()))
     if months is not None:
-        log = log.where(F.col("month").isin(*months))
-    if exclude_batch is not None:
-        log = log.where(F.col("batch_id") != exclude_batch)
+        rows = rows.where(F.col("month").isin(*months))
     if days is not None:
-        log = log.where(F.col("date").isin(*days))
-    return cleaning.latest_per_key(log.select(*RESOLVED_COLUMNS)).select(*RESOLVED_COLUMNS)
+        rows = rows.where(F.col("date").isin(*days))
+    return cleaning.latest_per_key(rows.select(*RESOLVED_COLUMNS)).select(*RESOLVED_COLUMNS)
 
 
-def _log_rows(spark: SparkSession, log_path: str, months, exclude_batch: int) -> DataFrame | None:
-    if not store.exists(spark, log_path) or not months:
-        return None
-    log = spark.read.parquet(log_path)
-    return log.where(F.col("month").isin(*months) & (F.col("batch_id") != exclude_batch))
+def fold_log(spark: SparkSession, log_path: str, before: int, after: int | None = None) -> bool:
+    """Write the next snapshot when ``after`` batches or more have come since the last one; earlier folders stay.
+
+    Only batches before ``before`` are folded: that one may still be replayed.
+    """
+    folded = complete_batches(spark, snapshot_path(log_path), before)[-1:] or [-1]
+    later = [i for i in complete_batches(spark, log_path, before) if i > folded[0]]
+    if len(later) < (after or FOLD_AFTER):
+        return False
+    rows = read_store(spark, log_path, before=before).withColumn("month", _month())
+    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{snapshot_path(log_path)}/batch_id={later[-1]}")
+    return True
 
 
 class ObservationUpdater:
@@ -89,33 +115,22 @@ class ObservationUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = cleaning.latest_per_key(cleaning.drop_subtotals(cleaning.type_records(batch))).select(*RESOLVED_COLUMNS)
-        typed = typed.withColumn("month", _month()).persist()
-        months = [r[0] for r in typed.select("month").distinct().collect()]
-        prior = _log_rows(spark, self.log_path, months, batch_id)
-        keys = typed.select("hospital", "date").distinct()
-        if prior is not None:
-            known = prior.select("hospital", "date").distinct()
-            added = keys.join(known, ["hospital", "date"], "left_anti").count()
-        else:
-            added = keys.count()
+        fold_log(spark, self.log_path, batch_id)
+        typed = cleaning.latest_per_key(cleaning.drop_subtotals(cleaning.type_records(batch))).select(*RESOLVED_COLUMNS).persist()
+        months = [r[0] for r in typed.select(_month()).distinct().collect()]
+        keys = typed.select("hospital", "date")
+        known = read_store(spark, self.log_path, months, batch_id).select("hospital", "date")
+        added = keys.join(known, ["hospital", "date"], "left_anti").count()
         before = self._rows_before(spark, batch_id)
-        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        salt = F.pmod(F.xxhash64("hospital", "date"), F.lit(LOG_FILES_PER_MONTH))
-        (
-            typed.withColumn("batch_id", F.lit(batch_id))
-            .repartition(n, "month", salt)
-            .sortWithinPartitions("date")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id").parquet(self.log_path)
-        )
+        # Spark joins a small batch into one file and splits a large one by size.
+        typed.hint("rebalance").write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
         report = spark.createDataFrame(
             [(batch_id, before, added, before + added)],
             "batch_id long, rows_before long, rows_added long, rows_after long",
         )
         report.write.mode("overwrite").parquet(f"{self.out_dir}/report/batch_id={batch_id}")
         if self.rates:
-            self._refresh_rates(spark, typed, months)
+            self._refresh_rates(spark, typed, months, batch_id)
         if self.thresholds:
             self._refresh_thresholds(spark, typed, months, batch_id)
         typed.unpersist()
@@ -127,24 +142,20 @@ class ObservationUpdater:
         prev = spark.read.parquet(path).where(F.col("batch_id") < batch_id).agg(F.max_by("rows_after", "batch_id")).first()[0]
         return int(prev or 0)
 
-    def _refresh_rates(self, spark: SparkSession, typed: DataFrame, months) -> None:
-        """Recompute the daily rates of the dates this batch touched; other dates are not rewritten.
+    def _refresh_rates(self, spark: SparkSession, typed: DataFrame, months, batch_id: int) -> None:
+        """Recompute the daily rates of the dates this batch touched and keep the others.
 
-        The store is read in the touched months only (partition pruning) and
-        restricted to the touched dates; the rates table is partitioned by day,
-        so a dynamic overwrite replaces exactly those days.
+        The table has one row per region and day, so it is written whole as
+        this batch's version; a replay starts again from the version before.
         """
-        # The batch's distinct report days (bounded by the calendar), as a
-        # filter Parquet can check against each row group's date range.
+        # The batch's distinct report days (bounded by the calendar).
         days = [r[0] for r in typed.select("date").distinct().collect()]
-        resolved = read_store(spark, self.log_path, months, days=days)
-        obs = cleaning.assign_region(resolved, self.site_regions)
+        obs = cleaning.assign_region(read_store(spark, self.log_path, months, days=days), self.site_regions)
         daily = rollups.daily_rollup(obs, self.population)
-        # One row per region and day: each day's rows go to one task and one file.
-        n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        daily.repartition(n, "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "date"
-        ).parquet(f"{self.out_dir}/daily_rates")
+        earlier = self._state_before(spark, f"{self.out_dir}/daily_rates", batch_id)
+        if earlier:
+            daily = spark.read.parquet(earlier).where(~F.col("date").isin(*days)).unionByName(daily)
+        daily.hint("rebalance").write.mode("overwrite").parquet(f"{self.out_dir}/daily_rates/batch_id={batch_id}")
 
     def _refresh_thresholds(self, spark: SparkSession, typed: DataFrame, months, batch_id: int) -> None:
         """Update per-hospital colour histograms by this batch's changes, then its hospitals' thresholds.
@@ -156,7 +167,7 @@ class ObservationUpdater:
         again from the previous batch's state and overwrites its own.
         """
         keys = typed.select("hospital", "date")
-        before = read_store(spark, self.log_path, months, exclude_batch=batch_id).join(keys, ["hospital", "date"], "left_semi")
+        before = read_store(spark, self.log_path, months, batch_id).join(keys, ["hospital", "date"], "left_semi")
         after = cleaning.latest_per_key(
             before.unionByName(typed.select(*RESOLVED_COLUMNS))
         ).select(*RESOLVED_COLUMNS)
@@ -184,17 +195,8 @@ class ObservationUpdater:
     @staticmethod
     def _state_before(spark: SparkSession, path: str, batch_id: int | None) -> str | None:
         """The state folder of the latest micro-batch before ``batch_id`` (any batch when None)."""
-        fs, p = store._fs(spark, path)
-        if not fs.exists(p):
-            return None
-        ids = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                k = int(name[len("batch_id="):])
-                if batch_id is None or k < batch_id:
-                    ids.append(k)
-        return f"{path}/batch_id={max(ids)}" if ids else None
+        ids = complete_batches(spark, path, batch_id)
+        return f"{path}/batch_id={ids[-1]}" if ids else None
 
 
 HISTOGRAM_SCHEMA = "hospital string, total_status string, total long, c long"
@@ -267,9 +269,10 @@ def batch_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_daily_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily regional rates maintained per micro-batch for the dates it touches."""
     out = run_observation_stream(spark, data_dir, out_dir, rates=True)
-    if not store.exists(spark, f"{out}/daily_rates"):
+    current = ObservationUpdater._state_before(spark, f"{out}/daily_rates", None)
+    if current is None:
         return spark.createDataFrame([], "region string, date date, value double")
-    return spark.read.parquet(f"{out}/daily_rates").select("region", "date", "value")
+    return spark.read.parquet(current).select("region", "date", "value")
 
 
 def streaming_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def test_store_and_derived_tables_equal_batch_after_restarts(spark, small_dir, s
         updates.run_observation_stream(spark, small_dir, out, ckpt, source=src, rates=True, thresholds=True, max_files_per_trigger=1)
     updates.run_observation_stream(spark, small_dir, out, ckpt, source=src, rates=True, thresholds=True)
     _same(updates.store_view(spark, small_dir, out), observations.clean_observations(spark, small_dir))
-    got_rates = spark.read.parquet(os.path.join(out, "daily_rates")).select("region", "date", "value")
+    got_rates = spark.read.parquet(updates.ObservationUpdater._state_before(spark, os.path.join(out, "daily_rates"), None)).select("region", "date", "value")
     _same(got_rates, rates.daily_rates(spark, small_dir))
     got_th = spark.read.parquet(updates.ObservationUpdater._state_before(spark, os.path.join(out, "thresholds"), None))
     _same(got_th, thresholds.hospital_thresholds(spark, small_dir))
@@ -72,6 +72,21 @@ def test_replayed_batch_adds_nothing(spark, small_dir):
     ).count()
 
 
+def test_folding_the_log_changes_nothing_for_readers(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "FOLD_AFTER", 2)
+    out, log = str(tmp_path), str(tmp_path / "log")
+    handler = updates.ObservationUpdater(out, read_table(spark, small_dir, "site_regions"), read_table(spark, small_dir, "catchment_population"), rates=True)
+    raw = read_table(spark, small_dir, "trolley_counts")
+    parts = [raw.where(F.pmod(F.hash("hospital", "scraped_at"), F.lit(4)) == k) for k in range(4)]
+    for k, part in enumerate([*parts, raw.limit(20)]):
+        handler(part, k)
+        handler(part, k)  # a replay
+    assert updates.complete_batches(spark, updates.snapshot_path(log)) == [1, 3]
+    assert len([n for n in os.listdir(f"{log}/batch_id=4") if n.startswith("part-")]) == 1
+    _same(updates.store_view(spark, small_dir, out), observations.clean_observations(spark, small_dir))
+    _same(spark.read.parquet(updates.ObservationUpdater._state_before(spark, f"{out}/daily_rates", None)).select("region", "date", "value"), rates.daily_rates(spark, small_dir))
+
+
 def test_page_stream_equals_batch_extraction(spark, mid_dir):
     out = tempfile.mkdtemp(prefix="gurney-pages-")
     got = updates.streaming_page_extract(spark, mid_dir, out)
