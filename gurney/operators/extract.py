@@ -3,14 +3,15 @@
 Parsing runs once per page in Python (``mapInPandas`` over the pages, no
 shuffle) and emits one row per table, row and cell start tag. Everything after
 that - choosing the main table, classifying headers and colours, profiling
-rows, width-based records - is DataFrame work. The offset-based record walk is
-inherently sequential within a page (cells a record takes are never looked at
-again), so it runs per page over that page's main-table cells.
+rows, width-based records - is DataFrame work. Records by cell offsets are
+walked in the page's own parse: the walk is sequential within a page (cells a
+record takes are never looked at again), and so no cell is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -281,31 +282,49 @@ def _rule_c(text: str) -> bool:
     return text.startswith("Area ") and not text.endswith("Total") and not text.endswith("Hospital")
 
 
-def offset_records(main_cells: DataFrame, colours: bool = True) -> DataFrame:
-    """Records by cell offsets after each name cell, per page's main table.
+def colour_of(classes: list[str]) -> str:
+    """The status of a cell by the rule of ``functions.status_from_classes``, for use within a page's parse."""
+    for name in map(str.lower, classes):
+        for colour, parts in (("green", ("green",)), ("red", ("red",)), ("amber", ("orange", "amber", "yellow"))):
+            if any(part in name for part in parts):
+                return colour
+    return "none"
+
+
+def main_cells(elements: list[tuple]) -> tuple[int, list[tuple]]:
+    """The number of a page's tables, and the cells of the one with most rows (the first of equal ones) in order."""
+    tables = [e[2] for e in elements if e[1] == "table"]
+    if not tables:
+        return 0, []
+    n_rows = Counter(e[2] for e in elements if e[1] == "row")
+    best = min(tables, key=lambda t: (-n_rows[t], t))
+    return len(tables), sorted((e for e in elements if e[1] == "cell" and e[2] == best), key=lambda e: e[4])
+
+
+def page_records(pages: DataFrame, colours: bool = True) -> DataFrame:
+    """Records by cell offsets after each name cell of a page's main table.
 
     With ``colours`` (the colour parser): headers follow rule b, up to 12 cells
     are taken and 11 needed, and statuses are read at offsets 2 and 6. Without
     (the plain parser): headers follow rule c and exactly 11 are taken and needed.
+    Each row has the page's ``n_tables``; a page without records has one row, without ``record_no``.
     """
     header, take, need = (_rule_b, 12, 11) if colours else (_rule_c, 11, 11)
-    fields = ["page_id long", "record_no int", "hospital string"] + [f"{m} string" for m in MEASURE_OFFSETS]
-    if colours:
-        fields += ["total_status string", "delayed_status string"]
-    schema = ", ".join(fields)
-    names = [f.split()[0] for f in fields]
+    names = ["hospital", *MEASURE_OFFSETS, *(("total_status", "delayed_status") if colours else ())]
+    columns = ["page_id", "report_date", "n_tables", "record_no", *names]
+
+    def walk(frames):
+        for frame in frames:
+            out = []
+            for page, day, html in frame[["page_id", "report_date", "html"]].itertuples(index=False):
+                n_tables, cells = main_cells(parse_page(int(page), html))
+                found = _walk([c[5] for c in cells], [c[6] for c in cells], [colour_of(c[9]) for c in cells], header, take, need, colours)
+                out += [(page, day, n_tables, k, *(r[n] for n in names)) for k, r in enumerate(found)] or [(page, day, n_tables, *[None] * (1 + len(names)))]
+            yield pd.DataFrame(out, columns=columns)
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("cell_no")
-        recs = _walk(pdf["text"].tolist(), pdf["colspan"].tolist(), pdf["status"].tolist(), header, take, need, colours)
-        for k, r in enumerate(recs):
-            r["page_id"] = int(pdf["page_id"].iloc[0])
-            r["record_no"] = k
-        return pd.DataFrame(recs, columns=names)
-
-    slim = main_cells.select("page_id", "cell_no", "text", "colspan", status_from_classes("classes").alias("status"))
-    ship_package(main_cells.sparkSession)
-    return slim.groupBy("page_id").applyInPandas(walk, schema)
+    ship_package(pages.sparkSession)
+    schema = "page_id long, report_date date, n_tables int, record_no int, " + ", ".join(f"{n} string" for n in names)
+    return pages.select("page_id", "report_date", "html").mapInPandas(walk, schema)
 
 
 def span_grid(elements: DataFrame) -> DataFrame:

@@ -18,18 +18,15 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_pages")
 
 
-def _parsed(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None):
-    """Pages, of a range of report dates if given, and their parsed table elements.
+def _parsed(spark: SparkSession, data_dir: str):
+    """Pages and their parsed table elements.
 
     Several branches of a job read the elements (tables, rows, cells), and
     Spark would run the Python parse once per branch; the elements are
     therefore written once to the shared checkpoint folder and read from there.
     """
     p = pages(spark, data_dir)
-    if start is not None:
-        p = p.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    elements = cut_lineage(extract.page_elements(p))
-    return p, elements
+    return p, cut_lineage(extract.page_elements(p))
 
 
 def cell_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +55,8 @@ def row_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.row_profile(cell_extraction(spark, data_dir))
 
 
-def _main_cells(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None):
-    p, elements = _parsed(spark, data_dir, start, end)
+def _main_cells(spark: SparkSession, data_dir: str):
+    p, elements = _parsed(spark, data_dir)
     mains = extract.main_tables(p, elements)
     return p, mains, extract.main_table_cells(extract.cells(elements), mains)
 
@@ -80,9 +77,11 @@ COLOUR_RECORD_COLUMNS = [
 ]
 
 
-def colour_records(p: DataFrame, main_cells: DataFrame) -> DataFrame:
-    recs = extract.offset_records(main_cells, colours=True)
-    return recs.join(p.select("page_id", "report_date"), "page_id").select(*COLOUR_RECORD_COLUMNS)
+def records_and_rejects(pages: DataFrame, colours: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Records of every page, and the pages that yield none with the reason, from one parse."""
+    found = cut_lineage(extract.page_records(pages, colours))
+    reason = F.when(F.col("n_tables") == 0, "no_table").otherwise("no_records")
+    return found.where("record_no IS NOT NULL").drop("n_tables"), found.where("record_no IS NULL").select("page_id", "report_date", reason.alias("reason"))
 
 
 def append_new(rows: DataFrame, path: str, key: str) -> None:
@@ -96,18 +95,15 @@ def append_new(rows: DataFrame, path: str, key: str) -> None:
 
 def colour_report_extract(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
     """Hospital records with status colours from each page's main table, appended to the table of raw records."""
-    p, _, main_cells = _main_cells(spark, data_dir)
-    records = cut_lineage(colour_records(p, main_cells))
+    records = bulletin_records(spark, data_dir)[0]
     append_new(records, records_path or scratch_path(spark, "raw-records"), "page_id")
     return records
 
 
 def bulletin_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Records of every archived page, and the pages that yield none with the reason."""
-    p, mains, main_cells = _main_cells(spark, data_dir)
-    records = cut_lineage(colour_records(p, main_cells))
-    reason = F.when(F.col("n_tables") == 0, "no_table").otherwise("no_records")
-    return records, mains.join(records, "page_id", "left_anti").select("page_id", "report_date", reason.alias("reason"))
+    records, rejects = records_and_rejects(pages(spark, data_dir))
+    return records.select(*COLOUR_RECORD_COLUMNS), rejects
 
 
 def colour_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +115,10 @@ def plain_report_extract(spark: SparkSession, data_dir: str, run_time: dt.dateti
                          rejects_path: str | None = None) -> DataFrame:
     """Seven count measures per hospital by cell offsets, stamped with the run time; pages without a table are written as rejects."""
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    p, mains, main_cells = _main_cells(spark, data_dir)
-    rejects = mains.where("n_tables = 0").select("page_id", "report_date")
+    records, rejects = records_and_rejects(pages(spark, data_dir), colours=False)
+    rejects = rejects.where("reason = 'no_table'").select("page_id", "report_date")
     append_new(rejects, rejects_path or scratch_path(spark, "plain-rejects"), "page_id")
-    recs = extract.offset_records(main_cells, colours=False)
-    return recs.join(p.select("page_id", "report_date"), "page_id").select(
+    return records.select(
         "page_id", "record_no", "report_date", "hospital", "ed", "ward", "total", "surge", "delayed",
         "over_24h", "over_24h_75plus", F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("ingested_at"),
     )
@@ -165,18 +160,16 @@ def report_range_ingest(spark: SparkSession, data_dir: str, start: str = "2023-0
     ``records_path``. The table at ``rejects_path`` gets the range's days without any
     in place of those it held of the range, so a day that succeeds later leaves it.
     """
-    p, mains, main_cells = _main_cells(spark, data_dir, start, end)
-    records = cut_lineage(colour_records(p, main_cells))
+    archived = pages(spark, data_dir).where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    found = cut_lineage(extract.page_records(archived))
+    records = found.where("record_no IS NOT NULL").select(*COLOUR_RECORD_COLUMNS)
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date")
     )
-    per_page = mains.join(
-        records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rec")),
-        "page_id", "left",
-    )
-    per_day = per_page.groupBy(F.col("report_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("n_pages"),
-        F.coalesce(F.sum("n_rec"), F.lit(0)).cast("bigint").alias("n_records"),
+    # A page has one row that is its first record or says that it has none.
+    per_day = found.groupBy(F.col("report_date").alias("date")).agg(
+        F.count_if(F.coalesce("record_no", F.lit(0)) == 0).alias("n_pages"),
+        F.count("record_no").alias("n_records"),
         F.max(F.col("n_tables") > 0).alias("_tables"),
     )
     out = days.join(per_day, "date", "left")

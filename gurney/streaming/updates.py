@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gurney.operators import cleaning, extract, rollups
+from gurney.operators import cleaning, rollups
 from gurney.plans.thresholds import thresholds_from_observations
 from gurney.session import scratch_path
 from gurney.sources import store
@@ -291,23 +291,11 @@ class PageExtractor:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from gurney.plans.pages import colour_records
-
-        pages = batch.persist()
-        elements = extract.page_elements(pages).persist()
-        mains = extract.main_tables(pages, elements)
-        main_cells = extract.main_table_cells(extract.cells(elements), mains)
-        records = colour_records(pages, main_cells).persist()
-        records.write.mode("overwrite").parquet(f"{self.out_dir}/records/batch_id={batch_id}")
-        got = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-        rejects = mains.join(got, "page_id", "left").where(F.col("n").isNull()).select(
-            "page_id", "report_date",
-            F.when(F.col("n_tables") == 0, "no_table").otherwise("no_records").alias("reason"),
-        )
+        from gurney.plans.pages import COLOUR_RECORD_COLUMNS, records_and_rejects
+
+        records, rejects = records_and_rejects(batch)
+        records.select(*COLOUR_RECORD_COLUMNS).write.mode("overwrite").parquet(f"{self.out_dir}/records/batch_id={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{self.out_dir}/rejects/batch_id={batch_id}")
-        records.unpersist()
-        elements.unpersist()
-        pages.unpersist()
 
 
 def run_page_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None,

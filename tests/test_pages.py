@@ -68,7 +68,9 @@ def test_colour_records_round_trip(spark):
     m = {r.page_id: r for r in mains.collect()}
     assert (m[1].n_tables, m[1].main_table_no) == (2, 1)
     assert (m[2].n_tables, m[2].main_table_no, m[2].n_rows) == (0, None, None)
-    recs = extract.offset_records(extract.main_table_cells(extract.cells(elements), mains)).orderBy("record_no").collect()
+    recs = extract.page_records(pages).orderBy("page_id", "record_no").collect()
+    assert [(r.page_id, r.n_tables, r.record_no, r.hospital) for r in recs[3:]] == [(2, 0, None, None)]
+    recs = recs[:3]
     got = [(r.hospital, r.ed, r.ward, r.total, r.surge, r.delayed, r.over_24h, r.over_24h_75plus, r.total_status, r.delayed_status) for r in recs]
     assert got == [
         ("Alpha Hospital", "3", "1", "4", "2", "5", "1", "0", "green", "red"),
@@ -82,9 +84,7 @@ def test_truncated_page_keeps_complete_records(spark):
     html = _render(RECORDS, close_table=False)
     cut = html[: html.index("Gamma") + 60]
     pages = _pages_df(spark, [(5, dt.date(2024, 1, 1), cut)])
-    elements = extract.page_elements(pages)
-    mains = extract.main_tables(pages, elements)
-    recs = extract.offset_records(extract.main_table_cells(extract.cells(elements), mains)).collect()
+    recs = extract.page_records(pages).collect()
     assert sorted(r.hospital for r in recs) == ["Alpha Hospital", "Beta Infirmary"]
 
 
@@ -148,9 +148,7 @@ def test_plain_parser_needs_all_eleven_cells(spark):
     short = '<tr><td colspan="8">Delta Hospital</td><td></td>' + "".join(f"<td>{i}</td>" for i in range(10)) + "</tr>"
     html = page([section("North"), record_row("Alpha Hospital", "1", "1", "2", "0", "0", "0", "0"), short])
     pages = _pages_df(spark, [(1, dt.date(2024, 1, 1), html)])
-    elements = extract.page_elements(pages)
-    mains = extract.main_tables(pages, elements)
-    recs = extract.offset_records(extract.main_table_cells(extract.cells(elements), mains), colours=False).collect()
+    recs = extract.page_records(pages, colours=False).collect()
     assert [r.hospital for r in recs] == ["Alpha Hospital"]
 
 
@@ -181,10 +179,7 @@ def test_saved_html_files_read_back_as_pages(spark):
     pages = read_html_pages(spark, folder).collect()
     assert {r.report_date.isoformat(): r.html for r in pages} == want
     assert len({r.page_id for r in pages}) == 2
-    recs = extract.offset_records(extract.main_table_cells(
-        extract.cells(extract.page_elements(read_html_pages(spark, folder))),
-        extract.main_tables(read_html_pages(spark, folder), extract.page_elements(read_html_pages(spark, folder))),
-    )).collect()
+    recs = extract.page_records(read_html_pages(spark, folder)).where("record_no IS NOT NULL").collect()
     assert sorted(r.hospital for r in recs) == sorted(rec[1] for rec in RECORDS)
 
 
@@ -196,3 +191,11 @@ def test_span_grid_keeps_wholly_spanned_rows_and_cleanup_drops_empty_ones(spark)
         (r, c): t for r, row in enumerate([("a", "", "b"), ("a", "", "b"), ("", "", ""), ("c", "", "d")]) for c, t in enumerate(row)}
     left = extract.drop_empty(grid).collect()
     assert {(r.row_no, r.col_no) for r in left} == {(r, c) for r in (0, 1, 3) for c in (0, 2)}
+
+
+def test_colours_in_a_parse_follow_the_column_rule(spark):
+    from gurney.functions import status_from_classes
+
+    classes = [[], ["bordered"], ["x", "cell-ORANGE", "red"], ["bg-green"], ["greenred"], ["Yellow", "green"], ["plain"], ["amber"]]
+    table = spark.createDataFrame([(c,) for c in classes], "classes array<string>")
+    assert [r[0] for r in table.select(status_from_classes("classes")).collect()] == [extract.colour_of(c) for c in classes]

@@ -66,11 +66,13 @@ def test_a_day_that_succeeds_later_is_no_longer_rejected(spark, small_dir, tmp_p
     assert held() == {before}
 
 
-def test_range_ingest_parses_only_pages_of_the_range(spark, mid_dir):
+def test_range_ingest_reads_only_pages_of_the_range(spark, mid_dir):
     days = sorted(r.report_date for r in pages.pages(spark, mid_dir).select("report_date").distinct().collect())
-    found, elements = pages._parsed(spark, mid_dir, str(days[1]), str(days[len(days) // 2]))
-    assert 0 < found.count() < pages.pages(spark, mid_dir).count()
-    assert elements.join(found, "page_id", "left_anti").count() == 0
+    first, last = days[1], days[len(days) // 2]
+    out = _tmp()
+    report = pages.report_range_ingest(spark, mid_dir, str(first), str(last), f"{out}/records", f"{out}/rejects")
+    assert report.agg(F.sum("n_pages")).first()[0] == pages.pages(spark, mid_dir).where(F.col("report_date").between(first, last)).count()
+    assert spark.read.parquet(f"{out}/records").where(~F.col("report_date").between(first, last)).count() == 0
 
 
 def test_colour_records_are_appended_once(spark, small_dir):
