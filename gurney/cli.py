@@ -14,14 +14,16 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from gurney.plans import analysis, geo, model, observations, pages, posterior, rates, store, thresholds, written
+from gurney.plans import (
+    analysis, archive, exports, forecasts, geo, model, observations, pages, posterior, rates, statuses, store, thresholds, written,
+)
 from gurney.streaming import updates
 
-MODULES = (observations, rates, thresholds, posterior, analysis, pages, store, geo, model, written, updates)
+MODULES = (observations, rates, thresholds, statuses, posterior, forecasts, analysis, pages, archive, store, exports, geo, model, written, updates)
 
 
 def jobs() -> dict[str, Callable]:
-    """Every public function of the job modules that needs a session and a data folder only, by name.
+    """Every public function of the job modules that makes a DataFrame from a session and a data folder alone, by name.
 
     Where a job also exists in a form that writes its tables, that form is taken.
     """
@@ -29,9 +31,10 @@ def jobs() -> dict[str, Callable]:
     for module in MODULES:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                first, second, *rest = [*inspect.signature(function).parameters.values(), None, None]
+                signature = inspect.signature(function)
+                first, second, *rest = [*signature.parameters.values(), None, None]
                 needed = [p for p in rest if p is not None and p.default is p.empty]
-                if second is not None and (first.name, second.name) == ("spark", "data_dir") and not needed:
+                if second is not None and (first.name, second.name) == ("spark", "data_dir") and not needed and signature.return_annotation == "DataFrame":
                     found[name] = function
     return found
 
