@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gurney.session import ship_package
+from gurney.session import cut_lineage, ship_package, small
 
 #: Probabilities of the posterior summary's quantile columns.
 SUMMARY_PROBS = {"q025": 0.025, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q975": 0.975}
@@ -83,6 +83,8 @@ def counted_quantiles(df: DataFrame, by, value: str, probs: dict, steps: int = B
             wanted = wanted | ((r > F.col("_before")) & (r <= F.col("_before") + F.col("_c")))
     held = ["n_rows", "n", "mean", "sd", "_before"]
     chosen = stats.where(wanted).select(*[F.col(c).alias(f"_of_{c}") for c in (*by, "_b")], F.struct(*held).alias("_g"))
+    # A few buckets per group, settled first: broadcast, they filter the values before any shuffle.
+    chosen = small(cut_lineage(chosen))
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*by, "_b")]
     values = vals.join(chosen, same).groupBy(*by, "_b", "_v").agg(F.count("_v").alias("_c"), F.any_value("_g").alias("_g"))
     upto = F.sum("_c").over(Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
