@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gurney.llm import centroids, digest_index, ranked_search
-from gurney.llm import text as T
 
 
 def sha(text):
@@ -145,7 +144,6 @@ def stated_ranks(documents, items, top):
 @pytest.mark.parametrize("leaf, top", [(4096, 5), (7, 3), (7, 50)])
 def test_ranks_equal_the_formula(spark, rows, nothing, monkeypatch, leaf, top):
     monkeypatch.setattr(ranked_search, "LEAF_DOCUMENTS", leaf)
-    monkeypatch.setattr(T, "CHUNK_BYTES", 2000)
     documents = [(n, r[1]) for n, r in enumerate(rows)]
     items = [(i, r[1]) for i, r in enumerate(rows[::4])] + [(900, None), (901, " .,"), (902, "nowhere"), (903, "É Two TA")]
     docs = spark.createDataFrame([(*d, 0, "clashes") for d in documents], "doc_id long, text string, query int, score string").repartition(3)
