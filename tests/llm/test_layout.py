@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gurney.llm import kd_shards, packing, url_lists
+from gurney.llm import kd_shards, packing, tables, url_lists
 from gurney.llm import text as T
 from gurney.llm.graph import components
 
@@ -93,3 +94,18 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (500, 500), (1, 0)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}}
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").count("shuffle_")
+
+    before = files()
+    rows = tables.stage(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    # Executors delete them in the background.
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert rows.count() == 10
