@@ -1,8 +1,8 @@
 """Gaussian kernel density estimates on per-series grids, as joins and aggregations.
 
 Values are first counted per (series, value), so repeated values cost one row;
-the grid is generated per series with ``sequence``; each grid point sums the
-kernel over the series' distinct values. Work is distinct values × grid size
+each is joined to its series' figures and then meets every grid point, made with
+``sequence``, which sums the kernel over the series' distinct values. Work is distinct values × grid size
 per series, spread over series by the shuffle.
 """
 
@@ -51,14 +51,13 @@ def kde(df: DataFrame, by: str, value: str, points: int, pad: str = "range", com
     else:
         start = F.col("lo") - 3 * F.col("bw")
         stop = F.col("hi") + 3 * F.col("bw")
-    grid = spread(stats, by).select(
-        by, "n", "bw", *(["_total"] if common_norm else []),
-        start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    ).withColumn("x", F.col("_start") + F.col("point") * F.col("_step"))
+    # The grid is made after the join: a join might broadcast the few rows of ``stats`` together with all points made from them.
+    ends = stats.select(by, "n", "bw", *(["_total"] if common_norm else []), start.alias("_start"), ((stop - start) / (points - 1)).alias("_step"))
+    grid = spread(counts.join(ends, by), by).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    grid = grid.withColumn("x", F.col("_start") + F.col("point") * F.col("_step"))
     z = (F.col("x") - F.col("v")) / F.col("bw")
     kern = F.col("c") * F.exp(-0.5 * z * z)
-    summed = grid.join(counts, by).groupBy(by, "point", "x", "n", "bw", *(["_total"] if common_norm else [])).agg(
+    summed = grid.groupBy(by, "point", "x", "n", "bw", *(["_total"] if common_norm else [])).agg(
         F.sum(kern).alias("_k")
     )
     dens = F.col("_k") * INV_SQRT_2PI / (F.col("n") * F.col("bw"))

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from gurney.operators import timeseries
+from gurney.operators import density, timeseries
 from gurney.plans import analysis, rates
 from tests.oracle import assert_same, duck
 
@@ -101,3 +101,10 @@ def test_periodogram_nyquist_not_doubled(spark):
         assert r.density == pytest.approx(want)
         assert r.period == pytest.approx(n / r.k)
     assert [r.k for r in got] == [1, 2, 3]
+
+
+def test_grid_points_are_made_after_the_joins(spark):
+    # A join above them could broadcast all points of all series.
+    df = spark.createDataFrame([(s, float(v)) for s in "ab" for v in range(5)], "s string, v double")
+    plan = density.kde(df, "s", "v", 100)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Join")
