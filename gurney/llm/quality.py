@@ -4,8 +4,9 @@ The language model is an interpolated modified Kneser-Ney model of byte
 n-grams. Spark counts the n-grams of all texts; tasks combine their own counts
 first, so what is shuffled is a few n-grams per task and not the corpus. The
 model is a sorted array of n-gram hashes with log-probabilities for each order.
-Its size is bounded: past ``max_grams`` n-grams, the rarest counts are left to
-the lower orders.
+Every task gets the ``max_grams`` most frequent n-grams of the highest order; the
+rare rest stays in a Spark table and is joined to the texts that hold it. Lower
+orders are whole: there are at most 256 ** (order - 1) shorter n-grams.
 
 A document is rejected when its mean log-probability leaves the band of its
 language. The band lies around the language's quartiles, so it needs no labels.
@@ -93,9 +94,9 @@ class Model(NamedTuple):
     contexts: list[tuple[np.ndarray, np.ndarray]]
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """The three modified Kneser-Ney discounts, for counts of one, two and more."""
-    n = [max(int((counts == i).sum()), 1) for i in range(1, 5)]
+def _discounts(n: list[int]) -> np.ndarray:
+    """The three modified Kneser-Ney discounts, for counts of one, two and more, from how many n-grams occur once to four times."""
+    n = [max(i, 1) for i in n]
     y = n[0] / (n[0] + 2 * n[1])
     return np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.9, 1.8, 2.7])
 
@@ -114,7 +115,7 @@ def estimate(keys: np.ndarray, counts: np.ndarray, order: int) -> Model:
     model = Model([], [])
     lower, below = np.full(1, 1 / 256), None
     for n, (k, c) in enumerate(levels, 1):
-        cuts = _discounts(c)[np.minimum(c, 3) - 1]
+        cuts = _discounts([int((c == i).sum()) for i in range(1, 5)])[np.minimum(c, 3) - 1]
         context = k >> np.uint64(8)
         heads = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
         total = np.add.reduceat(c, heads)
@@ -140,6 +141,8 @@ def _hashed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes, values = table
+    if not len(hashes):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.float32)
     wanted = T.mix(keys + np.uint64(1))
     at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
     return hashes[at] == wanted, values[at]
@@ -162,13 +165,30 @@ def log_probabilities(model: Model, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, text_column: str = "text") -> Model | None:
-    """A model of all texts, or None if there is no text."""
+def train(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, text_column: str = "text") -> tuple[Model, DataFrame | None] | None:
+    """A model of all texts, or None if there is no text.
+
+    With it come the n-grams that are too rare for the model, if any: ``gram``
+    and ``share``, the part of its probability that its own count gives.
+    """
     counted = stage(count_grams(docs, order, text_column), "gram-counts")
-    table = counted.where(F.col("count") >= least_count(counted, "count", max_grams)).toArrow().to_pandas()
-    if table.empty:
+    shorter = counted.groupBy(F.col("gram").bitwiseAND((1 << (8 * (order - 1))) - 1).alias("gram")).agg(F.count("*").alias("count")).toArrow().to_pandas()
+    if shorter.empty:
         return None
-    return estimate(table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy(), order)
+    lower = estimate(shorter["gram"].to_numpy().view(np.uint64), shorter["count"].to_numpy(), order - 1)
+    one, two, more = map(float, _discounts(list(counted.agg(*[F.count_if(F.col("count") == i) for i in range(1, 5)]).first())))
+    counted = counted.withColumn("context", F.shiftrightunsigned("gram", 8)).withColumn("cut", F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more))
+    contexts = stage(counted.groupBy("context").agg(F.sum("count").alias("total"), F.sum("cut").alias("cuts")), "gram-contexts")
+    shares = counted.join(contexts, "context").select("gram", "count", ((F.col("count") - F.col("cut")) / F.col("total")).alias("share"))
+    least = least_count(counted, "count", max_grams)
+    common, before = shares.where(F.col("count") >= least).toArrow().to_pandas(), contexts.toArrow().to_pandas()
+    weights = _hashed(before["context"].to_numpy().view(np.uint64), np.log10(before["cuts"].to_numpy() / before["total"].to_numpy()))
+    keys = common["gram"].to_numpy().view(np.uint64)
+    # Without n-grams of its own, the highest order gives what a context leaves to the lower ones.
+    none = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    rest = log_probabilities(Model([*lower.grams, none], [*lower.contexts, weights]), keys)
+    model = Model([*lower.grams, _hashed(keys, np.log10(common["share"].to_numpy() + 10 ** rest))], [*lower.contexts, weights])
+    return model, shares.where(F.col("count") < least).select("gram", "share") if least > 1 else None
 
 
 def _repeats(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,20 +232,33 @@ def content_counts(chunk: T.Chunk) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def score(docs: DataFrame, model: Model | None, text_column: str = "text") -> DataFrame:
+def score(docs: DataFrame, trained: tuple[Model, DataFrame | None] | None, text_column: str = "text") -> DataFrame:
     """Each row of ``docs`` as ``document``, with its content counts, ``n_bytes`` and ``log10``, the model's log10 probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, rare = trained or (None, None)
+    shared, joins = docs.sparkSession.sparkContext.broadcast(model), rare is not None
 
     def run(batches):
         for batch in batches:
             for chunk in T.chunks(batch.column(0).field(text_column)):
                 found, lengths = content_counts(chunk), np.diff(chunk.offsets)
-                logs = log_probabilities(shared.value, grams(chunk, len(shared.value.grams))) if len(chunk.data) else np.zeros(0)
+                keys = grams(chunk, len(shared.value.grams)) if len(chunk.data) else np.zeros(0, np.uint64)
+                logs = log_probabilities(shared.value, keys) if len(keys) else np.zeros(0)
                 columns = [batch.column(0).slice(chunk.first, chunk.last - chunk.first), *[pa.array(found[c]) for c in COUNTS], pa.array(lengths), pa.array(T.row_sums(logs, lengths))]
-                yield pa.RecordBatch.from_arrays(columns, ["document", *COUNTS, "n_bytes", "log10"])
+                if joins:
+                    left = ~_find(shared.value.grams[-1], keys)[0] if len(keys) else np.zeros(0, bool)
+                    ends = pa.array(np.concatenate(([0], np.cumsum(T.row_sums(left.astype(np.int64), lengths)))).astype(np.int32))
+                    columns += [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (keys[left].view(np.int64), logs[left])]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = ["document", *COUNTS, "n_bytes", "log10", *(("rare", "rest") if joins else ())]
     rows = bundle(docs)
-    return rows.mapInArrow(run, extended(rows, ", ".join(f"{c} long" for c in (*COUNTS, "n_bytes")) + ", log10 double"))
+    scored = rows.mapInArrow(run, extended(rows, ", ".join(f"{c} long" for c in (*COUNTS, "n_bytes")) + ", log10 double" + (", rare array<long>, rest array<double>" if joins else "")))
+    if not joins:
+        return scored
+    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scored-by-common-grams")
+    each = scored.select("row", F.explode(F.arrays_zip("rare", "rest")).alias("at")).select("row", F.col("at.rare").alias("gram"), F.col("at.rest").alias("rest"))
+    more = each.join(rare, "gram").groupBy("row").agg(F.sum(F.log10(1 + F.col("share") / F.pow(F.lit(10.0), "rest"))).alias("more"))
+    return scored.join(more, "row", "left").withColumn("log10", F.col("log10") + F.coalesce("more", F.lit(0.0))).drop("row", "rare", "rest", "more")
 
 
 def judge(docs: DataFrame, order: int = ORDER, text_column: str = "text", lang_column: str = "lang", width: float = BAND_WIDTH) -> DataFrame:

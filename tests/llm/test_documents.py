@@ -51,6 +51,17 @@ def test_model_probabilities_sum_to_one():
         assert np.sum(10 ** quality.log_probabilities(model, every)) == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_grams_count_like_frequent_ones(docs):
+    def logs(most):
+        scored = quality.score(docs, quality.train(docs, max_grams=most)).toPandas()
+        return sorted(scored["log10"])
+
+    whole = logs(quality.MAX_GRAMS)
+    assert min(whole) < 0
+    for most in (0, 200):
+        assert logs(most) == pytest.approx(whole, rel=1e-4)
+
+
 def test_unlike_texts_leave_the_band(spark, docs, rows):
     # Made-up junk between ordinary texts of one language.
     plain = [(i, t * 3, "en") for i, t, *_ in rows[:60]]
