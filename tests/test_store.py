@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gurney import session
 from gurney.plans import store as jobs
 from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
@@ -65,3 +66,11 @@ def test_appends_go_on_from_an_existing_store(spark, small_dir, tmp_path):
     path = str(tmp_path / "counted")
     total = jobs.counted_append(spark, small_dir, path).toPandas()["rows_added"].sum()
     assert jobs.counted_append(spark, small_dir, path).toPandas()["rows_before"].min() == total
+
+
+def test_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).selectExpr("id % 700 AS a", "if(id % 7 = 0, NULL, 'x') AS b")
+    found = session.dealt(rows).distinct()
+    assert found.count() == rows.toPandas().drop_duplicates().shape[0]
+    assert found.rdd.getNumPartitions() == 20
