@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from gurney.operators import cleaning
 from gurney.plans.observations import TYPED_RECORDS_SQL, observations
-from gurney.session import cut_lineage, scratch_path, small
+from gurney.session import cut_lineage, dealt, scratch_path, small
 from gurney.sources import store
 from gurney.sources.tables import RAW_COUNTS_SCHEMA, read_table
 
@@ -163,7 +163,7 @@ def store_deduplication(spark: SparkSession, data_dir: str, store_path: str | No
     """
     path = store_path or scratch_path(spark, "dedup-store")
     raw = read_table(spark, data_dir, "trolley_counts")
-    staged = store.write_next(raw.distinct(), path)
+    staged = store.write_next(dealt(raw).distinct(), path)
     before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
     after = spark.read.schema(RAW_COUNTS_SCHEMA).parquet(staged).agg(F.count(F.lit(1)).alias("rows_remaining"))
     return before.crossJoin(after).select(
@@ -178,7 +178,7 @@ def rewrite_distinct(spark: SparkSession, store_path: str) -> tuple[int, int, in
         return 0, 0, 0
     df = spark.read.schema(RAW_COUNTS_SCHEMA).parquet(cur)
     before = df.count()
-    staged = store.write_next(df.distinct(), store_path)
+    staged = store.write_next(dealt(df).distinct(), store_path)
     remaining = spark.read.parquet(staged).count()
     return before, before - remaining, remaining
 
