@@ -53,7 +53,7 @@ def counted_append(spark: SparkSession, data_dir: str, store_path: str | None =
 def append_without_duplicates(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge scrape batches so no fully identical row is stored twice; rows added and after each."""
     path = store_path or scratch_path(spark, "distinct-store")
-    fresh = store.with_batch_date(read_table(spark, data_dir, "trolley_counts").distinct())
+    fresh = store.with_batch_date(dealt(read_table(spark, data_dir, "trolley_counts")).distinct())
     held = _held(spark, path, fresh)
     before = held.count()
     batches = fresh.select("batch_date").distinct()
@@ -79,7 +79,7 @@ def catch_up(delivered: DataFrame, path: str) -> DataFrame:
     month = F.trunc("scraped_at", "month").alias("batch_month")
     held = spark.read.schema(delivered.schema).parquet(path).select(*columns) if store.exists(spark, path) else delivered.limit(0)
     both = held.withColumn("_stored", F.lit(1)).unionByName(delivered.withColumn("_stored", F.lit(0)))
-    distinct = both.groupBy(*columns).agg(F.max("_stored").alias("_stored"), F.count_if(F.col("_stored") == 0).alias("_received"))
+    distinct = dealt(both, *columns).groupBy(*columns).agg(F.max("_stored").alias("_stored"), F.count_if(F.col("_stored") == 0).alias("_received"))
     # Settled before the write, which changes what the store holds; rows it has already need no copy.
     new = F.col("_stored") == 0
     distinct = cut_lineage(distinct.select(month, new.alias("_new"), "_received", F.when(new, F.struct(*columns)).alias("_row")))
