@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 
 from gurney.operators import extract
 
@@ -199,3 +200,12 @@ def test_colours_in_a_parse_follow_the_column_rule(spark):
     classes = [[], ["bordered"], ["x", "cell-ORANGE", "red"], ["bg-green"], ["greenred"], ["Yellow", "green"], ["plain"], ["amber"]]
     table = spark.createDataFrame([(c,) for c in classes], "classes array<string>")
     assert [r[0] for r in table.select(status_from_classes("classes")).collect()] == [extract.colour_of(c) for c in classes]
+
+
+def test_parse_holds_the_rows_of_few_pages():
+    html = _render(RECORDS)
+    rows = len(extract.parse_page(1, html))
+    pages = pd.DataFrame({"page_id": range(3000), "html": html})
+    frames = [len(f) for f in extract._parse_batches([pages])]
+    assert sum(frames) == 3000 * rows
+    assert max(frames) < extract.FRAME_ROWS + rows
