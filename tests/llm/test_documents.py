@@ -214,6 +214,18 @@ def test_passages_at_the_limit_are_found(spark, nothing):
     assert {frozenset(p) for p in zip(found["id"], found["other_id"])} == {frozenset((i, i + 1)) for i in range(0, 80, 2)}
 
 
+def test_passages_with_evenly_spread_changes_are_found(spark, nothing):
+    rng = random.Random(6)
+    texts = []
+    for k in range(5):
+        passage = [f"p{k}x{i}" for i in range(50)]
+        # Every fifth word is replaced by a made-up one, so no more than four equal words follow each other.
+        changed = [f"edit{rng.getrandbits(60):x}" if i % 5 == k else w for i, w in enumerate(passage)]
+        texts += [surrounded(rng, passage), surrounded(rng, changed)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    assert {frozenset(p) for p in zip(found["id"], found["other_id"])} == {frozenset((i, i + 1)) for i in range(0, 10, 2)}
+
+
 def test_every_place_of_a_passage_is_found(spark, nothing):
     rng = random.Random(5)
     one, two = ([f"{name}{i}" for i in range(60)] for name in "ab")
