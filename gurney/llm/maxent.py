@@ -9,10 +9,16 @@ symbol; within a symbol a word has its smoothed relative frequency. So a
 prediction costs two small softmaxes whatever the vocabulary, and all
 probabilities after a context sum to 1.
 
+The features share a fixed number of weights, so they only tell what is common to
+many contexts. What follows each single pair of words is counted exactly, in a
+Spark table that grows with the texts. Of the n times that a word followed a pair,
+all but the first count as evidence; the share of the first ones is left to the
+softmax. So a pair after which nothing came twice changes no prediction.
+
 Training passes run in parallel: every task improves its own copy of the weights
 on all words of its texts, and the copies are averaged, weighted by words. Word
-counts stay in a Spark table. Scoring looks the most frequent words up in a
-bounded array and joins the rare rest to that table.
+counts stay in a Spark table. Scoring looks the most frequent words and pairs up in
+bounded arrays and joins the rare rest to the tables.
 """
 
 from __future__ import annotations
@@ -36,6 +42,11 @@ BUCKETS = 1 << 12
 MEMBER_FEATURES = 3
 #: Words whose counts every task gets; the others are joined.
 COMMON_WORDS = 1 << 18
+#: Pairs of words and words after them whose evidence every task gets; the others are looked up in their blocks.
+COMMON_PAIRS = 1 << 21
+#: About how many training tokens a block of pairs has.
+PAIR_BLOCK = 1 << 20
+FILTER_BITS = 1 << 28
 BATCH = 16384
 RATE = 0.3
 SMOOTH = 0.1
@@ -121,16 +132,210 @@ def symbols(found: Tokens, words: Vocabulary) -> np.ndarray:
     return np.where(words.frequent[at] == found.keys, words.symbols[at], found.endings)
 
 
-def features(found: Tokens) -> np.ndarray:
-    """Hashed features of the words before each token, a row per feature; the first is always 0."""
+def words_before(found: Tokens) -> list[np.ndarray]:
+    """The last, second last and third last word before each token; at the begin of a text a mark of their own."""
     age = np.arange(len(found.keys)) - np.repeat(np.cumsum(found.counts) - found.counts, found.counts)
     past = []
     for back in (1, 2, 3):
         older = np.zeros(len(age), np.uint64)
         older[back:] = found.keys[:-back]
         past.append(np.where(age >= back, older, np.uint64(back)))
+    return past
+
+
+def features(found: Tokens) -> np.ndarray:
+    """Hashed features of the words before each token, a row per feature; the first is always 0."""
+    past = words_before(found)
     mixed = [past[0], past[1] + np.uint64(1 << 40), past[2] + np.uint64(1 << 41), past[0] * np.uint64(5) + past[1]]
-    return np.stack([np.zeros(len(age), np.int64), *[(T.mix(x) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1 for x in mixed]])
+    return np.stack([np.zeros(len(found.keys), np.int64), *[(T.mix(x) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1 for x in mixed]])
+
+
+def pairs(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the two words before each token, and 32 bits of the token's own."""
+    last, second = words_before(found)[:2]
+    return T.mix(last * np.uint64(5) + second), (found.keys >> np.uint64(32)).astype(np.uint32)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each distinct one begins in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+
+
+def _dealt(block: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """A row per block with its part of each column as bytes."""
+    order = np.argsort(block, kind="stable")
+    names, first = np.unique(block[order], return_index=True)
+    parts = [[part.tobytes() for part in np.split(values[order], first[1:])] if len(order) else [] for values in columns]
+    return [pa.array(names.astype(np.int32)), *[pa.array(part, pa.binary()) for part in parts]]
+
+
+def _block(pair: np.ndarray, blocks: int) -> np.ndarray:
+    return (pair % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+
+
+def _joined(rows: pd.DataFrame, **columns: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in columns.items()]
+
+
+def _place(pair: np.ndarray, bits: int) -> np.ndarray:
+    """The bit of each pair in its block's part of a bitmap."""
+    return ((pair >> np.uint64(20)) % np.uint64(bits)).astype(np.int64)
+
+
+def _step(total: np.ndarray) -> np.ndarray:
+    return np.floor(np.log2(total) * 8).astype(np.int16)
+
+
+def filter_bits(blocks: int) -> int:
+    return 8 * max(1, min(PAIR_BLOCK, FILTER_BITS // blocks) // 8)
+
+
+def count_pairs(docs: DataFrame, blocks: int) -> DataFrame:
+    """Evidence of all pairs of words in column ``text`` after which some word came more than once.
+
+    Pairs are dealt over ``blocks`` rows by their key. A row's ``keys`` are
+    those of pairs and of words that came more than once after one, ``sizes``
+    says how often the pair occurs, in eighths of a power of two. For a pair, ``shares`` has the log10 of what
+    it leaves to the softmax, so it is negative. For a word after a pair, it has
+    the word's own share divided by that. ``bitmap`` marks the pairs, and
+    ``steps`` counts the keys by size.
+    """
+    bits = filter_bits(blocks)
+
+    def run(batches):
+        held, size = [], 0
+
+        def tally():
+            pair, word = (np.concatenate(part) for part in zip(*held))
+            order, heads = _groups(T.mix(pair + word))
+            n = np.diff(np.append(heads, len(order))).astype(np.int32)
+            pair, word = pair[order[heads]], word[order[heads]]
+            return pa.RecordBatch.from_arrays(_dealt(_block(pair, blocks), pair, word, n), ["block", "pairs", "words", "n"])
+
+        for batch in batches:
+            for chunk in T.chunks(batch.column(0)):
+                held.append(pairs(tokens(chunk)))
+                size += len(held[-1][0])
+                if size > 1_500_000:
+                    yield tally()
+                    held, size = [], 0
+        if size:
+            yield tally()
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        pair, word, n = _joined(rows, pairs=np.uint64, words=np.uint32, n=np.int32)
+        follower = T.mix(pair + word)
+        order, heads = _groups(follower)
+        pair, follower, n = pair[order[heads]], follower[order[heads]], np.add.reduceat(n[order].astype(np.int64), heads)
+        order, heads = _groups(pair)
+        total, different = np.add.reduceat(n[order], heads), np.diff(np.append(heads, len(order)))
+        again, several = n[order] > 1, total > different
+        pair = pair[order[heads]][several]
+        keys = np.concatenate((pair, follower[order][again]))
+        sizes = _step(np.concatenate((total[several], np.repeat(total, different)[again])))
+        shares = np.concatenate((np.log10(different[several] / total[several]), ((n[order] - 1) / np.repeat(different, different))[again]))
+        marks = np.zeros(bits, bool)
+        marks[_place(pair, bits)] = True
+        order = np.argsort(keys)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "keys": [keys[order].tobytes()], "sizes": [sizes[order].tobytes()], "shares": [shares[order].astype(np.float32).tobytes()],
+                             "bitmap": [np.packbits(marks, bitorder="little").tobytes()], "steps": [np.bincount(sizes).tolist()]})
+
+    counted = docs.select("text").mapInArrow(run, "block int, pairs binary, words binary, n binary")
+    return counted.groupBy("block").applyInPandas(merge, "block int, keys binary, sizes binary, shares binary, bitmap binary, steps array<long>")
+
+
+class Evidence(NamedTuple):
+    """Sorted keys of pairs and of words after them, with their shares; see :func:`count_pairs`."""
+
+    keys: np.ndarray
+    shares: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are here, and their shares."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] == keys, self.shares[at]
+
+    def gains(self, pair: np.ndarray, word: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are here, and what their counts add to the log10 probabilities of the words after them."""
+        known, left = self.find(pair)
+        gain = np.where(known, left, 0).astype(float)
+        at = np.flatnonzero(known)
+        again, share = self.find(T.mix(pair[at] + word[at]))
+        at = at[again]
+        gain[at] += np.log10(1 + share[again] / 10.0 ** logs[at])
+        return known, gain
+
+
+def common_evidence(counted: DataFrame) -> Evidence:
+    """The evidence of the most frequent pairs, at most ``COMMON_PAIRS`` keys."""
+    seen, least = 0, 0
+    for row in counted.select(F.posexplode("steps").alias("step", "n")).groupBy("step").agg(F.sum("n").alias("n")).orderBy(F.desc("step")).collect():
+        seen += row["n"]
+        if seen > COMMON_PAIRS:
+            least = row["step"] + 1
+            break
+
+    def frequent(batches):
+        for batch in batches:
+            for keys, sizes, shares in zip(*(c.to_pylist() for c in batch.columns)):
+                kept = np.frombuffer(sizes, np.int16) >= least
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)[kept]), pa.array(np.frombuffer(shares, np.float32)[kept])], ["key", "share"])
+
+    found = counted.select("keys", "sizes", "shares").mapInArrow(frequent, "key long, share float").toArrow().to_pandas()
+    keys = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return Evidence(keys[order], found["share"].to_numpy(np.float32)[order])
+
+
+def pair_bitmap(counted: DataFrame, blocks: int) -> np.ndarray:
+    """A row per block with a bit for each of its pairs; others may share these bits."""
+    out = np.zeros((blocks, filter_bits(blocks) // 8), np.uint8)
+    for block, bitmap in zip(*(c.to_pylist() for c in counted.select("block", "bitmap").toArrow().columns)):
+        out[block] = np.frombuffer(bitmap, np.uint8)
+    return out
+
+
+def marked(bitmap: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    place = _place(pair, 8 * bitmap.shape[1])
+    return (bitmap[_block(pair, len(bitmap)), place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive groups of ``counts`` values as bytes."""
+    offsets = np.concatenate(([0], np.cumsum(counts))) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def joined_gains(texts: DataFrame, single: DataFrame, counted: DataFrame, blocks: int) -> DataFrame:
+    """``row, gain``: what the counts of all pairs add to tokens given as ``row, pair, next, log``.
+
+    A row of ``texts`` has the values of many tokens as bytes, one of ``single`` those of one token.
+    """
+
+    def deal(batches):
+        for batch in batches:
+            row, *values = batch.columns
+            row = row.to_numpy()
+            if pa.types.is_binary(values[0].type):
+                row = np.repeat(row, [len(v) // 8 for v in values[0].to_pylist()])
+                values = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(values, (np.int64, np.int32, np.float32))]
+            else:
+                values = [c.to_numpy() for c in values]
+            yield pa.RecordBatch.from_arrays(_dealt(_block(values[0].view(np.uint64), blocks), row, *values), ["block", "row", "pair", "next", "log"])
+
+    def look_up(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        row, pair, word, log = _joined(asked, row=np.int64, pair=np.uint64, next=np.uint32, log=np.float32)
+        known, gain = Evidence(*_joined(counted, keys=np.uint64, shares=np.float32)).gains(pair, word, log)
+        return pd.DataFrame({"row": row[known], "gain": gain[known]})
+
+    columns = "block int, row binary, pair binary, next binary, log binary"
+    dealt = texts.mapInArrow(deal, columns).union(single.mapInArrow(deal, columns))
+    found = dealt.groupBy("block").cogroup(counted.select("block", "keys", "shares").groupBy("block")).applyInPandas(look_up, "row long, gain double")
+    return found.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
 def start_weights(words: Vocabulary) -> list[np.ndarray]:
@@ -146,8 +351,16 @@ def start_weights(words: Vocabulary) -> list[np.ndarray]:
     return [classes, members]
 
 
-def _softmax(table: np.ndarray, active: np.ndarray) -> np.ndarray:
-    x = np.stack([sum(row[f] for f in active) for row in table])
+def _by_column(table: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(table.T)
+
+
+def _softmax(columns: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Probabilities, a row per choice, from a weight array laid out by column."""
+    x = columns.take(active[0], axis=0)
+    for f in active[1:]:
+        x += columns.take(f, axis=0)
+    x = _by_column(x)
     x -= x.max(axis=0)
     np.exp(x, out=x)
     x /= x.sum(axis=0)
@@ -161,7 +374,7 @@ def _active(on: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def log10_symbols(weights: list[np.ndarray], on: np.ndarray, target: np.ndarray) -> np.ndarray:
     """log10 probability of each target symbol: that of its class times that within the class."""
-    out = np.zeros(len(target))
+    out, weights = np.zeros(len(target)), [_by_column(w) for w in weights]
     for low in range(0, len(target), BATCH):
         part = target[low:low + BATCH]
         for table, active, wanted in zip(weights, _active(on[:, low:low + BATCH], part), (part // MEMBERS, part % MEMBERS)):
@@ -172,7 +385,7 @@ def log10_symbols(weights: list[np.ndarray], on: np.ndarray, target: np.ndarray)
 def improve(weights: list[np.ndarray], squares: list[np.ndarray], on: np.ndarray, target: np.ndarray) -> None:
     """One gradient step on a batch, with a step size per weight that falls with its past gradients."""
     for table, past, active, wanted in zip(weights, squares, _active(on, target), (target // MEMBERS, target % MEMBERS)):
-        slope = _softmax(table, active)
+        slope = _softmax(_by_column(table), active)
         slope[wanted, np.arange(len(target))] -= 1
         columns, each = active.ravel(), len(active)
         for row, total, error in zip(table, past, slope):
@@ -229,10 +442,13 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
     learn_from = learn_from.select(F.col(text_column).alias("text"))
     counted = stage(count_words(learn_from), "word-counts")
     words = vocabulary(counted)
-    shared = spark.sparkContext.broadcast((train(learn_from, words), words))
+    blocks = words.tokens // PAIR_BLOCK + 1
+    followed = stage(count_pairs(learn_from, blocks), "pair-counts")
+    shared = spark.sparkContext.broadcast((train(learn_from, words), words, common_evidence(followed), pair_bitmap(followed, blocks)))
+    total = float(np.log10(words.tokens + SMOOTH * (words.distinct + 1)))
 
     def run(batches):
-        weights, words = shared.value
+        weights, words, common, bitmap = shared.value
         for batch in batches:
             for chunk in T.chunks(batch.column(2)):
                 found = tokens(chunk)
@@ -243,22 +459,37 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
                 frequency = np.where(known, np.log10((words.counts[at] if len(words.counts) else 0) + SMOOTH), 0)
                 own = np.isin(found.keys, words.frequent)
                 within = np.where(own, -frequency, -np.log10(words.base[symbol]))
-                rare = found.keys[~known].view(np.int64)
-                offsets = np.concatenate(([0], np.cumsum(T.row_sums((~known).astype(np.int64), found.counts)))).astype(np.int32)
-                values = [found.counts, T.row_sums(known.astype(np.int64), found.counts), T.row_sums(frequency, found.counts), T.row_sums(logs + within, found.counts)]
+                logs += within
+                pair, word = pairs(found)
+                counted = np.flatnonzero(marked(bitmap, pair))
+                settled, gain = common.gains(pair[counted], word[counted], (logs + frequency)[counted])
+                settled &= known[counted]
+                logs[counted[settled]] += gain[settled]
+                asked = np.zeros(len(pair), bool)
+                asked[counted[~settled]] = True
+                later = np.where(asked, pair, np.uint64(0)).view(np.int64)
+                offsets = pa.array(np.concatenate(([0], np.cumsum(T.row_sums((~known).astype(np.int64), found.counts)))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(part[~known])) for part in (found.keys.view(np.int64), later, word.view(np.int32), logs.astype(np.float32))]
+                asked &= known
+                n = T.row_sums(asked.astype(np.int64), found.counts)
+                lists += [_packed(part[asked], n) for part in (pair, word, (logs + frequency).astype(np.float32))]
+                values = [found.counts, T.row_sums(known.astype(np.int64), found.counts), T.row_sums(frequency, found.counts), T.row_sums(logs, found.counts)]
                 rows = batch.slice(chunk.first, chunk.last - chunk.first)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, values), pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare))],
-                                                 ["row", "id", "n_tokens", "n_known", "frequency", "context", "rare"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, values), *lists],
+                                                 ["row", "id", "n_tokens", "n_known", "frequency", "context", "rare", "rare_pair", "rare_next", "rare_log", "pair", "next", "log"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    scored = stage(rows.mapInArrow(run, "row long, id long, n_tokens long, n_known long, frequency double, context double, rare array<long>"), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counted.select("word", "n"), "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("rest"))
-    joined = scored.drop("rare").join(rare, "row", "left").fillna(0, ["more", "rest"])
-    total = float(np.log10(words.tokens + SMOOTH * (words.distinct + 1)))
+    lists = "rare array<long>, rare_pair array<long>, rare_next array<int>, rare_log array<float>, pair binary, next binary, log binary"
+    scored = stage(rows.mapInArrow(run, f"row long, id long, n_tokens long, n_known long, frequency double, context double, {lists}"), "scored")
+    rare = scored.select("row", F.inline(F.arrays_zip("rare", "rare_pair", "rare_next", "rare_log"))).join(counted.select(F.col("word").alias("rare"), "n"), "rare", "left")
+    rare = rare.withColumn("own", F.log10(F.coalesce("n", F.lit(0)) + SMOOTH))
+    later = rare.where("rare_pair != 0").select("row", "rare_pair", "rare_next", (F.col("rare_log") + F.col("own")).cast("float"))
+    gains = stage(joined_gains(scored.select("row", "pair", "next", "log"), later, followed, blocks), "pair-gains")
+    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum("own").alias("rest"))
+    joined = scored.select("row", "id", "n_tokens", "n_known", "frequency", "context").join(rare, "row", "left").join(gains, "row", "left").fillna(0, ["more", "rest", "gain"])
     frequency = F.col("frequency") + F.col("rest")
     return joined.select("id", "n_tokens", (F.col("n_known") + F.col("more")).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
-                         (frequency - F.col("n_tokens") * total).alias("unigram"), (F.col("context") + frequency).alias("score"))
+                         (frequency - F.col("n_tokens") * total).alias("unigram"), (F.col("context") + frequency + F.col("gain")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -250,3 +250,35 @@ def test_language_model(docs, rows, nothing):
     assert set(scored["train_tokens"]) == {total}
     assert maxent.score_texts(nothing, nothing).count() == 0
     assert maxent.score_texts(docs, nothing).where("n_known > 0").count() == 0
+
+
+def test_language_model_tells_all_pairs_of_words_apart(spark, monkeypatch):
+    rng = random.Random(3)
+    names = list(range(6000))
+    rng.shuffle(names)
+    learnt = spark.createDataFrame([(f"a{i % 80} b{i // 80} c{name}",) for i, name in enumerate(names) for _ in range(3)], "text string")
+    asked = [(2 * i + k, f"a{i % 80} b{i // 80} c{names[(i + k) % 6000]}") for i in range(6000) for k in (0, 1)]
+    asked = spark.createDataFrame(asked, "doc_id long, text string")
+    scores = maxent.score_texts(asked, learnt).toPandas().sort_values("id")["score"].to_numpy()
+    assert (scores[::2] > scores[1::2] + 2).all()
+    monkeypatch.setattr(maxent, "COMMON_PAIRS", 100)
+    monkeypatch.setattr(maxent, "COMMON_WORDS", 200)
+    monkeypatch.setattr(maxent, "PAIR_BLOCK", 5000)
+    joined = maxent.score_texts(asked, learnt).toPandas().sort_values("id")["score"].to_numpy()
+    assert np.allclose(scores, joined, atol=1e-3)
+
+
+def test_evidence_of_pairs_leaves_the_first_occurrences_to_the_softmax(docs, rows):
+    found = maxent.count_pairs(docs, 3).toPandas()
+    sizes, shares = np.frombuffer(b"".join(found["sizes"]), np.int16), np.frombuffer(b"".join(found["shares"]), np.float32)
+    after = Counter()
+    for _, text, *_ in rows:
+        words = [1, 2, *re.findall(SPACE, low(text)), None]
+        after.update(zip(words, words[1:], words[2:]))
+    pairs = {}
+    for (one, two, _), n in after.items():
+        pairs.setdefault((one, two), []).append(n)
+    size = lambda ns: int(8 * np.log2(sum(ns)))
+    expected = [(size(ns), np.log10(len(ns) / sum(ns))) for ns in pairs.values() if max(ns) > 1]
+    expected += [(size(ns), (n - 1) / len(ns)) for ns in pairs.values() for n in ns if n > 1]
+    assert np.allclose(sorted(zip(sizes, shares)), sorted(expected), atol=1e-5)
