@@ -47,6 +47,8 @@ COMMON_PAIRS = 1 << 21
 #: About how many training tokens a block of pairs has.
 PAIR_BLOCK = 1 << 20
 FILTER_BITS = 1 << 28
+#: Rare pairs are looked up in this many turns, each of which shuffles a part of the blocks.
+TURNS = 4
 BATCH = 16384
 RATE = 0.3
 SMOOTH = 0.1
@@ -256,7 +258,9 @@ class Evidence(NamedTuple):
         """Which keys are here, and their shares."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        # Sorted keys are found several times faster than scattered ones.
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
         return self.keys[at] == keys, self.shares[at]
 
     def gains(self, pair: np.ndarray, word: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -316,25 +320,34 @@ def joined_gains(texts: DataFrame, single: DataFrame, counted: DataFrame, blocks
     A row of ``texts`` has the values of many tokens as bytes, one of ``single`` those of one token.
     """
 
-    def deal(batches):
-        for batch in batches:
-            row, *values = batch.columns
-            row = row.to_numpy()
-            if pa.types.is_binary(values[0].type):
-                row = np.repeat(row, [len(v) // 8 for v in values[0].to_pylist()])
-                values = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(values, (np.int64, np.int32, np.float32))]
-            else:
-                values = [c.to_numpy() for c in values]
-            yield pa.RecordBatch.from_arrays(_dealt(_block(values[0].view(np.uint64), blocks), row, *values), ["block", "row", "pair", "next", "log"])
+    def deal(turn: int):
+        def run(batches):
+            for batch in batches:
+                row, *values = batch.columns
+                row = row.to_numpy()
+                if pa.types.is_binary(values[0].type):
+                    row = np.repeat(row, [len(v) // 8 for v in values[0].to_pylist()])
+                    values = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(values, (np.int64, np.int32, np.float32))]
+                else:
+                    values = [c.to_numpy() for c in values]
+                block = _block(values[0].view(np.uint64), blocks)
+                now = block % TURNS == turn
+                yield pa.RecordBatch.from_arrays(_dealt(block[now], row[now], *[v[now] for v in values]), ["block", "row", "pair", "next", "log"])
+
+        return run
 
     def look_up(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         row, pair, word, log = _joined(asked, row=np.int64, pair=np.uint64, next=np.uint32, log=np.float32)
         known, gain = Evidence(*_joined(counted, keys=np.uint64, shares=np.float32)).gains(pair, word, log)
         return pd.DataFrame({"row": row[known], "gain": gain[known]})
 
-    columns = "block int, row binary, pair binary, next binary, log binary"
-    dealt = texts.mapInArrow(deal, columns).union(single.mapInArrow(deal, columns))
-    found = dealt.groupBy("block").cogroup(counted.select("block", "keys", "shares").groupBy("block")).applyInPandas(look_up, "row long, gain double")
+    columns, found = "block int, row binary, pair binary, next binary, log binary", None
+    for turn in range(min(TURNS, blocks)):
+        dealt = texts.mapInArrow(deal(turn), columns).union(single.mapInArrow(deal(turn), columns))
+        here = counted.where(F.col("block") % TURNS == turn).select("block", "keys", "shares")
+        gains = dealt.groupBy("block").cogroup(here.groupBy("block")).applyInPandas(look_up, "row long, gain double")
+        gains = stage(gains.groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
+        found = gains if found is None else found.union(gains)
     return found.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
@@ -483,8 +496,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
     scored = stage(rows.mapInArrow(run, f"row long, id long, n_tokens long, n_known long, frequency double, context double, {lists}"), "scored")
     rare = scored.select("row", F.inline(F.arrays_zip("rare", "rare_pair", "rare_next", "rare_log"))).join(counted.select(F.col("word").alias("rare"), "n"), "rare", "left")
     rare = rare.withColumn("own", F.log10(F.coalesce("n", F.lit(0)) + SMOOTH))
-    later = rare.where("rare_pair != 0").select("row", "rare_pair", "rare_next", (F.col("rare_log") + F.col("own")).cast("float"))
-    gains = stage(joined_gains(scored.select("row", "pair", "next", "log"), later, followed, blocks), "pair-gains")
+    later = rare.where("rare_pair != 0").select("row", "rare_pair", "rare_next", (F.col("rare_log") + F.col("own")).cast("float").alias("log"))
+    gains = joined_gains(scored.select("row", "pair", "next", "log"), stage(later, "rare-words-after-pairs"), followed, blocks)
     rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum("own").alias("rest"))
     joined = scored.select("row", "id", "n_tokens", "n_known", "frequency", "context").join(rare, "row", "left").join(gains, "row", "left").fillna(0, ["more", "rest", "gain"])
     frequency = F.col("frequency") + F.col("rest")
