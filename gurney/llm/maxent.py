@@ -43,12 +43,12 @@ MEMBER_FEATURES = 3
 #: Words whose counts every task gets; the others are joined.
 COMMON_WORDS = 1 << 18
 #: Pairs of words and words after them whose evidence every task gets; the others are looked up in their blocks.
-COMMON_PAIRS = 1 << 21
+COMMON_PAIRS = 1 << 18
 #: About how many training tokens a block of pairs has.
 PAIR_BLOCK = 1 << 20
 FILTER_BITS = 1 << 28
-#: Rare pairs are looked up in this many turns, each of which shuffles a part of the blocks.
-TURNS = 4
+#: Rare pairs of about so many tokens are sent to their blocks together.
+PARCEL = 1 << 20
 BATCH = 16384
 RATE = 0.3
 SMOOTH = 0.1
@@ -308,72 +308,77 @@ def marked(bitmap: np.ndarray, pair: np.ndarray) -> np.ndarray:
     return (bitmap[_block(pair, len(bitmap)), place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive groups of ``counts`` values as bytes."""
-    offsets = np.concatenate(([0], np.cumsum(counts))) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+class Parcel:
+    """Tokens whose pairs are looked up in their blocks, each with its text's ``row``."""
 
+    KINDS = {"row": np.int64, "pair": np.uint64, "next": np.uint32, "log": np.float32}
 
-def joined_gains(texts: DataFrame, single: DataFrame, counted: DataFrame, blocks: int) -> DataFrame:
-    """``row, gain``: what the counts of all pairs add to tokens given as ``row, pair, next, log``.
+    def __init__(self, blocks: int) -> None:
+        self.blocks, self.held, self.size = blocks, [], 0
 
-    A row of ``texts`` has the values of many tokens as bytes, one of ``single`` those of one token.
+    def add(self, *columns: np.ndarray) -> None:
+        self.held.append([np.asarray(c, kind) for c, kind in zip(columns, self.KINDS.values())])
+        self.size += len(columns[0])
+
+    def dealt(self) -> tuple[list[pa.Array], int]:
+        """A row per block with its tokens as bytes, and the number of rows; the parcel is empty then."""
+        columns = [np.concatenate(part) for part in zip(*self.held)] if self.held else [np.zeros(0, kind) for kind in self.KINDS.values()]
+        self.held, self.size = [], 0
+        out = _dealt(_block(columns[1], self.blocks), *columns)
+        return out, len(out[0])
+
+
+ASKED = "parcel long, block int, row binary, pair binary, next binary, log binary, texts binary"
+ANSWERED = "parcel long, row binary, gain binary, texts binary"
+
+
+def look_up(asked: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the counts of pairs add to the tokens in ``asked``, summed over each text's tokens of a parcel and block.
+
+    A row has the tokens of a parcel that belong to one block, as bytes. What is in ``texts`` is handed on.
     """
 
-    def deal(turn: int):
-        def run(batches):
-            for batch in batches:
-                row, *values = batch.columns
-                row = row.to_numpy()
-                if pa.types.is_binary(values[0].type):
-                    row = np.repeat(row, [len(v) // 8 for v in values[0].to_pylist()])
-                    values = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(values, (np.int64, np.int32, np.float32))]
-                else:
-                    values = [c.to_numpy() for c in values]
-                block = _block(values[0].view(np.uint64), blocks)
-                now = block % TURNS == turn
-                yield pa.RecordBatch.from_arrays(_dealt(block[now], row[now], *[v[now] for v in values]), ["block", "row", "pair", "next", "log"])
-
-        return run
-
-    def look_up(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        row, pair, word, log = _joined(asked, row=np.int64, pair=np.uint64, next=np.uint32, log=np.float32)
-        known, gain = Evidence(*_joined(counted, keys=np.uint64, shares=np.float32)).gains(pair, word, log)
-        return pd.DataFrame({"row": row[known], "gain": gain[known]})
-
-    columns, found = "block int, row binary, pair binary, next binary, log binary", None
-    for turn in range(min(TURNS, blocks)):
-        dealt = texts.mapInArrow(deal(turn), columns).union(single.mapInArrow(deal(turn), columns))
-        here = counted.where(F.col("block") % TURNS == turn).select("block", "keys", "shares")
-        gains = dealt.groupBy("block").cogroup(here.groupBy("block")).applyInPandas(look_up, "row long, gain double")
-        gains = stage(gains.groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
-        found = gains if found is None else found.union(gains)
-    return found.groupBy("row").agg(F.sum("gain").alias("gain"))
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        columns = {name: asked[name].to_pylist() for name in Parcel.KINDS}
+        row, pair, word, log = (np.frombuffer(b"".join(columns[name]), kind) for name, kind in Parcel.KINDS.items())
+        keys, shares = (np.frombuffer(b"".join(counted[name].to_pylist()), kind) for name, kind in (("keys", np.uint64), ("shares", np.float32)))
+        known, gain = Evidence(keys, shares).gains(pair, word, log)
+        part = np.repeat(np.arange(len(asked)), [len(r) // 8 for r in columns["row"]])[known]
+        row, gain = row[known], gain[known]
+        first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])))) if len(row) else np.zeros(0, np.int64)
+        cuts = np.searchsorted(part[first], np.arange(1, len(asked)))
+        sums = np.add.reduceat(gain, first) if len(first) else gain
+        rows, gains = ([piece.tobytes() for piece in np.split(values, cuts)][:len(asked)] for values in (row[first], sums))
+        return pa.table({"parcel": asked["parcel"], "row": pa.array(rows, pa.binary()), "gain": pa.array(gains, pa.binary()), "texts": asked["texts"]})
+
+    return asked.groupBy("block").cogroup(counted.select("block", "keys", "shares").groupBy("block")).applyInArrow(answer, ANSWERED)
+
+
+def summed(rows: list[bytes], gains: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of answers, and the sum of each one's gains."""
+    row, place = np.unique(np.frombuffer(b"".join(rows), np.int64), return_inverse=True)
+    return row, np.bincount(place, np.frombuffer(b"".join(gains), np.float64), len(row))
 
 
 def start_weights(words: Vocabulary) -> list[np.ndarray]:
     """Weights with which every context predicts the overall frequencies.
 
-    The first array has a row per class and a column per feature; the second a
-    row per member and a column per class and feature.
+    The first array has a row per feature and a column per class; the second a
+    row per class and feature and a column per member.
     """
-    classes, members = np.zeros((CLASSES, BUCKETS), np.float32), np.zeros((MEMBERS, CLASSES * BUCKETS), np.float32)
+    classes, members = np.zeros((BUCKETS, CLASSES), np.float32), np.zeros((CLASSES * BUCKETS, MEMBERS), np.float32)
     share = words.base.reshape(CLASSES, MEMBERS)
-    classes[:, 0] = np.log(share.sum(axis=1))
-    members[:, ::BUCKETS] = np.log(share).T
+    classes[0] = np.log(share.sum(axis=1))
+    members[::BUCKETS] = np.log(share)
     return [classes, members]
 
 
-def _by_column(table: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(table.T)
-
-
-def _softmax(columns: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Probabilities, a row per choice, from a weight array laid out by column."""
-    x = columns.take(active[0], axis=0)
+def _softmax(table: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Probabilities, a row per choice and a column per token."""
+    x = table.take(active[0], axis=0)
     for f in active[1:]:
-        x += columns.take(f, axis=0)
-    x = _by_column(x)
+        x += table.take(f, axis=0)
+    x = np.ascontiguousarray(x.T)
     x -= x.max(axis=0)
     np.exp(x, out=x)
     x /= x.sum(axis=0)
@@ -381,13 +386,13 @@ def _softmax(columns: np.ndarray, active: np.ndarray) -> np.ndarray:
 
 
 def _active(on: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Columns of the two weight arrays that count for each token."""
+    """Rows of the two weight arrays that count for each token."""
     return on, on[:MEMBER_FEATURES] + target // MEMBERS * BUCKETS
 
 
 def log10_symbols(weights: list[np.ndarray], on: np.ndarray, target: np.ndarray) -> np.ndarray:
     """log10 probability of each target symbol: that of its class times that within the class."""
-    out, weights = np.zeros(len(target)), [_by_column(w) for w in weights]
+    out = np.zeros(len(target))
     for low in range(0, len(target), BATCH):
         part = target[low:low + BATCH]
         for table, active, wanted in zip(weights, _active(on[:, low:low + BATCH], part), (part // MEMBERS, part % MEMBERS)):
@@ -398,13 +403,17 @@ def log10_symbols(weights: list[np.ndarray], on: np.ndarray, target: np.ndarray)
 def improve(weights: list[np.ndarray], squares: list[np.ndarray], on: np.ndarray, target: np.ndarray) -> None:
     """One gradient step on a batch, with a step size per weight that falls with its past gradients."""
     for table, past, active, wanted in zip(weights, squares, _active(on, target), (target // MEMBERS, target % MEMBERS)):
-        slope = _softmax(_by_column(table), active)
+        slope = _softmax(table, active)
         slope[wanted, np.arange(len(target))] -= 1
-        columns, each = active.ravel(), len(active)
-        for row, total, error in zip(table, past, slope):
-            step = np.bincount(columns, np.tile(error, each), len(row)).astype(np.float32)
-            total += step * step
-            row -= RATE * step / np.sqrt(total + 1)
+        # Only weights that some token uses change.
+        used = np.zeros(len(table), bool)
+        used[active] = True
+        rows = np.flatnonzero(used)
+        at = (np.cumsum(used) - 1)[active].ravel()
+        step = np.stack([np.bincount(at, np.tile(error, len(active)), len(rows)) for error in slope], axis=1).astype(np.float32)
+        total = past[rows] + step * step
+        past[rows] = total
+        table[rows] -= RATE * step / np.sqrt(total + 1)
 
 
 def train(docs: DataFrame, words: Vocabulary, passes: int = 1) -> list[np.ndarray]:
@@ -462,6 +471,23 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
 
     def run(batches):
         weights, words, common, bitmap = shared.value
+        parcel, texts = Parcel(blocks), []
+
+        def sent():
+            """The parcel's tokens by block, and a row with all its texts."""
+            tokens, n = parcel.dealt()
+            table = pa.Table.from_batches(texts)
+            first = table["row"][0].as_py()
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, table.schema) as out:
+                out.write_table(table)
+            block = pa.array([first % blocks], pa.int32())
+            parts = [pa.concat_arrays([part, pa.array([end], part.type)]) for part, end in zip(tokens, (block[0].as_py(), b"", b"", b"", b""))]
+            texts.clear()
+            return pa.RecordBatch.from_arrays([pa.array([first] * (n + 1), pa.int64()), *parts, pa.array([None] * n + [packed.getvalue().to_pybytes()], pa.binary())],
+                                              ["parcel", "block", "row", "pair", "next", "log", "texts"])
+
+        seen = 0
         for batch in batches:
             for chunk in T.chunks(batch.column(2)):
                 found = tokens(chunk)
@@ -483,21 +509,49 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
                 later = np.where(asked, pair, np.uint64(0)).view(np.int64)
                 offsets = pa.array(np.concatenate(([0], np.cumsum(T.row_sums((~known).astype(np.int64), found.counts)))).astype(np.int32))
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(part[~known])) for part in (found.keys.view(np.int64), later, word.view(np.int32), logs.astype(np.float32))]
-                asked &= known
-                n = T.row_sums(asked.astype(np.int64), found.counts)
-                lists += [_packed(part[asked], n) for part in (pair, word, (logs + frequency).astype(np.float32))]
                 values = [found.counts, T.row_sums(known.astype(np.int64), found.counts), T.row_sums(frequency, found.counts), T.row_sums(logs, found.counts)]
                 rows = batch.slice(chunk.first, chunk.last - chunk.first)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, values), *lists],
-                                                 ["row", "id", "n_tokens", "n_known", "frequency", "context", "rare", "rare_pair", "rare_next", "rare_log", "pair", "next", "log"])
+                texts.append(pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, values), *lists], scored_columns))
+                asked &= known
+                parcel.add(np.repeat(rows.column(0).to_numpy(), found.counts)[asked], pair[asked], word[asked], (logs + frequency)[asked])
+                seen += len(pair)
+                if seen >= PARCEL:
+                    yield sent()
+                    seen = 0
+        if texts:
+            yield sent()
+
+    def together(answers: pa.Table) -> pa.Table:
+        """The texts of a parcel with what the counts of pairs add to their scores."""
+        with pa.ipc.open_stream(answers["texts"].drop_null()[0].as_buffer()) as packed:
+            texts = packed.read_all()
+        row, gain = summed(*(answers[name].to_pylist() for name in ("row", "gain")))
+        context = texts["context"].to_numpy().copy()
+        context[np.searchsorted(texts["row"].to_numpy(), row)] += gain
+        return texts.set_column(texts.column_names.index("context"), "context", pa.array(context))
+
+    def deal(batches):
+        for batch in batches:
+            parcel = Parcel(blocks)
+            row, pair, word, log = (c.to_numpy() for c in batch.columns)
+            order = np.argsort(row, kind="stable")
+            parcel.add(row[order], pair.view(np.uint64)[order], word.view(np.uint32)[order], log[order])
+            parts, n = parcel.dealt()
+            yield pa.RecordBatch.from_arrays([pa.array([0] * n, pa.int64()), *parts, pa.nulls(n, pa.binary())], ["parcel", "block", "row", "pair", "next", "log", "texts"])
+
+    def gained(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in summed(*(batch.column(k).to_pylist() for k in (1, 2)))], ["row", "gain"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    lists = "rare array<long>, rare_pair array<long>, rare_next array<int>, rare_log array<float>, pair binary, next binary, log binary"
-    scored = stage(rows.mapInArrow(run, f"row long, id long, n_tokens long, n_known long, frequency double, context double, {lists}"), "scored")
+    scored_columns = ["row", "id", "n_tokens", "n_known", "frequency", "context", "rare", "rare_pair", "rare_next", "rare_log"]
+    scored_row = "row long, id long, n_tokens long, n_known long, frequency double, context double, rare array<long>, rare_pair array<long>, rare_next array<int>, rare_log array<float>"
+    answers = stage(look_up(rows.mapInArrow(run, ASKED), followed), "pair-gains")
+    scored = stage(answers.groupBy("parcel").applyInArrow(together, scored_row), "scored")
     rare = scored.select("row", F.inline(F.arrays_zip("rare", "rare_pair", "rare_next", "rare_log"))).join(counted.select(F.col("word").alias("rare"), "n"), "rare", "left")
     rare = rare.withColumn("own", F.log10(F.coalesce("n", F.lit(0)) + SMOOTH))
     later = rare.where("rare_pair != 0").select("row", "rare_pair", "rare_next", (F.col("rare_log") + F.col("own")).cast("float").alias("log"))
-    gains = joined_gains(scored.select("row", "pair", "next", "log"), stage(later, "rare-words-after-pairs"), followed, blocks)
+    gains = stage(look_up(later.mapInArrow(deal, ASKED), followed), "rare-word-gains").mapInArrow(gained, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain"))
     rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum("own").alias("rest"))
     joined = scored.select("row", "id", "n_tokens", "n_known", "frequency", "context").join(rare, "row", "left").join(gains, "row", "left").fillna(0, ["more", "rest", "gain"])
     frequency = F.col("frequency") + F.col("rest")
