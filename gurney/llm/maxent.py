@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gurney.llm import text as T
-from gurney.llm.tables import least_count, read, stage
+from gurney.llm.tables import least_count, read, shuffles_freed, stage
 
 CLASSES = MEMBERS = 16
 SYMBOLS = CLASSES * MEMBERS
@@ -49,6 +49,8 @@ PAIR_BLOCK = 1 << 20
 FILTER_BITS = 1 << 28
 #: Rare pairs of about so many tokens are sent to their blocks together.
 PARCEL = 1 << 20
+#: Texts are scored in so many turns: the tokens after rare pairs take most of the disk, and each turn deletes its own.
+TURNS = 3
 BATCH = 16384
 RATE = 0.3
 SMOOTH = 0.1
@@ -78,16 +80,20 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
-def tokens(chunk: T.Chunk) -> Tokens:
+def tokens(chunk: T.Chunk, endings: bool = True) -> Tokens:
+    """The tokens of a chunk; without ``endings`` all of them have the same one."""
     found = T.words(chunk)
+    ends = np.cumsum(found.counts)
+    keys = np.insert(T.word_keys(chunk, found), ends, END)
+    if not endings:
+        return Tokens(keys, np.full(len(keys), FREQUENT), found.counts + 1)
     last = found.end - 1
     last = last - (_TRAILING[chunk.data[last]] & (last > found.start)) if len(last) else last
     ending = np.zeros(len(last), np.int64)
     for at in (last, last - 1, last - 2) if len(last) else ():
         ending = ending * 256 + np.where(at >= found.start, T.FOLD[chunk.data[at]], 0)
     ending = (T.mix(ending.astype(np.uint64)) % np.uint64(SYMBOLS - FREQUENT)).astype(np.int64) + FREQUENT
-    ends = np.cumsum(found.counts)
-    return Tokens(np.insert(T.word_keys(chunk, found), ends, END), np.insert(ending, ends, FREQUENT), found.counts + 1)
+    return Tokens(keys, np.insert(ending, ends, FREQUENT), found.counts + 1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -158,6 +164,14 @@ def pairs(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return T.mix(last * np.uint64(5) + second), (found.keys >> np.uint64(32)).astype(np.uint32)
 
 
+def _search(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in the sorted array ``ordered``, which is not empty, and where."""
+    # Sorted keys are found several times faster than scattered ones.
+    order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+    at[order] = np.minimum(np.searchsorted(ordered, keys[order]), len(ordered) - 1)
+    return ordered[at] == keys, at
+
+
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts ``keys``, and where each distinct one begins in it."""
     order = np.argsort(keys)
@@ -218,7 +232,7 @@ def count_pairs(docs: DataFrame, blocks: int) -> DataFrame:
 
         for batch in batches:
             for chunk in T.chunks(batch.column(0)):
-                held.append(pairs(tokens(chunk)))
+                held.append(pairs(tokens(chunk, endings=False)))
                 size += len(held[-1][0])
                 if size > 1_500_000:
                     yield tally()
@@ -258,10 +272,8 @@ class Evidence(NamedTuple):
         """Which keys are here, and their shares."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        # Sorted keys are found several times faster than scattered ones.
-        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
-        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
-        return self.keys[at] == keys, self.shares[at]
+        known, at = _search(self.keys, keys)
+        return known, self.shares[at]
 
     def gains(self, pair: np.ndarray, word: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which pairs are here, and what their counts add to the log10 probabilities of the words after them."""
@@ -410,7 +422,10 @@ def improve(weights: list[np.ndarray], squares: list[np.ndarray], on: np.ndarray
         used[active] = True
         rows = np.flatnonzero(used)
         at = (np.cumsum(used) - 1)[active].ravel()
-        step = np.stack([np.bincount(at, np.tile(error, len(active)), len(rows)) for error in slope], axis=1).astype(np.float32)
+        step, errors = np.empty((len(rows), len(slope)), np.float32), np.empty(active.shape)
+        for choice, error in enumerate(slope):
+            errors[:] = error
+            step[:, choice] = np.bincount(at, errors.ravel(), len(rows))
         total = past[rows] + step * step
         past[rows] = total
         table[rows] -= RATE * step / np.sqrt(total + 1)
@@ -443,7 +458,8 @@ def train(docs: DataFrame, words: Vocabulary, passes: int = 1) -> list[np.ndarra
             return pd.DataFrame({"block": rows["block"].iloc[:1], "weights": [(total / rows["seen"].sum()).astype(np.float32).tobytes()]})
 
         copies = docs.select("text").mapInArrow(run, "block int, seen long, weights binary")
-        merged = copies.groupBy("block").applyInPandas(average, "block int, weights binary").toArrow().to_pandas().sort_values("block")
+        with shuffles_freed(spark):
+            merged = copies.groupBy("block").applyInPandas(average, "block int, weights binary").toArrow().to_pandas().sort_values("block")
         if len(merged):
             flat = np.frombuffer(b"".join(merged["weights"]), np.float32)
             first = weights[0].size
@@ -493,11 +509,11 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
                 found = tokens(chunk)
                 symbol = symbols(found, words)
                 logs = log10_symbols(weights, features(found), symbol)
-                at = np.minimum(np.searchsorted(words.keys, found.keys), max(len(words.keys) - 1, 0))
-                known = words.keys[at] == found.keys if len(words.keys) else np.zeros(len(at), bool)
-                frequency = np.where(known, np.log10((words.counts[at] if len(words.counts) else 0) + SMOOTH), 0)
-                own = np.isin(found.keys, words.frequent)
-                within = np.where(own, -frequency, -np.log10(words.base[symbol]))
+                known, frequency = np.zeros(len(symbol), bool), np.zeros(len(symbol))
+                if len(words.keys):
+                    known, at = _search(words.keys, found.keys)
+                    frequency = np.where(known, np.log10(words.counts + SMOOTH)[at], 0)
+                within = np.where(symbol < FREQUENT, -frequency, -np.log10(words.base)[symbol])
                 logs += within
                 pair, word = pairs(found)
                 counted = np.flatnonzero(marked(bitmap, pair))
@@ -543,11 +559,16 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_column: str = "doc_id
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in summed(*(batch.column(k).to_pylist() for k in (1, 2)))], ["row", "gain"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored_columns = ["row", "id", "n_tokens", "n_known", "frequency", "context", "rare", "rare_pair", "rare_next", "rare_log"]
     scored_row = "row long, id long, n_tokens long, n_known long, frequency double, context double, rare array<long>, rare_pair array<long>, rare_next array<int>, rare_log array<float>"
-    answers = stage(look_up(rows.mapInArrow(run, ASKED), followed), "pair-gains")
-    scored = stage(answers.groupBy("parcel").applyInArrow(together, scored_row), "scored")
+    scored = None
+    for turn in range(TURNS):
+        part = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(TURNS)) == turn)
+        part = part.select((F.monotonically_increasing_id() * TURNS + turn).alias("row"), "id", "text")
+        answers = look_up(part.mapInArrow(run, ASKED), followed)
+        new = stage(answers.groupBy("parcel").applyInArrow(together, scored_row), "scored")
+        scored = new if scored is None else scored.union(new)
     rare = scored.select("row", F.inline(F.arrays_zip("rare", "rare_pair", "rare_next", "rare_log"))).join(counted.select(F.col("word").alias("rare"), "n"), "rare", "left")
     rare = rare.withColumn("own", F.log10(F.coalesce("n", F.lit(0)) + SMOOTH))
     later = rare.where("rare_pair != 0").select("row", "rare_pair", "rare_next", (F.col("rare_log") + F.col("own")).cast("float").alias("log"))

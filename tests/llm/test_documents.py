@@ -268,6 +268,21 @@ def test_language_model_tells_all_pairs_of_words_apart(spark, monkeypatch):
     assert np.allclose(scores, joined, atol=1e-3)
 
 
+def test_language_model_sends_a_part_of_the_tokens_at_a_time(docs, monkeypatch):
+    monkeypatch.setattr(maxent, "COMMON_PAIRS", 0)
+    sent, look_up = [], maxent.look_up
+
+    def watched(asked, counted):
+        sent.append(asked.agg(F.coalesce(F.sum(F.length("pair")), F.lit(0))).first()[0])
+        return look_up(asked, counted)
+
+    monkeypatch.setattr(maxent, "look_up", watched)
+    scores = maxent.score_texts(docs, docs).toPandas().sort_values(["id", "score"])["score"]
+    assert 0 < max(sent) < 0.6 * sum(sent)
+    monkeypatch.setattr(maxent, "TURNS", 1)
+    assert np.allclose(scores, maxent.score_texts(docs, docs).toPandas().sort_values(["id", "score"])["score"], atol=1e-3)
+
+
 def test_evidence_of_pairs_leaves_the_first_occurrences_to_the_softmax(docs, rows):
     found = maxent.count_pairs(docs, 3).toPandas()
     sizes, shares = np.frombuffer(b"".join(found["sizes"]), np.int16), np.frombuffer(b"".join(found["shares"]), np.float32)
